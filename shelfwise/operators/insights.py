@@ -269,6 +269,29 @@ def forecast_band(daily: DataFrame, window_rows: int = 7, width: float = BAND_WI
     ).drop("actual_units")
 
 
+def daily_forecast(daily: DataFrame, window_rows: int = 7, width: float = BAND_WIDTH) -> DataFrame:
+    """Daily actuals with the baseline forecast and its band, in one window pass."""
+    w = _trailing(window_rows)
+    forecast = ratio_half_even(F.sum("actual_units").over(w), F.count(F.lit(1)).over(w), 0)
+    s = F.coalesce(F.stddev_samp("actual_units").over(w), F.lit(0.0))
+    step = daily.select(
+        "sale_date",
+        "actual_units",
+        "is_weekend",
+        F.greatest(forecast, F.lit(0.0)).cast("long").alias("forecast_units"),
+        s.alias("_s"),
+    )
+    f = F.col("forecast_units").cast("double")
+    return step.select(
+        "sale_date",
+        "actual_units",
+        "is_weekend",
+        "forecast_units",
+        F.greatest(f - F.lit(width) * F.col("_s"), F.lit(0.0)).alias("ci_lower"),
+        (f + F.lit(width) * F.col("_s")).alias("ci_upper"),
+    )
+
+
 def baseline_accuracy(baseline: DataFrame) -> DataFrame:
     """R squared of the baseline against actual daily units, and as a percent.
 
@@ -306,4 +329,5 @@ __all__ = [
     "baseline_forecast",
     "forecast_band",
     "baseline_accuracy",
+    "daily_forecast",
 ]
