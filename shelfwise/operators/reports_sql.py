@@ -133,3 +133,9 @@ SELECT category, count(*) AS records, CAST(sum(units_sold) AS BIGINT) AS units,
 FROM valid GROUP BY category
 ORDER BY revenue DESC, category
 """)
+
+DAILY_BRANCH_TOTALS_SQL = with_valid("""
+SELECT branch_id, sale_date, count(*) AS lines, CAST(sum(units_sold) AS BIGINT) AS units,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
+FROM valid GROUP BY branch_id, sale_date
+""")
