@@ -74,14 +74,20 @@ def filter_sales(
 
     ``'All'`` (or ``None``) switches a predicate off; other values match
     exactly.  Open ends (``None``) are unbounded.  The date predicate is a
-    plain range, so it reaches the Parquet scan and month partitions.
+    plain range, so it reaches the Parquet scan; on the stored fact table the
+    matching ``sale_month`` range prunes month partitions as well.
     """
     cond = F.lit(True)
     start, end = _as_date(start), _as_date(end)
+    partitioned = "sale_month" in sales.columns
     if start is not None:
         cond = cond & (F.col("sale_date") >= F.lit(start))
+        if partitioned:
+            cond = cond & (F.col("sale_month") >= F.lit(start.strftime("%Y-%m")))
     if end is not None:
         cond = cond & (F.col("sale_date") <= F.lit(end))
+        if partitioned:
+            cond = cond & (F.col("sale_month") <= F.lit(end.strftime("%Y-%m")))
     if city is not None and city != ALL:
         cond = cond & (F.col("city") == F.lit(city))
     if category is not None and category != ALL:
