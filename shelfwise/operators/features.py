@@ -63,12 +63,14 @@ def calendar_features(sales: DataFrame) -> DataFrame:
 def label_codes(sales: DataFrame) -> DataFrame:
     """Codes for branch_id and category: 0-based position in sorted (code point) order.
 
-    One row per (field, value).  The distinct values are found with partial
-    aggregates; only the distinct values are ranked.
+    One row per (field, value).  The distinct (branch, category) pairs are
+    found in one pass with partial aggregates (the pair table's exchange is
+    reused by both fields); only distinct values are ranked.
     """
+    pairs = sales.select(*[field for field, _ in ENCODED_FIELDS]).distinct()
     parts = []
     for field, _ in ENCODED_FIELDS:
-        values = sales.select(F.col(field).alias("value")).distinct()
+        values = pairs.select(F.col(field).alias("value")).distinct()
         w = Window.orderBy("value")
         parts.append(
             values.select(

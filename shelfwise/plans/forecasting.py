@@ -45,8 +45,9 @@ class ForecastRun:
         self.root = root
         self.forest_params = forest_params
         work_root(spark)
-        sales = Tables(spark, root).sales()
-        codes = feat.label_codes(sales).checkpoint(eager=True)
+        tables = Tables(spark, root)
+        sales = tables.sales(cluster_by=feat.SERIES_KEYS)
+        codes = feat.label_codes(tables.valid_copies()).checkpoint(eager=True)
         self.labels = fc.encoder_labels(codes)
         table = feat.feature_table(sales, include_current=not leak_free, codes=codes)
         if split == "random":

@@ -18,6 +18,20 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).sales()
 
 
+def _series_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines de-duplicated within series partitions (one shuffle for dedupe and windows)."""
+    return Tables(spark, root).sales(cluster_by=features.SERIES_KEYS)
+
+
+def _codes(spark: SparkSession, root: str) -> DataFrame:
+    """Label codes from the valid lines before de-duplication (copies add no distinct values)."""
+    return features.label_codes(Tables(spark, root).valid_copies())
+
+
+def _features(spark: SparkSession, root: str, include_current: bool = True) -> DataFrame:
+    return features.feature_table(_series_sales(spark, root), include_current, codes=_codes(spark, root))
+
+
 # Reports and views -------------------------------------------------------
 
 
@@ -197,31 +211,31 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_encode(spark: SparkSession, root: str) -> DataFrame:
-    return features.label_codes(_sales(spark, root))
+    return _codes(spark, root)
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.lag_features(_sales(spark, root))
+    return features.lag_features(_series_sales(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.rolling_features(_sales(spark, root))
+    return features.rolling_features(_series_sales(spark, root))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return features.drop_model_columns(features.feature_table(_sales(spark, root)))
+    return features.drop_model_columns(_features(spark, root))
 
 
 def leak_free_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.drop_model_columns(features.feature_table(_sales(spark, root), include_current=False))
+    return features.drop_model_columns(_features(spark, root, include_current=False))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    return features.train_test_split(features.feature_table(_sales(spark, root))).select("id", "is_test")
+    return features.train_test_split(_features(spark, root)).select("id", "is_test")
 
 
 def chronological_split(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
-    ft = features.feature_table(_sales(spark, root))
+    ft = _features(spark, root)
     return features.chronological_split(ft, cutoff).select("id", "sale_date", "is_test")
 
 

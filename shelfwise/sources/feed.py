@@ -70,13 +70,22 @@ def typed_lines(raw: DataFrame, with_audit: bool = False) -> DataFrame:
     return raw.where(is_valid_line()).select(*cols)
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
+def valid_lines(raw: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per valid id: the input of every report.
 
     Columns: ``id`` and the eight business columns (see
     :data:`~shelfwise.sources.schemas.LINE_COLUMNS`).
+
+    Copies of an id agree on every column, so the de-duplication may be
+    clustered by any columns.  By default Spark hashes whole rows (even
+    partitions whatever the key skew).  ``cluster_by`` hashes by those
+    columns instead, so an operator partitioned by them (the per-series
+    windows) reuses the de-duplication shuffle rather than adding its own.
     """
-    return typed_lines(raw).distinct()
+    lines = typed_lines(raw)
+    if cluster_by:
+        lines = lines.repartition(*cluster_by)
+    return lines.distinct()
 
 
 def valid_lines_with_audit(raw: DataFrame, load_time: Column | None = None) -> DataFrame:

@@ -33,8 +33,12 @@ class Tables:
     def raw_sales(self) -> DataFrame:
         return feed.read_feed(self.spark, self.path("branch_sales"))
 
-    def sales(self) -> DataFrame:
-        return feed.valid_lines(self.raw_sales())
+    def sales(self, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+        return feed.valid_lines(self.raw_sales(), cluster_by)
+
+    def valid_copies(self) -> DataFrame:
+        """Valid typed lines with copies still in: enough for distinct values, minima and maxima."""
+        return feed.typed_lines(self.raw_sales())
 
     def branches(self) -> DataFrame:
         return self.read("branches")

@@ -32,6 +32,6 @@ def test_fact_table_filters_reach_the_scan(spark, sf01, scratch):
 
 
 def test_series_windows_are_partitioned(spark, sf01):
-    text = plan(reports.feature_table(spark, sf01))
+    text = plan(reports.lag_features(spark, sf01))
     assert "Window [" in text
     assert "hashpartitioning(branch_id" in text and "SinglePartition" not in text
