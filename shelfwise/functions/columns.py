@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "ISO_DATE_PATTERN",
+    "ISO_DATE_SHAPE",
+    "parse_iso_date",
     "valid_iso_date",
     "cents",
     "ratio_half_up",
@@ -35,8 +37,9 @@ __all__ = [
     "MODEL_FOREST",
 ]
 
-#: Text form of a sale date in the feed.
+#: Text form of a sale date in the feed, as a date pattern and as a shape.
 ISO_DATE_PATTERN = "yyyy-MM-dd"
+ISO_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 #: Days-of-cover risk: velocity is floored at 0.1 units a day; cover below 3
 #: days is HIGH, below 7 days MEDIUM, otherwise LOW.
@@ -56,15 +59,25 @@ MODEL_FOREST = "Random Forest"
 _DEC = "decimal(38,0)"
 
 
+def parse_iso_date(text: Column) -> Column:
+    """The date named by ``text``, or null when Spark's date cast rejects it.
+
+    The cast alone is lenient (it trims spaces and accepts one-digit fields);
+    use it together with :func:`valid_iso_date`.
+    """
+    return text.try_cast("date")
+
+
 def valid_iso_date(text: Column) -> Column:
     """True when ``text`` is exactly ``YYYY-MM-DD`` and names a real day.
 
-    The text is parsed strictly and formatted back; only an exact round trip
-    passes, so padding, other separators, one-digit fields and impossible days
-    such as 2024-02-30 all fail.  Never null.
+    A fixed ``dddd-dd-dd`` shape (no padding, no other separators, two-digit
+    month and day) plus a successful date cast, which rejects impossible days
+    such as 2024-02-30.  Never null.  Both checks are cheap native
+    expressions, unlike pattern-based parsing.
     """
-    parsed = F.try_to_date(text, ISO_DATE_PATTERN)
-    return F.coalesce(F.date_format(parsed, ISO_DATE_PATTERN) == text, F.lit(False))
+    shape = text.rlike(ISO_DATE_SHAPE)
+    return F.coalesce(shape & parse_iso_date(text).isNotNull(), F.lit(False))
 
 
 def cents(money: Column) -> Column:

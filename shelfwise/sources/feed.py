@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import ISO_DATE_PATTERN, valid_iso_date
+from shelfwise.functions.columns import parse_iso_date, valid_iso_date
 from shelfwise.sources.schemas import FACT_COLUMNS, LINE_COLUMNS, MONEY, RAW_SALES, REQUIRED_FIELDS
 
 
@@ -60,32 +60,31 @@ def typed_lines(raw: DataFrame, with_audit: bool = False) -> DataFrame:
         F.col("units_sold"),
         F.col("revenue").cast(MONEY).alias("revenue"),
         F.col("stock_remaining"),
-        F.try_to_date(F.col("sale_date"), ISO_DATE_PATTERN).alias("sale_date"),
+        parse_iso_date(F.col("sale_date")).alias("sale_date"),
     ]
     if with_audit:
         cols += [
             F.col("created_at"),
-            F.date_format(F.try_to_date(F.col("sale_date"), ISO_DATE_PATTERN), "yyyy-MM").alias("sale_month"),
+            F.date_format(parse_iso_date(F.col("sale_date")), "yyyy-MM").alias("sale_month"),
         ]
     return raw.where(is_valid_line()).select(*cols)
 
 
-def valid_lines(raw: DataFrame, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+def valid_lines(raw: DataFrame, cluster_by: tuple[str, ...] = ("id",)) -> DataFrame:
     """One typed row per valid id: the input of every report.
 
     Columns: ``id`` and the eight business columns (see
     :data:`~shelfwise.sources.schemas.LINE_COLUMNS`).
 
-    Copies of an id agree on every column, so the de-duplication may be
-    clustered by any columns.  By default Spark hashes whole rows (even
-    partitions whatever the key skew).  ``cluster_by`` hashes by those
-    columns instead, so an operator partitioned by them (the per-series
-    windows) reuses the de-duplication shuffle rather than adding its own.
+    The raw lines are hashed by ``cluster_by`` straight after the scan, and
+    validation, typing and de-duplication run after that one shuffle.  Copies
+    of an id agree on every column, so any clustering keeps them together:
+    by ``id`` (the default) partitions are even whatever the key skew; by the
+    series keys the per-series windows reuse the same shuffle.  Doing the
+    per-row work after the shuffle also keeps it parallel when the input
+    arrives in few, large files.
     """
-    lines = typed_lines(raw)
-    if cluster_by:
-        lines = lines.repartition(*cluster_by)
-    return lines.distinct()
+    return typed_lines(raw.repartition(*cluster_by)).distinct()
 
 
 def valid_lines_with_audit(raw: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -94,7 +93,7 @@ def valid_lines_with_audit(raw: DataFrame, load_time: Column | None = None) -> D
     A null ``created_at`` becomes ``load_time`` (default: the query's current
     timestamp), after de-duplication so all copies agree.
     """
-    lines = typed_lines(raw, with_audit=True).distinct()
+    lines = typed_lines(raw.repartition("id"), with_audit=True).distinct()
     stamp = F.current_timestamp() if load_time is None else load_time
     return lines.withColumn("created_at", F.coalesce(F.col("created_at"), stamp)).select(*FACT_COLUMNS)
 

@@ -33,7 +33,7 @@ class Tables:
     def raw_sales(self) -> DataFrame:
         return feed.read_feed(self.spark, self.path("branch_sales"))
 
-    def sales(self, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    def sales(self, cluster_by: tuple[str, ...] = ("id",)) -> DataFrame:
         return feed.valid_lines(self.raw_sales(), cluster_by)
 
     def valid_copies(self) -> DataFrame:
