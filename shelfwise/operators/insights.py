@@ -196,6 +196,22 @@ def city_category_matrix(sales: DataFrame) -> DataFrame:
     ).join(F.broadcast(order), "category_order").select("city", "category", "revenue", "category_order")
 
 
+def city_category_pivot(sales: DataFrame) -> DataFrame:
+    """City rows, one revenue column per category (descending chain revenue), zero-filled.
+
+    The category list is collected first (one value per category), then
+    Spark pivots with that explicit list, so the grid is one aggregation.
+    """
+    pairs = sales.groupBy("city", "category").agg(money_sum().alias("revenue"))
+    order = _category_order(pairs).orderBy("category_order").collect()
+    names = [r["category"] for r in order]
+    wide = pairs.groupBy("city").pivot("category", names).agg(F.first("revenue"))
+    return wide.select(
+        "city",
+        *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("decimal(18,2)").alias(n) for n in names],
+    ).orderBy("city")
+
+
 def dashboard_kpi_cube(sales: DataFrame) -> DataFrame:
     """KPI tiles for every (city or All) x (category or All) choice, including empty pairs.
 
@@ -331,6 +347,7 @@ __all__ = [
     "peak_week",
     "category_revenue_share",
     "city_category_matrix",
+    "city_category_pivot",
     "daily_units",
     "baseline_forecast",
     "forecast_band",

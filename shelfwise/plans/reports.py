@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx, demand, features, insights, marts, quality, reports
+from shelfwise.session import path_exists
+from shelfwise.sources import feed
 from shelfwise.sources.tables import Tables
 
 
@@ -35,6 +37,19 @@ def _features(spark: SparkSession, root: str, include_current: bool = True) -> D
 # Reports and views -------------------------------------------------------
 
 
+def scan_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The validated, typed sale lines, one row per id; a missing feed is an error."""
+    tables = Tables(spark, root)
+    if not path_exists(spark, tables.path("branch_sales")):
+        raise FileNotFoundError(f"no sales feed at {tables.path('branch_sales')}")
+    return tables.sales()
+
+
+def conform_sales(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every raw line with typed values and the first rule it breaks (null when valid)."""
+    return feed.conform_lines(Tables(spark, root).raw_sales(), strict=strict)
+
+
 def sales_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Every valid line with text week, month and year."""
     return reports.sales_calendar(_sales(spark, root))
@@ -181,6 +196,10 @@ def city_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     return insights.city_category_matrix(_sales(spark, root))
 
 
+def city_category_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return insights.city_category_pivot(_sales(spark, root))
+
+
 def daily_units(spark: SparkSession, root: str) -> DataFrame:
     return insights.daily_units(_sales(spark, root))
 

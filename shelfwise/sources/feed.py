@@ -112,5 +112,34 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def conform_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Every raw line (copies included) with typed values and its first broken rule.
+
+    ``revenue`` becomes decimal(18,2) and ``sale_date`` a date (null when the
+    text is not a valid day; the text is kept as ``raw_sale_date``);
+    ``reject_reason`` is null for a valid line.  With ``strict`` the query
+    fails on the first invalid line instead, naming the id and the rule.
+    """
+    reason = reject_reason()
+    checked = reason
+    if strict:
+        message = F.concat(F.lit("invalid sale line "), F.col("id").cast("string"), F.lit(": "), reason)
+        checked = F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(None).cast("string"))
+    return raw.select(
+        "id",
+        "branch_id",
+        "city",
+        "product_id",
+        "category",
+        "units_sold",
+        F.col("revenue").cast(MONEY).alias("revenue"),
+        "stock_remaining",
+        F.when(valid_iso_date(F.col("sale_date")), parse_iso_date(F.col("sale_date"))).alias("sale_date"),
+        F.col("sale_date").alias("raw_sale_date"),
+        "created_at",
+        checked.alias("reject_reason"),
+    )
+
+
 def line_columns() -> tuple[str, ...]:
     return LINE_COLUMNS

@@ -45,3 +45,11 @@ SELECT id, branch_id, city, product_id, category, units_sold, revenue, stock_rem
        strftime(sale_date, '%Y-%m') AS sale_month
 FROM valid
 """
+
+CONFORM_SALES_SQL = f"""
+SELECT id, branch_id, city, product_id, category, units_sold, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       stock_remaining,
+       CASE WHEN {DATE_OK} THEN CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) END AS sale_date,
+       sale_date AS raw_sale_date, created_at, {_REASON} AS reject_reason
+FROM branch_sales
+"""

@@ -157,3 +157,18 @@ def test_baseline_forecast_and_accuracy(spark):
     assert (band["ci_lower"], band["ci_upper"]) == (1.0, 1.0)
     acc = insights.baseline_accuracy(insights.baseline_forecast(daily)).first()
     assert acc["days"] == 4 and abs(acc["r2"] - (1 - 13 / 21)) < 1e-12
+
+
+def test_city_category_pivot_and_strict_conform(spark):
+    import pytest
+
+    wide = insights.city_category_pivot(small_lines(spark).where(F.col("id") != 6)).collect()
+    assert [r["city"] for r in wide] == ["Alpha", "Beta"]
+    assert list(wide[0].asDict()) == ["city", "Food", "Toys"]
+    assert wide[1]["Toys"] == Decimal("0.00") and wide[1]["Food"] == Decimal("270.00")
+
+    ts = dt.datetime(2024, 3, 16, 1, 0)
+    raw = raw_lines(spark, [(1, "B1", "Alpha", "P1", "Toys", 1, 1.0, 5, "2024-3-15", ts)])
+    assert feed.conform_lines(raw).first()["reject_reason"] == "bad sale_date"
+    with pytest.raises(Exception):
+        feed.conform_lines(raw, strict=True).collect()

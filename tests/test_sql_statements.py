@@ -8,6 +8,8 @@ from shelfwise.plans import loading, reports, streams
 from shelfwise.sources import loading_sql
 
 CASES = {
+    "scan_sales": (reports.scan_sales, insights_sql.FILTER_SALES_SQL),
+    "conform_sales": (reports.conform_sales, loading_sql.CONFORM_SALES_SQL),
     "daily_sales_load": (loading.daily_sales_load, loading_sql.DAILY_SALES_LOAD_SQL),
     "sales_rejects": (loading.sales_rejects, loading_sql.SALES_REJECTS_SQL),
     "load_quality_report": (reports.load_quality_report, loading_sql.LOAD_QUALITY_REPORT_SQL),
