@@ -65,11 +65,14 @@ class ForecastRun:
     def model(self, name: str):
         with self._lock:
             if name not in self._models:
-                assembled = fc.assemble(self.train)
-                if name == MODEL_LINEAR:
-                    reg = fc.fit_linear(assembled)
-                else:
-                    reg = fc.fit_forest(assembled, self.forest_params)
+                assembled = fc.assemble(self.train).cache()
+                try:
+                    if name == MODEL_LINEAR:
+                        reg = fc.fit_linear(assembled)
+                    else:
+                        reg = fc.fit_forest(assembled, self.forest_params)
+                finally:
+                    assembled.unpersist()
                 self._models[name] = fc.as_pipeline(self.labels, reg)
             return self._models[name]
 

@@ -99,3 +99,10 @@ def test_splits_are_stable(spark):
     split = features.chronological_split(days)
     assert split.where("is_test").agg(F.min("sale_date")).first()[0] == dt.date(2024, 1, 9)
     assert split.where("is_test").count() == 20
+
+
+def test_forest_does_not_depend_on_input_partitioning(spark):
+    df = _synthetic(spark, n=300)
+    a = forecast.fit_forest(forecast.assemble(df.repartition(3)), {"numTrees": 20})
+    b = forecast.fit_forest(forecast.assemble(df.repartition(7)), {"numTrees": 20})
+    assert list(a.featureImportances.toArray()) == list(b.featureImportances.toArray())
