@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import insights, marts
-from shelfwise.session import fresh_folder, work_root
+from shelfwise.session import fresh_folder, materialize, work_root
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -40,12 +40,12 @@ def write_datasets(spark: SparkSession, datasets: dict, out_dir: str) -> DataFra
 def chart_data_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the chart datasets of ``branch_sales`` and return their row counts.
 
-    The valid lines are materialised once in the checkpoint folder and shared
-    by the four datasets.
+    The valid lines are written once to the shared work folder and shared by
+    the four datasets.
     """
     work_root(spark)
     out_dir = out_dir or fresh_folder(spark, "charts")
-    sales = Tables(spark, root).sales().checkpoint(eager=True)
+    sales = materialize(Tables(spark, root).sales(), "chart_lines")
     return write_datasets(spark, chart_datasets(sales), out_dir)
 
 
@@ -66,7 +66,7 @@ def dashboard_snapshot(
     """
     work_root(spark)
     out_dir = out_dir or fresh_folder(spark, "dashboard")
-    sales = Tables(spark, root).sales().checkpoint(eager=True)
+    sales = materialize(Tables(spark, root).sales(), "dashboard_lines")
     matching = insights.filter_sales(sales, start, end, city, category)
     datasets = {
         "filter_domains": insights.filter_domains(sales),

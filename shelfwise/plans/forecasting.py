@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import MODEL_FOREST, MODEL_LINEAR
 from shelfwise.operators import features as feat
 from shelfwise.operators import forecast as fc
-from shelfwise.session import fresh_folder, work_root
+from shelfwise.session import fresh_folder, materialize, work_root
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -47,7 +47,7 @@ class ForecastRun:
         work_root(spark)
         tables = Tables(spark, root)
         sales = tables.sales(cluster_by=feat.SERIES_KEYS)
-        codes = feat.label_codes(tables.valid_copies()).checkpoint(eager=True)
+        codes = materialize(feat.label_codes(tables.valid_copies()), "label_codes")
         self.labels = fc.encoder_labels(codes)
         table = feat.feature_table(sales, include_current=not leak_free, codes=codes)
         if split == "random":
@@ -56,7 +56,7 @@ class ForecastRun:
             table = feat.chronological_split(table)
         else:
             raise ValueError(f"unknown split: {split}")
-        self.features = table.checkpoint(eager=True)
+        self.features = materialize(table, "features")
         self.train = self.features.where(~F.col("is_test"))
         self.test = self.features.where(F.col("is_test"))
         self._models: dict = {}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.reports import ingest_totals
-from shelfwise.session import job_folder, work_root
+from shelfwise.session import job_folder, materialize, work_root
 from shelfwise.sources import feed, sinks
 from shelfwise.sources.schemas import FACT_COLUMNS, FACT_SALES, REJECTS
 from shelfwise.sources.tables import Tables
@@ -91,7 +91,7 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
     however many copies arrive; ids already stored are left unchanged.
     Invalid lines not yet quarantined are appended to the quarantine.
     Merging the same batch twice changes nothing.  Returns counts, the
-    touched months and the inserted lines (staged in the checkpoint folder).
+    touched months and the inserted lines (staged in the shared work folder).
     """
     work_root(spark)
     batch_raw = batch_raw.persist()
@@ -103,9 +103,9 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
         if stored is not None and months:
             stored_ids = stored.where(F.col("sale_month").isin(months)).select("id")
             new = lines.join(stored_ids, "id", "left_anti")
-        # Stage the new rows in the checkpoint folder before appending, so the
+        # Stage the new rows in the shared work folder before appending, so the
         # write does not depend on the files it is adding to.
-        staged = new.select(*FACT_COLUMNS).checkpoint(eager=True)
+        staged = materialize(new.select(*FACT_COLUMNS), "merge_lines")
         inserted = staged.count()
         if inserted:
             sinks.append_table(staged, fact_path, PARTITION)
@@ -114,7 +114,7 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
         quarantined = sinks.read_table(spark, quarantine_path, REJECTS)
         if quarantined is not None:
             rejects = rejects.join(quarantined.select("id"), "id", "left_anti")
-        staged_rejects = rejects.checkpoint(eager=True)
+        staged_rejects = materialize(rejects, "merge_rejects")
         rejected = staged_rejects.count()
         if rejected:
             sinks.append_table(staged_rejects, quarantine_path)

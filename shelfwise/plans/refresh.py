@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import marts
-from shelfwise.session import work_root
+from shelfwise.session import materialize, work_root
 from shelfwise.sources import sinks
 from shelfwise.sources.schemas import FACT_SALES, LINE_COLUMNS
 
@@ -81,13 +81,13 @@ def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     """Rebuild all three marts from one read of ``lines`` and replace the stored ones.
 
-    The lines are materialised once in the checkpoint folder, so the three
-    marts share one scan and lineage is cut.
+    The lines are written once to the shared work folder, so the three marts
+    share one scan and lineage is cut.
     """
     spark = lines.sparkSession
     work_root(spark)
     computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    shared = lines.select(*LINE_COLUMNS).checkpoint(eager=True)
+    shared = materialize(lines.select(*LINE_COLUMNS), "mart_lines")
     for name, df in build_marts(shared).items():
         sinks.replace_table(_stamp(df, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
 
@@ -151,6 +151,6 @@ def refresh_after_merge(
     fresh = _stamp(marts.inventory_summary(item_lines), computed_at)
     old = spark.read.parquet(paths["inventory_summary"])
     kept = old.join(items, list(marts.ITEM_KEYS), "left_anti")
-    merged = kept.unionByName(fresh.select(*old.columns)).checkpoint(eager=True)
+    merged = materialize(kept.unionByName(fresh.select(*old.columns)), "inventory")
     sinks.replace_table(merged, paths["inventory_summary"])
     return mart_summary(spark, warehouse)

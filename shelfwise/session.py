@@ -72,3 +72,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in a fresh folder of the shared work folder and read it back.
+
+    This cuts lineage like ``checkpoint()``, but computes the input once and
+    lets later readers prune columns.  The table survives executor loss
+    because it lives on the cluster's shared storage.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stage", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
