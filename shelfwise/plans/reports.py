@@ -20,9 +20,19 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).sales()
 
 
-def _series_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Valid lines de-duplicated within series partitions (one shuffle for dedupe and windows)."""
-    return Tables(spark, root).sales(cluster_by=features.SERIES_KEYS)
+def series_plan(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Validated lines and the series method to use on them.
+
+    The longest series is measured on the valid lines before
+    de-duplication (one partial aggregate).  Series short enough for one task
+    use the series window, with the de-duplication clustered by series so
+    both share one shuffle; longer ones use position joins on lines clustered
+    by id, so no task holds a whole series.
+    """
+    tables = Tables(spark, root)
+    if features.longest_series(tables.valid_copies()) > features.MAX_WINDOW_SERIES_LINES:
+        return tables.sales(), "positional"
+    return tables.sales(cluster_by=features.SERIES_KEYS), "window"
 
 
 def _codes(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +41,8 @@ def _codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, root: str, include_current: bool = True) -> DataFrame:
-    return features.feature_table(_series_sales(spark, root), include_current, codes=_codes(spark, root))
+    sales, method = series_plan(spark, root)
+    return features.feature_table(sales, include_current, codes=_codes(spark, root), method=method)
 
 
 # Reports and views -------------------------------------------------------
@@ -234,11 +245,13 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.lag_features(_series_sales(spark, root))
+    sales, method = series_plan(spark, root)
+    return features.lag_features(sales, method=method)
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.rolling_features(_series_sales(spark, root))
+    sales, method = series_plan(spark, root)
+    return features.rolling_features(sales, method=method)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:

@@ -172,3 +172,32 @@ def test_city_category_pivot_and_strict_conform(spark):
     assert feed.conform_lines(raw).first()["reject_reason"] == "bad sale_date"
     with pytest.raises(Exception):
         feed.conform_lines(raw, strict=True).collect()
+
+
+def test_positional_features_equal_window_features(spark):
+    rows = []
+    import random
+
+    rnd = random.Random(5)
+    i = 0
+    for b in ("B1", "B2"):
+        for p_ in ("P1", "P2", "P3"):
+            day = dt.date(2024, 1, 1)
+            for _ in range(rnd.randint(1, 40)):
+                day += dt.timedelta(days=rnd.choice([0, 0, 1, 2, 5]))
+                i += 1
+                rows.append(((i * 37) % 211 * 1000 + i, b, "C", p_, "Toys", rnd.randint(0, 30), Decimal("1.00"), 5, day))
+    lines = spark.createDataFrame(rows, "id long, branch_id string, city string, product_id string, category string, "
+                                  "units_sold long, revenue decimal(18,2), stock_remaining long, sale_date date")
+
+    def rounded(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+    for inc in (True, False):
+        a = features.rolling_features(lines, include_current=inc, method="window")
+        b = features.rolling_features(lines, include_current=inc, method="positional")
+        assert rounded(a) == rounded(b)
+        fa = features.feature_table(lines, include_current=inc, method="window")
+        fb = features.feature_table(lines, include_current=inc, method="positional")
+        assert rounded(fa) == rounded(fb)
+    assert rounded(features.lag_features(lines, method="window")) == rounded(features.lag_features(lines, method="positional"))
