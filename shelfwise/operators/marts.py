@@ -10,7 +10,7 @@
 
 The inventory mart is one aggregation: a first pass per (branch, product,
 day) and a second per (branch, product), so distinct selling days, totals and
-the latest snapshot come out of the same two partial aggregates.
+the latest snapshot come out of the same two hash aggregates.
 """
 
 from __future__ import annotations
@@ -35,21 +35,30 @@ RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 
 
 def _item_daily(sales: DataFrame) -> DataFrame:
-    """Per (item, day): units, revenue and that day's last line."""
+    """Per (item, day): units, revenue, and the day's last line (greatest id) with its stock."""
     return sales.groupBy(*ITEM_KEYS, "sale_date").agg(
         F.sum("units_sold").alias("units"),
         F.sum("revenue").alias("revenue"),
-        F.max(F.struct("id", "stock_remaining")).alias("last_line"),
+        F.max("id").alias("last_id"),
+        F.max_by("stock_remaining", "id").alias("last_stock"),
     )
 
 
 def _item_totals(sales: DataFrame) -> DataFrame:
+    """Per item: totals, selling days and the latest day's last line.
+
+    Both stages are hash aggregates with fixed-width buffers (``max_by`` on
+    long and date orderings), so they combine map-side and never sort; the
+    first stage spreads a hot item over its days.
+    """
     daily = _item_daily(sales)
     return daily.groupBy(*ITEM_KEYS).agg(
         F.sum("units").alias("total_units"),
         money_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("selling_days"),
-        F.max(F.struct("sale_date", "last_line")).alias("_last"),
+        F.max("sale_date").alias("last_sale_date"),
+        F.max_by("last_id", "sale_date").alias("last_id"),
+        F.max_by("last_stock", "sale_date").alias("current_stock"),
     )
 
 
@@ -70,13 +79,15 @@ def latest_stock(sales: DataFrame) -> DataFrame:
 
     Snapshots are independent; nothing is summed.
     """
-    last = sales.groupBy(*ITEM_KEYS).agg(F.max(F.struct("sale_date", "id", "stock_remaining")).alias("_last"))
-    return last.select(
-        *ITEM_KEYS,
-        F.col("_last.sale_date").alias("last_sale_date"),
-        F.col("_last.id").alias("last_id"),
-        F.col("_last.stock_remaining").alias("stock_remaining"),
+    daily = sales.groupBy(*ITEM_KEYS, "sale_date").agg(
+        F.max("id").alias("last_id"), F.max_by("stock_remaining", "id").alias("last_stock")
+    )
+    last = daily.groupBy(*ITEM_KEYS).agg(
+        F.max("sale_date").alias("last_sale_date"),
+        F.max_by("last_id", "sale_date").alias("last_id"),
+        F.max_by("last_stock", "sale_date").alias("stock_remaining"),
     )
+    return last.select(*ITEM_KEYS, "last_sale_date", "last_id", "stock_remaining")
 
 
 def inventory_summary(sales: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def inventory_summary(sales: DataFrame) -> DataFrame:
         F.col("total_units").alias("total_units_sold"),
         "total_revenue",
         velocity.alias("avg_daily_units"),
-        F.col("_last.last_line.stock_remaining").alias("current_stock"),
+        "current_stock",
     ).withColumn("stock_out_risk", cover_risk(F.col("current_stock"), F.col("avg_daily_units")))
 
 

@@ -35,3 +35,8 @@ def test_series_windows_are_partitioned(spark, sf01):
     text = plan(reports.lag_features(spark, sf01))
     assert "Window [" in text
     assert "hashpartitioning(branch_id" in text and "SinglePartition" not in text
+
+
+def test_snapshot_aggregates_are_hash_based(spark, sf01):
+    for job in (reports.inventory_summary, reports.latest_stock, reports.branch_leaderboard):
+        assert "SortAggregate" not in plan(job(spark, sf01)), job.__name__
