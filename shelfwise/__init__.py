@@ -10,7 +10,7 @@ Layout:
 * ``shelfwise.functions`` - column helpers (exact rounding, week numbers,
   date validation, risk tiers).
 * ``shelfwise.sources`` - schemas, the raw feed reader and validator, the
-  reference tables and table writers.
+  lookup tables and table writers.
 * ``shelfwise.operators`` - DataFrame -> DataFrame operators: reports, marts,
   dashboard insights, features, demand, approximate statistics, forecasting.
 * ``shelfwise.plans`` - jobs over a folder of tables: load, merge, refresh,

@@ -20,7 +20,7 @@ def expected_demand(sales: DataFrame, products: DataFrame, branches: DataFrame,
     """Per line: base_units, month_factor, weekend_factor, branch_factor and expected_units.
 
     The month sheet has at most twelve rows and the catalog is a fixed
-    reference table, so both are broadcast; the store table grows with the
+    lookup table, so both are broadcast; the store table grows with the
     chain and is left to the planner (broadcast only under the size limit).
     """
     lines = sales.select("id", "product_id", "branch_id", F.month("sale_date").alias("_month"), "sale_date")

@@ -1 +1 @@
-"""Schemas, the raw sale-line feed, reference tables and table writers."""
+"""Schemas, the raw sale-line feed, lookup tables and table writers."""

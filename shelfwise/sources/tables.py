@@ -15,7 +15,7 @@ class Tables:
     """Readers for the retail tables below ``root``.
 
     ``sales()`` is the validated, de-duplicated view of the raw feed that all
-    reports start from; the other readers return the reference tables with
+    reports start from; the other readers return the lookup tables with
     their fixed schemas.
     """
 
