@@ -219,13 +219,29 @@ def dashboard_kpi_cube(sales: DataFrame) -> DataFrame:
     filled by pivoting city choices over the category choices and unpivoting.
     A null city or category means 'All'.
     """
-    cube = sales.cube("city", "category").agg(
+    measures = [
         line_count().alias("matched_lines"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("units_sold").alias("total_units"),
         F.sum("stock_remaining").alias("_stock"),
-        F.grouping_id().alias("_gid"),
+    ]
+    # The (All, All) tile comes from a global aggregate, which has a row even
+    # over no lines; the cube supplies the other choices.
+    cube = (
+        sales.cube("city", "category")
+        .agg(*measures, F.grouping_id().alias("_gid"))
+        .where(F.col("_gid") != 3)
+        .drop("_gid")
     )
+    everything = sales.agg(*measures).select(
+        F.lit(None).cast("string").alias("city"),
+        F.lit(None).cast("string").alias("category"),
+        "matched_lines",
+        "total_revenue",
+        "total_units",
+        "_stock",
+    )
+    cube = cube.unionByName(everything)
     cats = sales.select("category").distinct()
     w = Window.orderBy("category")
     cat_codes = cats.select("category", F.row_number().over(w).cast("int").alias("_code"))

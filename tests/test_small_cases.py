@@ -201,3 +201,14 @@ def test_positional_features_equal_window_features(spark):
         fb = features.feature_table(lines, include_current=inc, method="positional")
         assert rounded(fa) == rounded(fb)
     assert rounded(features.lag_features(lines, method="window")) == rounded(features.lag_features(lines, method="positional"))
+
+
+def test_empty_input_shapes(spark):
+    empty = small_lines(spark).where("id < 0")
+    cube = insights.dashboard_kpi_cube(empty).collect()
+    assert len(cube) == 1 and cube[0]["matched_lines"] == 0 and cube[0]["avg_stock"] is None
+    dom = insights.filter_domains(empty).first()
+    assert (dom["cities"], dom["categories"], dom["first_date"]) == ([], [], None)
+    assert reports.ingest_totals(empty).first()["total_revenue"] == Decimal("0.00")
+    assert insights.city_category_matrix(empty).count() == 0
+    assert [r["items"] for r in marts.risk_level_counts(marts.inventory_summary(empty)).collect()] == [0, 0, 0]
