@@ -16,6 +16,8 @@ __all__ = [
     "ISO_DATE_SHAPE",
     "parse_iso_date",
     "valid_iso_date",
+    "utc_date",
+    "utc_instant",
     "cents",
     "ratio_half_up",
     "ratio_half_even",
@@ -80,6 +82,22 @@ def valid_iso_date(text: Column) -> Column:
     return F.coalesce(shape & parse_iso_date(text).isNotNull(), F.lit(False))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal; text or naive datetimes without a zone are taken as UTC."""
+    import datetime as _dt
+
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value.strip().replace("Z", "+00:00"))
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def cents(money: Column) -> Column:
     """A decimal(18,2) amount as whole cents (long)."""
     return (money * 100).cast("long")

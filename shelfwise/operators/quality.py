@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import parse_iso_date
+from shelfwise.functions.columns import parse_iso_date, utc_date
 from shelfwise.sources.feed import reject_reason
 
 #: A line is late when it is loaded more than this many days after its sale.
@@ -20,7 +20,7 @@ def load_quality_report(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     copies and a second sums per load day: two hash aggregates, no
     multi-distinct expansion.
     """
-    load_date = F.to_date(F.col("created_at"))
+    load_date = utc_date(F.col("created_at"))
     reason = reject_reason()
     sale_day = parse_iso_date(F.col("sale_date"))
     late = reason.isNull() & (F.datediff(load_date, sale_day) > late_after_days)

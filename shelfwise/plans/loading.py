@@ -8,13 +8,13 @@ or a late copy never duplicates a row.
 
 from __future__ import annotations
 
-import datetime as _dt
 import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import utc_instant
 from shelfwise.operators.reports import ingest_totals
 from shelfwise.session import job_folder, materialize, work_root
 from shelfwise.sources import feed, sinks
@@ -38,11 +38,7 @@ def feed_high_water_mark(raw: DataFrame):
 
 
 def _load_time_column(load_time) -> F.Column:
-    if load_time is None:
-        return F.current_timestamp()
-    if isinstance(load_time, _dt.datetime):
-        return F.lit(load_time).cast("timestamp")
-    return F.lit(str(load_time)).cast("timestamp")
+    return F.current_timestamp() if load_time is None else utc_instant(load_time)
 
 
 def load_fact_table(raw: DataFrame, fact_path: str, quarantine_path: str, load_time=None) -> dict:
@@ -127,8 +123,7 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
 
 def load_window(raw: DataFrame, start, end) -> DataFrame:
     """Raw lines with ``start <= created_at < end`` (lines without a load time belong to no window)."""
-    lo = F.lit(str(start)).cast("timestamp")
-    hi = F.lit(str(end)).cast("timestamp")
+    lo, hi = utc_instant(start), utc_instant(end)
     return raw.where((F.col("created_at") >= lo) & (F.col("created_at") < hi))
 
 

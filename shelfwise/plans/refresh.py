@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import marts
 from shelfwise.session import materialize, work_root
 from shelfwise.sources import sinks
@@ -43,7 +44,7 @@ def mart_paths(warehouse: str) -> dict:
 
 def _stamp(df: DataFrame, computed_at) -> DataFrame:
     return df.withColumn("mart_row_id", F.monotonically_increasing_id()).withColumn(
-        "computed_at", F.lit(computed_at).cast("timestamp")
+        "computed_at", utc_instant(computed_at)
     )
 
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import marts
 from shelfwise.operators.aggregates import line_count, money_sum
 from shelfwise.session import path_exists
@@ -89,7 +90,7 @@ def _replace_batch(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> N
 def process_batch(layout: StreamLayout, batch: DataFrame, batch_id: int) -> None:
     """Validate one micro-batch and write its new lines, rejects and deltas."""
     spark = batch.sparkSession
-    processed_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    processed_at = _dt.datetime.now(_dt.timezone.utc)
     batch = batch.persist()
     try:
         rejects = feed.rejected_lines(batch)
@@ -98,7 +99,7 @@ def process_batch(layout: StreamLayout, batch: DataFrame, batch_id: int) -> None
             rejects = rejects.join(old_rejects.select("id"), "id", "left_anti")
         _replace_batch(rejects.withColumn(BATCH, F.lit(batch_id)), layout.quarantine, (BATCH,))
 
-        lines = feed.valid_lines_with_audit(batch, F.lit(processed_at).cast("timestamp"))
+        lines = feed.valid_lines_with_audit(batch, utc_instant(processed_at))
         months = [r[0] for r in lines.select("sale_month").distinct().collect()]
         old = _stored(spark, layout.fact, batch_id)
         if old is not None and months:

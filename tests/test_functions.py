@@ -70,3 +70,14 @@ def test_risk_labels(spark):
     assert [r[0] for r in tiers.select(C.stock_tier(F.col("s"))).collect()] == [
         "CRITICAL", "HIGH", "HIGH", "MEDIUM", "MEDIUM", "LOW"
     ]
+
+
+def test_utc_helpers_ignore_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        ts = C.utc_instant("2024-03-02 01:30:00")
+        assert one(spark, C.utc_date(ts)) == dt.date(2024, 3, 2)
+        assert one(spark, F.unix_seconds(ts)) == 1709343000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

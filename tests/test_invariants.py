@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import insights, marts, reports
 from shelfwise.plans import loading, refresh
 from shelfwise.sources import feed
@@ -52,7 +53,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf01, scratch):
     raw = Tables(spark, sf01).raw_sales()
     t0, t1 = "2024-06-01 00:00:00", "2024-09-01 00:00:00"
     inc, full = f"{scratch}/inc", f"{scratch}/full"
-    before = raw.where(F.col("created_at") < F.lit(t0).cast("timestamp"))
+    before = raw.where(F.col("created_at") < utc_instant(t0))
     loading.load_fact_table(before, f"{inc}/fact_sales", f"{inc}/quarantine", load_time=t0)
     refresh.refresh_marts_from_fact(spark, f"{inc}/fact_sales", inc)
     window = loading.load_window(raw, t0, t1)
@@ -61,7 +62,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf01, scratch):
     again = loading.merge_batch(spark, window, f"{inc}/fact_sales", f"{inc}/quarantine")
     assert again["inserted"] == 0
 
-    upto = raw.where(F.col("created_at") < F.lit(t1).cast("timestamp"))
+    upto = raw.where(F.col("created_at") < utc_instant(t1))
     refresh.refresh_all(feed.valid_lines(upto), full)
     for name in refresh.MART_NAMES:
         a = spark.read.parquet(f"{inc}/{name}").drop("mart_row_id", "computed_at")
