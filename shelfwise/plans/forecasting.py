@@ -183,7 +183,7 @@ def chronological_forecast_eval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_forward_backtest(spark: SparkSession, root: str, min_train_rows: int = MIN_BACKTEST_TRAIN_ROWS,
-                          parallelism: int = 4) -> DataFrame:
+                          parallelism: int = 2) -> DataFrame:
     """For each month with enough earlier rows: train on all earlier leak-free rows, score the month.
 
     Months are evaluated concurrently (each fit is its own distributed job).
