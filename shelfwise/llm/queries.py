@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
+from shelfwise.llm.pieces import piece_ids
+from shelfwise.llm.quality import quality_scores
 from shelfwise.llm.simhash import near_duplicate_groups
 from shelfwise.llm.token_counts import token_counts
+from shelfwise.llm.warc import read_archive, write_archive
+from shelfwise.session import fresh_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +43,28 @@ def token_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group."""
     return exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def web_archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page and reports the records as they are read back."""
+    folder = fresh_folder(spark, "archive")
+    write_archive(table(spark, tables_dir, "pages"), folder)
+    return read_archive(spark, folder, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def benchmark_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of benchmark items in documents."""
+    return benchmark_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def piece_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, with a check that they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_ids(table(spark, tables_dir, "documents"), model)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
