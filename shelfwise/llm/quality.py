@@ -6,12 +6,12 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import materialize
@@ -146,41 +146,43 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, label_
     return rows.toPandas().sort_values(["doc_id", "at", "values"]).head(sample_rows)
 
 
-def quality_scores(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_rows: int = 12_000,
-    threshold: float = 0.3,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    length_col: str = "n_chars",
-    label_col: str = "quality",
-) -> DataFrame:
-    """Scores every whole text for quality after fitting the model on labelled rows.
+def is_held_out(doc_id: Column) -> Column:
+    """Rows that never take part in a fit: those whose crc32(id as text) % 5 is 0."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
 
-    The fit uses at most ``sample_rows`` labelled documents and none whose
-    crc32(id as text) % 5 is 0, which stay for evaluation.  Inputs are hashed
-    words, structure statistics and the recorded length.  Returns doc_id,
-    held_out, score (0 to 1) and predicted (1 from ``threshold`` on).  Null
-    texts count as empty and get a score like any other; without labels all
-    scores are about one half.
+def quality_model(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, label_col: str = "quality"
+) -> Callable[[str, str], Column]:
+    """Fits the model and returns a function from text and length columns to a score column.
+
+    The fit uses at most ``sample_rows`` labelled documents and no held-out
+    ones.  ``docs`` has the columns doc_id, text and n_chars.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(length_col).cast("double").alias("n_chars")
-    )
-    sample = labelled_sample(rows, labels.filter(~held_out), sample_rows, label_col)
+    rows = docs.select("doc_id", "text", F.col("n_chars").cast("double"))
+    sample = labelled_sample(rows, labels.filter(~is_held_out(F.col("doc_id"))), sample_rows, label_col)
     vectors = [(np.frombuffer(a, np.int32), np.frombuffer(v, np.float32)) for a, v in zip(sample["at"], sample["values"])]
-    fitted = fit(vectors, sample["label"].to_numpy(np.float32))
-    model = docs.sparkSession.sparkContext.broadcast(fitted)
+    model = docs.sparkSession.sparkContext.broadcast(fit(vectors, sample["label"].to_numpy(np.float32)))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series, lengths: pd.Series) -> pd.Series:
         out = np.empty(len(texts))
         for i, (text, n_chars) in enumerate(zip(texts, lengths)):
-            at, values = features(text, n_chars)
-            out[i] = model.value.scores(at, values, np.zeros(1, int))[0]
+            out[i] = model.value.scores(*features(text, n_chars), np.zeros(1, int))[0]
         return pd.Series(out)
 
-    scored = rows.select("doc_id", held_out.alias("held_out"), score("text", "n_chars").alias("score"))
+    return lambda text, length: score(F.col(text), F.col(length).cast("double"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 12_000) -> DataFrame:
+    """Scores every whole text for quality after fitting the model on labelled rows.
+
+    Inputs are hashed words, structure statistics and the recorded length,
+    never a label, language, source or id.  Returns doc_id, held_out (never
+    used in the fit), score (0 to 1) and predicted (1 from ``threshold`` on).
+    Null texts count as empty and get a score like any other; without labels
+    all scores are about one half.
+    """
+    score = quality_model(docs, labels, sample_rows)
+    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score("text", "n_chars").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
+from shelfwise.llm.personal_data import FORMATS, personal_data, span_count, span_list
 from shelfwise.llm.pieces import piece_ids
 from shelfwise.llm.quality import quality_scores
 from shelfwise.llm.simhash import near_duplicate_groups
@@ -68,3 +69,14 @@ def piece_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document."""
     return quality_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by format, and the places of all that was found."""
+    found = personal_data(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(span_count(F.col("base"), kind).alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(F.col("all_spans")).alias("spans"),
+    )
