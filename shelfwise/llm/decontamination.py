@@ -75,8 +75,15 @@ class PassageIndex:
         self.longest = max(sizes)
         # Edits leave at least one run of this many words as it was.
         self.run = min((n - (k := allowed_edits(n, self.similarity))) // (k + 1) for n in sizes)
-        runs = [tuple(i[j : j + self.run]) for i in self.items for j in range(len(i) - self.run + 1)]
-        self.runs = np.unique(self.run_keys(np.array(runs, np.int64).T))
+        runs = [(j, *i[j : j + self.run]) for i in self.items for j in range(len(i) - self.run + 1)]
+        places, *words = np.array(runs, np.int64).T
+        self.runs, which = np.unique(self.run_keys(np.stack(words)), return_inverse=True)
+        # Where in an item each run may stand, as far as edits before it may move it.
+        slack = allowed_edits(self.longest, self.similarity)
+        self.least, self.most = np.full(len(self.runs), self.longest), np.zeros(len(self.runs), np.int64)
+        np.minimum.at(self.least, which, places - slack)
+        np.maximum.at(self.most, which, places + slack)
+        self.distinct = [set(i) for i in self.items]
         self.classes = sorted({self.size_class(n) for n in sizes})
         self.steps = 1 + max(map(self.span, self.classes))
         walks = self.walks_needed(rng)
@@ -148,7 +155,10 @@ class PassageIndex:
             for c in classes:
                 walk, place = np.nonzero(self.sampled[c] == step)
                 found[c][place, walk] = word[walk]
-        return {c: self.run_keys(f.reshape(SAMPLED, -1)).reshape(f.shape[1:]) for c, f in found.items()}
+        # Key zero, which matches nothing, stands for samples outside of items.
+        return {
+            c: self.run_keys(f.reshape(SAMPLED, -1)).reshape(f.shape[1:]) * (f > 0).all(axis=0) for c, f in found.items()
+        }
 
     def candidates(self, tokens: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a window's start and an item whose keys agree in some walk."""
@@ -158,12 +168,11 @@ class PassageIndex:
         known = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(tokens > 0, self.run).all(axis=1))
         keys = self.run_keys(np.stack([tokens[known + j] for j in range(self.run)]))
         place = np.minimum(np.searchsorted(self.runs, keys), len(self.runs) - 1)
-        hits = known[self.runs[place] == keys]
-        # A window that matches an item starts at most this far before the run they share.
-        reach = self.longest + allowed_edits(self.longest, self.similarity)
+        hit = self.runs[place] == keys
+        known, place = known[hit], place[hit]
         near = np.zeros(len(tokens) + 1, np.int32)
-        np.add.at(near, np.maximum(hits - reach, 0), 1)
-        np.add.at(near, hits + 1, -1)
+        np.add.at(near, np.clip(known - self.most[place], 0, len(tokens)), 1)
+        np.add.at(near, np.clip(known - self.least[place] + 1, 0, len(tokens)), -1)
         starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (tokens > 0))
         found: set[tuple[int, int]] = set()
         for first in range(0, len(starts), 4096):
@@ -173,7 +182,7 @@ class PassageIndex:
                 for walk in range(len(self.turns)):
                     lo = np.searchsorted(table[walk], keys[walk], "left")
                     hi = np.searchsorted(table[walk], keys[walk], "right")
-                    for i in np.flatnonzero(hi > lo):
+                    for i in np.flatnonzero((hi > lo) & (keys[walk] > 0)):
                         found.update((int(part[i]), int(item)) for item in items[walk][lo[i] : hi[i]])
         return found
 
@@ -193,6 +202,9 @@ class PassageIndex:
             pattern = self.items[item]
             most = allowed_edits(len(pattern), self.similarity)
             for lo, hi in spans:
+                # Each word of the item that the region lacks takes an edit.
+                if len(self.distinct[item].difference(tokens[lo:hi])) > most:
+                    continue
                 scores = edit_ends(pattern, tokens[lo:hi])
                 while scores and (edits := min(scores)) <= most:
                     end = scores.index(edits) + 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
+from shelfwise.llm.passages import without_repeats
 from shelfwise.llm.personal_data import FORMATS, personal_data, span_count, span_list
 from shelfwise.llm.pieces import piece_ids
 from shelfwise.llm.quality import quality_scores
@@ -80,3 +81,9 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
         span_list(F.col("all_spans")).alias("spans"),
     )
+
+
+def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes runs of 13 words that earlier documents hold, and reports what is left of each document."""
+    left = without_repeats(table(spark, tables_dir, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,7 +9,7 @@ from itertools import accumulate, groupby
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -20,6 +20,7 @@ BITS = 64
 FULL = (1 << BITS) - 1
 #: Hashes whose bits are counted at once, which bounds memory for long texts.
 COUNTED_AT_ONCE = 1 << 16
+SPLITS = 3
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -114,8 +115,9 @@ def split_mask(mask: int, parts: int) -> list[int]:
     return [mask | sum(1 << b for b in free[lo:hi]) for lo, hi in zip(cuts, cuts[1:])]
 
 
-def signed(value: int) -> int:
-    return value - (1 << BITS) if value >> (BITS - 1) else value
+def long(value: int) -> Column:
+    """An unsigned number as the column of the signed long with the same bits."""
+    return F.lit(value - (1 << BITS) if value >> (BITS - 1) else value).cast("long")
 
 
 def shards(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
@@ -123,31 +125,30 @@ def shards(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
 
     Two fingerprints that differ in ``radius`` bits agree on at least one of
     ``radius + 1`` blocks, so each goes to one shard per block.  A shard that
-    is still too large is split again by the bits that its key leaves free,
-    until all are small enough or no more than a block's worth of bits is
-    left.  Returns mask, bucket (the bits under the mask) and fingerprint.
+    is still too large is split again by the bits that its key leaves free, up
+    to SPLITS times.  What then still shares a key, 37 bits at a radius of 3,
+    is alike throughout and stays in one tree whatever its size.  Returns
+    mask, bucket (the bits under the mask) and fingerprint.
     """
     done, parts = None, radius + 1
     masks, rows = [0], values.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
-    while True:
+    for split in range(1, SPLITS + 1):
         finer = {m: split_mask(m, parts) for m in masks}
-        table = values.sparkSession.createDataFrame(
-            [(signed(m), signed(n)) for m, several in finer.items() for n in several], "mask long, finer long"
-        )
-        rows = rows.join(F.broadcast(table), "mask").select(F.col("finer").alias("mask"), "fingerprint")
+        choices = F.create_map(*(x for m, several in finer.items() for x in (long(m), F.array(*map(long, several)))))
+        rows = rows.select(F.explode(F.element_at(choices, F.col("mask"))).alias("mask"), "fingerprint")
         rows = materialize(
             rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket"), "fingerprint"),
             "shards",
         )
         masks = sorted({n for several in finer.values() for n in several})
-        last = min(BITS - m.bit_count() for m in masks) <= 2 * parts
         large = rows.groupBy("mask", "bucket").count().filter(F.col("count") > tree_size).drop("count")
         large = materialize(large, "shards")
-        if last or large.isEmpty():
-            return rows if done is None else done.unionByName(rows)
+        if split == SPLITS or large.isEmpty():
+            break
         small = rows.join(large, ["mask", "bucket"], "left_anti")
         done = small if done is None else done.unionByName(small)
         rows = rows.join(large, ["mask", "bucket"], "left_semi").select("mask", "fingerprint")
+    return rows if done is None else done.unionByName(rows)
 
 
 def near_links(values: DataFrame, radius: int, tree_size: int = 1024) -> DataFrame:
