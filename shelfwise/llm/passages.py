@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text import whole_texts
 from shelfwise.session import materialize
 
+ANCHOR_WORDS = 3
 #: Words that one index holds, but for the last anchor's passages.
 INDEX_WORDS = 400_000
 ANCHORED = "anchor long, doc_id long, text_key long, start int, words int"
@@ -24,13 +25,18 @@ FOUND = "passage_key binary, shift int, first_docs array<long>"
 def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cuts a text into passages that hold each of its windows once: anchor, start and number of words.
 
-    A window's anchor is its longest word, by hash among equals.  Neighbouring
-    windows with the same anchor form a passage.  Equal windows have equal
-    anchors wherever they stand, so they meet under the anchor.
+    A window's anchor is the run of ANCHOR_WORDS words in it with the largest
+    hash.  Neighbouring windows with the same anchor form a passage.  Equal
+    windows have equal anchors wherever they stand, so they meet under the
+    anchor, while runs of several words seldom meet by chance.
     """
-    order = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(6)
-    order |= np.minimum(np.fromiter(map(len, words), np.uint64, len(words)), np.uint64(63)) << np.uint64(58)
-    at = np.lib.stride_tricks.sliding_window_view(order, window).argmax(axis=1) + np.arange(len(words) - window + 1)
+    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    order = np.zeros(len(words) - ANCHOR_WORDS + 1, np.uint64)
+    for i in range(ANCHOR_WORDS):
+        order = (order ^ word[i : i + len(order)]) * np.uint64(0x9E3779B97F4A7C15)
+        order ^= order >> np.uint64(32)
+    at = np.lib.stride_tricks.sliding_window_view(order, window - ANCHOR_WORDS + 1).argmax(axis=1)
+    at = at + np.arange(len(at))
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     size = np.diff(np.r_[first, len(at)]) + window - 1
     return order[at[first]].view(np.int64), first, size
@@ -165,7 +171,7 @@ def repeated_ranges(texts: DataFrame, window: int, anchor_passages: int) -> Data
 
     distinct = passages.groupBy("anchor", "passage_key", "passage").agg(F.min("doc_id").alias("first_doc"))
     distinct = materialize(distinct.withColumn("shift", F.lit(0)), "passages")
-    # A word that very many different passages share is no good anchor: their windows are searched one by one.
+    # What very many different passages share is no good anchor: their windows are searched one by one.
     crowded = distinct.groupBy("anchor").count().filter(F.col("count") > anchor_passages).select("anchor")
     crowded = materialize(crowded, "anchors")
     columns = [c.split()[0] for c in UNIT.split(", ")]
@@ -190,7 +196,7 @@ def without_repeats(
     Anchors bring together the passages that may share a run, copies counted
     once.  Each task builds FM-indexes of the passages it owns and searches
     all their windows, so no document meets the indexes of others' unrelated
-    text.  Windows have at most 16 words and are judged on the input.
+    text.  Windows have 3 to 16 words and are judged on the input.
 
     Returns doc_id, n_words, n_removed and kept, the other words joined by
     spaces.  Words are split at ASCII white space.  Null texts have no words;
