@@ -41,7 +41,7 @@ __all__ = [
 
 #: Text form of a sale date in the feed, as a date pattern and as a shape.
 ISO_DATE_PATTERN = "yyyy-MM-dd"
-ISO_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 #: Days-of-cover risk: velocity is floored at 0.1 units a day; cover below 3
 #: days is HIGH, below 7 days MEDIUM, otherwise LOW.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import insights, marts
-from shelfwise.session import fresh_folder, materialize, work_root
+from shelfwise.plans.loading import warehouse_for
+from shelfwise.session import materialize, work_root
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -44,7 +45,7 @@ def chart_data_export(spark: SparkSession, root: str, out_dir: str | None = None
     the four datasets.
     """
     work_root(spark)
-    out_dir = out_dir or fresh_folder(spark, "charts")
+    out_dir = out_dir or f"{warehouse_for(spark, root)}/charts"
     sales = materialize(Tables(spark, root).sales(), "chart_lines")
     return write_datasets(spark, chart_datasets(sales), out_dir)
 
@@ -65,7 +66,7 @@ def dashboard_snapshot(
     the KPI tile row.  The HIGH-risk count ignores the filters.
     """
     work_root(spark)
-    out_dir = out_dir or fresh_folder(spark, "dashboard")
+    out_dir = out_dir or f"{warehouse_for(spark, root)}/dashboard"
     sales = materialize(Tables(spark, root).sales(), "dashboard_lines")
     matching = insights.filter_sales(sales, start, end, city, category)
     datasets = {

@@ -2,8 +2,8 @@
 
 A :class:`ForecastRun` holds one feature table (checkpointed once, so the
 series windows are computed once), its split and the lazily fitted models.
-Runs are kept per session, tables folder and setup, so the jobs of one
-session that need the same fitted models share one fit.
+Every job makes its own run, so it always sees the current data; jobs that
+should share one fit take the same ``run``.
 """
 
 from __future__ import annotations
@@ -29,10 +29,6 @@ log = logging.getLogger(__name__)
 #: A backtest month is scored only with at least this many earlier rows.
 MIN_BACKTEST_TRAIN_ROWS = 1000
 
-_RUNS: dict = {}
-_RUNS_LOCK = threading.Lock()
-
-
 class ForecastRun:
     """Feature rows, split and fitted models of one training setup.
 
@@ -88,48 +84,36 @@ class ForecastRun:
         return fc.predict_model(self.model(name), self.test)
 
 
-def forecast_run(spark: SparkSession, root: str, leak_free: bool = False, split: str = "random",
-                 forest_params: dict | None = None) -> ForecastRun:
-    """The session's run for this setup, created on first use."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), leak_free, split,
-           tuple(sorted((forest_params or {}).items())))
-    with _RUNS_LOCK:
-        run = _RUNS.get(key)
-        if run is None:
-            run = ForecastRun(spark, root, leak_free, split, forest_params)
-            _RUNS[key] = run
-        return run
-
-
-def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+def linear_forecast(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
     """Test-row predictions of the least-squares model, floored at 0."""
-    return forecast_run(spark, root).model_predictions(MODEL_LINEAR)
+    return (run or ForecastRun(spark, root)).model_predictions(MODEL_LINEAR)
 
 
-def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
+def forest_forecast(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
     """Test-row predictions of the 100-tree forest, floored at 0."""
-    return forecast_run(spark, root).model_predictions(MODEL_FOREST)
+    return (run or ForecastRun(spark, root)).model_predictions(MODEL_FOREST)
 
 
-def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return fc.regression_metrics(forecast_run(spark, root).predictions())
+def regression_metrics(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
+    return fc.regression_metrics((run or ForecastRun(spark, root)).predictions())
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return fc.model_comparison(fc.regression_metrics(forecast_run(spark, root).predictions()))
+def model_comparison(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
+    return fc.model_comparison(fc.regression_metrics((run or ForecastRun(spark, root)).predictions()))
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    return fc.feature_importance(spark, forecast_run(spark, root).models())
+def feature_importance(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
+    return fc.feature_importance(spark, (run or ForecastRun(spark, root)).models())
 
 
-def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
-    return fc.actual_vs_predicted(forecast_run(spark, root).predictions())
+def actual_vs_predicted(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
+    return fc.actual_vs_predicted((run or ForecastRun(spark, root)).predictions())
 
 
-def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None,
+                    run: ForecastRun | None = None) -> DataFrame:
     """Save both pipelines, load them in a new session, and pair fitted and loaded test predictions."""
-    run = forecast_run(spark, root)
+    run = run or ForecastRun(spark, root)
     model_dir = model_dir or fresh_folder(spark, "models")
     fitted = run.models()
     fc.save_models(fitted, model_dir)
@@ -137,22 +121,24 @@ def model_roundtrip(spark: SparkSession, root: str, model_dir: str | None = None
     return fc.prediction_pairs(fitted, loaded, run.test)
 
 
-def score_scenarios(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def score_scenarios(spark: SparkSession, root: str, model_dir: str | None = None,
+                    run: ForecastRun | None = None) -> DataFrame:
     """Score every planner request in ``forecast_scenarios`` with both saved models."""
-    run = forecast_run(spark, root)
+    run = run or ForecastRun(spark, root)
     model_dir = model_dir or fresh_folder(spark, "models")
     fc.save_models(run.models(), model_dir)
     loaded = fc.load_models(model_dir)
     return fc.score_scenarios(loaded, Tables(spark, root).forecast_scenarios())
 
 
-def forecast_training_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def forecast_training_run(spark: SparkSession, root: str, out_dir: str | None = None,
+                          run: ForecastRun | None = None) -> DataFrame:
     """Build features, split, fit both models, score, compare, and save models, importances and predictions.
 
     Returns one row per model: test rows, R squared, RMSE, accuracy percent
     and the winner flag.
     """
-    run = forecast_run(spark, root)
+    run = run or ForecastRun(spark, root)
     out_dir = out_dir or fresh_folder(spark, "training")
     models = run.models()
     fc.save_models(models, f"{out_dir}/models")
@@ -176,7 +162,7 @@ def _evaluate(train: DataFrame, test: DataFrame, labels: dict, forest_params: di
 
 def chronological_forecast_eval(spark: SparkSession, root: str) -> DataFrame:
     """Leak-free features, time-ordered 80/20 split: both models' held-out metrics."""
-    run = forecast_run(spark, root, leak_free=True, split="chronological")
+    run = ForecastRun(spark, root, leak_free=True, split="chronological")
     metrics = fc.regression_metrics(run.predictions())
     train_rows = run.features.select(F.count_if(~F.col("is_test")).cast("long")).scalar()
     return metrics.select("model", train_rows.alias("train_rows"), "test_rows", "r2", "rmse")
@@ -188,7 +174,7 @@ def walk_forward_backtest(spark: SparkSession, root: str, min_train_rows: int =
 
     Months are evaluated concurrently (each fit is its own distributed job).
     """
-    run = forecast_run(spark, root, leak_free=True, split="random")
+    run = ForecastRun(spark, root, leak_free=True, split="random")
     rows = run.features.drop("is_test")
     per_month = (
         rows.groupBy(F.trunc("sale_date", "month").alias("month_start"))

@@ -87,12 +87,13 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
     however many copies arrive; ids already stored are left unchanged.
     Invalid lines not yet quarantined are appended to the quarantine.
     Merging the same batch twice changes nothing.  Returns counts, the
-    touched months and the inserted lines (staged in the shared work folder).
+    touched months and the batch's valid lines, stored before or not (staged
+    in the shared work folder).
     """
     work_root(spark)
     batch_raw = batch_raw.persist()
     try:
-        lines = feed.valid_lines_with_audit(batch_raw).persist()
+        lines = materialize(feed.valid_lines_with_audit(batch_raw).select(*FACT_COLUMNS), "batch_lines")
         months = [r[0] for r in lines.select("sale_month").distinct().collect()]
         stored = sinks.read_table(spark, fact_path, FACT_SALES)
         new = lines
@@ -114,11 +115,10 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
         rejected = staged_rejects.count()
         if rejected:
             sinks.append_table(staged_rejects, quarantine_path)
-        lines.unpersist()
     finally:
         batch_raw.unpersist()
     log.info("merged %s new lines, quarantined %s", inserted, rejected)
-    return {"inserted": inserted, "quarantined": rejected, "months": sorted(months), "lines": staged}
+    return {"inserted": inserted, "quarantined": rejected, "months": sorted(months), "lines": lines}
 
 
 def load_window(raw: DataFrame, start, end) -> DataFrame:

@@ -42,10 +42,18 @@ def mart_paths(warehouse: str) -> dict:
     return {name: f"{warehouse}/{name}" for name in MART_NAMES}
 
 
-def _stamp(df: DataFrame, computed_at) -> DataFrame:
-    return df.withColumn("mart_row_id", F.monotonically_increasing_id()).withColumn(
-        "computed_at", utc_instant(computed_at)
-    )
+#: Columns that identify a mart's rows.
+MART_KEYS = {
+    "inventory_summary": marts.ITEM_KEYS,
+    "weekly_aggregates": ("year", "week_number", "week_start", "branch_id", "city", "category"),
+    "monthly_aggregates": ("branch_id", "city", "year", "month", "category"),
+}
+
+
+def _stamp(df: DataFrame, name: str, computed_at) -> DataFrame:
+    """Adds the row id, a digest of the row's key, so that partial refreshes never repeat one."""
+    key = F.to_json(F.array(*(F.col(c).cast("string") for c in MART_KEYS[name])))
+    return df.withColumn("mart_row_id", F.md5(key)).withColumn("computed_at", utc_instant(computed_at))
 
 
 def _with_week_month(weekly: DataFrame) -> DataFrame:
@@ -65,7 +73,8 @@ def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per stored mart: row count, units total and revenue total."""
     parts = []
     for name, path in mart_paths(warehouse).items():
-        t = spark.read.parquet(path)
+        # A partitioned table without rows has no files to take a schema from.
+        t = spark.read.schema(f"{UNITS_COLUMN[name]} long, total_revenue decimal(18,2)").parquet(path)
         parts.append(
             t.agg(
                 F.count(F.lit(1)).alias("row_count"),
@@ -90,7 +99,7 @@ def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     shared = materialize(lines.select(*LINE_COLUMNS), "mart_lines")
     for name, df in build_marts(shared).items():
-        sinks.replace_table(_stamp(df, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
+        sinks.replace_table(_stamp(df, name, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
 
 
 def refresh_marts_from_fact(spark: SparkSession, fact_path: str, warehouse: str, computed_at=None) -> DataFrame:
@@ -101,9 +110,13 @@ def refresh_marts_from_fact(spark: SparkSession, fact_path: str, warehouse: str,
 
 
 def refresh_after_merge(
-    spark: SparkSession, fact_path: str, warehouse: str, inserted: DataFrame, computed_at=None
+    spark: SparkSession, fact_path: str, warehouse: str, batch: DataFrame, computed_at=None
 ) -> DataFrame:
-    """Bring the stored marts up to date after ``inserted`` lines were merged into the fact table.
+    """Bring the stored marts up to date after a ``batch`` of valid lines was merged into the fact table.
+
+    The months and items come from the whole batch, not from the lines that
+    the last merge added: if a job stops between merge and refresh, running
+    both again still updates the marts.
 
     * weekly and monthly marts: the touched months are recomputed from the
       fact partitions they read (a week's lines can lie in the month before
@@ -119,7 +132,7 @@ def refresh_after_merge(
     paths = mart_paths(warehouse)
     if not all(sinks.read_table(spark, p) is not None for p in paths.values()):
         return refresh_marts_from_fact(spark, fact_path, warehouse, computed_at)
-    months = [r[0] for r in inserted.select("sale_month").distinct().collect()]
+    months = [r[0] for r in batch.select("sale_month").distinct().collect()]
     if not months:
         return mart_summary(spark, warehouse)
     computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -129,7 +142,7 @@ def refresh_after_merge(
     # Monthly mart: whole (year, month) partitions from the same sale_month.
     month_lines = fact.where(F.col("sale_month").isin(months)).select(*LINE_COLUMNS)
     monthly = marts.monthly_aggregates(month_lines)
-    sinks.replace_partitions(_stamp(monthly, computed_at), paths["monthly_aggregates"], ("year", "month"))
+    sinks.replace_partitions(_stamp(monthly, "monthly_aggregates", computed_at), paths["monthly_aggregates"], ("year", "month"))
 
     # Weekly mart: a line of month M belongs to a week whose Monday lies in M
     # or the month before; such a week's lines lie in its Monday's month and
@@ -144,12 +157,12 @@ def refresh_after_merge(
     weekly = _with_week_month(marts.weekly_aggregates(around))
     touched_weeks = sorted({shift(m, k) for m in months for k in (-1, 0)})
     weekly = weekly.where(F.col("week_month").isin(touched_weeks))
-    sinks.replace_partitions(_stamp(weekly, computed_at), paths["weekly_aggregates"], ("week_month",))
+    sinks.replace_partitions(_stamp(weekly, "weekly_aggregates", computed_at), paths["weekly_aggregates"], ("week_month",))
 
     # Inventory: recompute the items that received lines, over all history.
-    items = inserted.select(*marts.ITEM_KEYS).distinct()
+    items = batch.select(*marts.ITEM_KEYS).distinct()
     item_lines = fact.select(*LINE_COLUMNS).join(items, list(marts.ITEM_KEYS), "left_semi")
-    fresh = _stamp(marts.inventory_summary(item_lines), computed_at)
+    fresh = _stamp(marts.inventory_summary(item_lines), "inventory_summary", computed_at)
     old = spark.read.parquet(paths["inventory_summary"])
     kept = old.join(items, list(marts.ITEM_KEYS), "left_anti")
     merged = materialize(kept.unionByName(fresh.select(*old.columns)), "inventory")

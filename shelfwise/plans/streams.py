@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import fresh_folder
+from shelfwise.session import fresh_folder, is_folder
 from shelfwise.streaming import ingest
 
 FEED_FILE = "branch_sales.parquet"
@@ -16,6 +16,9 @@ FEED_FILE = "branch_sales.parquet"
 
 def _run(spark: SparkSession, root: str, out_dir: str | None) -> ingest.StreamLayout:
     out_dir = out_dir or fresh_folder(spark, "stream")
+    feed = f"{root.rstrip('/')}/{FEED_FILE}"
+    if is_folder(spark, feed):
+        return ingest.run_ingest(spark, feed, out_dir)
     return ingest.run_ingest(spark, root, out_dir, file_glob=FEED_FILE)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,6 +39,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -56,22 +57,20 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system that Spark resolves it to."""
+    return _status(spark, path, "exists")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a table stored as a folder of part files, False for a single file."""
+    return _status(spark, path, "isDirectory")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local or Hadoop)."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _status(spark: SparkSession, path: str, question: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(getattr(store, question)(hadoop_path))
 
 
 def materialize(df, name: str = "stage"):

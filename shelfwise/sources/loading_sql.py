@@ -53,3 +53,20 @@ SELECT id, branch_id, city, product_id, category, units_sold, CAST(revenue AS DE
        sale_date AS raw_sale_date, created_at, {_REASON} AS reject_reason
 FROM branch_sales
 """
+
+#: The fact table after merging all lines loaded before 2025.
+MERGE_SALES_BATCH_SQL = """
+WITH valid AS (
+    SELECT DISTINCT id, branch_id, city, product_id, category, units_sold,
+           CAST(revenue AS DECIMAL(18,2)) AS revenue, stock_remaining,
+           CAST(try_strptime(sale_date, '%Y-%m-%d') AS DATE) AS sale_date, created_at
+    FROM branch_sales
+    WHERE branch_id IS NOT NULL AND city IS NOT NULL AND product_id IS NOT NULL AND category IS NOT NULL
+      AND units_sold IS NOT NULL AND revenue IS NOT NULL AND stock_remaining IS NOT NULL AND sale_date IS NOT NULL
+      AND coalesce(strftime(try_strptime(sale_date, '%Y-%m-%d'), '%Y-%m-%d') = sale_date, false)
+)
+SELECT id, branch_id, city, product_id, category, units_sold, revenue, stock_remaining, sale_date, created_at,
+       strftime(sale_date, '%Y-%m') AS sale_month
+FROM valid
+WHERE created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import marts
@@ -34,6 +35,8 @@ from shelfwise.sources import feed
 from shelfwise.sources.schemas import FACT_COLUMNS, FACT_SALES, RAW_SALES, REJECTS
 
 BATCH = "batch_id"
+#: Files in a micro-batch unless the caller says otherwise, so a backlog is taken in steps.
+MAX_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class StreamLayout:
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """The raw feed files below ``source_dir`` as a stream, oldest files first."""
     reader = spark.readStream.schema(RAW_SALES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -72,10 +75,16 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
     return reader.parquet(source_dir)
 
 
-def _stored(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
+def _with_batch(schema: T.StructType | str) -> T.StructType:
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType([*fields.fields, T.StructField(BATCH, T.LongType())])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType, before_batch: int) -> DataFrame | None:
+    """What earlier batches wrote; the schema is given because a table without rows has no files."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col(BATCH) < before_batch)
+    return spark.read.schema(_with_batch(schema)).parquet(path).where(F.col(BATCH) < before_batch)
 
 
 def _replace_batch(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
@@ -94,14 +103,14 @@ def process_batch(layout: StreamLayout, batch: DataFrame, batch_id: int) -> None
     batch = batch.persist()
     try:
         rejects = feed.rejected_lines(batch)
-        old_rejects = _stored(spark, layout.quarantine, batch_id)
+        old_rejects = _stored(spark, layout.quarantine, REJECTS, batch_id)
         if old_rejects is not None:
             rejects = rejects.join(old_rejects.select("id"), "id", "left_anti")
         _replace_batch(rejects.withColumn(BATCH, F.lit(batch_id)), layout.quarantine, (BATCH,))
 
         lines = feed.valid_lines_with_audit(batch, utc_instant(processed_at))
         months = [r[0] for r in lines.select("sale_month").distinct().collect()]
-        old = _stored(spark, layout.fact, batch_id)
+        old = _stored(spark, layout.fact, FACT_SALES, batch_id)
         if old is not None and months:
             lines = lines.join(old.where(F.col("sale_month").isin(months)).select("id"), "id", "left_anti")
         new = lines.select(*FACT_COLUMNS).withColumn(BATCH, F.lit(batch_id)).persist()
@@ -119,7 +128,7 @@ def process_batch(layout: StreamLayout, batch: DataFrame, batch_id: int) -> None
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
+                 max_files_per_trigger: int | None = MAX_FILES, available_now: bool = True):
     """Start (or resume from its checkpoint) the ingest stream; returns the StreamingQuery."""
     layout = StreamLayout(out_dir.rstrip("/"))
     stream = feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
@@ -132,7 +141,7 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob:
 
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> StreamLayout:
+               max_files_per_trigger: int | None = MAX_FILES) -> StreamLayout:
     """Run the ingest over everything available now and wait for it to finish."""
     q = start_ingest(spark, source_dir, out_dir, file_glob, max_files_per_trigger, available_now=True)
     q.awaitTermination()
@@ -154,7 +163,7 @@ def _read(spark: SparkSession, layout: StreamLayout, name: str) -> DataFrame:
     """A table the stream wrote, or an empty one when no batch had rows for it."""
     path = getattr(layout, name)
     if path_exists(spark, path):
-        return spark.read.parquet(path).drop(BATCH)
+        return spark.read.schema(_with_batch(_DELTA_SCHEMAS[name])).parquet(path).drop(BATCH)
     return spark.createDataFrame([], _DELTA_SCHEMAS[name])
 
 
