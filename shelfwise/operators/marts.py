@@ -331,3 +331,26 @@ __all__ = [
     "category_ranking",
     "restock_priority",
 ]
+
+
+def month_end_stock(sales: DataFrame) -> DataFrame:
+    """Each item's latest stock snapshot at every month end, from its first month to the last month with sales.
+
+    A month without lines repeats the snapshot before it.  The window runs
+    over one row per item and month.
+    """
+    month = F.trunc("sale_date", "month")
+    last = F.max(F.struct("sale_date", "id", "stock_remaining")).alias("last")
+    monthly = sales.groupBy(*ITEM_KEYS, month.alias("month")).agg(last)
+    final_month = sales.select(F.max(month)).scalar()
+    next_month = F.lead("month").over(Window.partitionBy(*ITEM_KEYS).orderBy("month"))
+    until = F.coalesce(F.add_months(next_month, -1), final_month)
+    months = monthly.withColumn("until", until).withColumn(
+        "month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    )
+    return months.select(
+        *ITEM_KEYS,
+        F.last_day("month").alias("month_end"),
+        F.col("last.sale_date").alias("last_sale_date"),
+        F.col("last.stock_remaining").alias("stock_remaining"),
+    )

@@ -115,3 +115,13 @@ FROM (
 ) g
 ORDER BY rank
 """)
+
+MONTH_END_STOCK_SQL = with_valid("""
+SELECT v.branch_id, v.city, v.product_id, v.category, last_day(m.month) AS month_end,
+       max(v.sale_date) AS last_sale_date,
+       arg_max(v.stock_remaining, (v.sale_date, v.id)) AS stock_remaining
+FROM (SELECT DISTINCT CAST(date_trunc('month', d) AS DATE) AS month
+      FROM generate_series((SELECT min(sale_date) FROM valid), (SELECT max(sale_date) FROM valid), INTERVAL 1 DAY) t(d)) m
+JOIN valid v ON v.sale_date <= last_day(m.month)
+GROUP BY v.branch_id, v.city, v.product_id, v.category, m.month
+""")

@@ -27,6 +27,7 @@ from shelfwise.functions.columns import (
     monday_week_text,
     ratio_half_up,
     stock_tier,
+    week_start,
 )
 from shelfwise.operators.aggregates import (
     cents_sum,
@@ -296,3 +297,30 @@ def category_load_summary(sales: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("revenue"), "category")
     )
+
+
+def weekly_category_trend(sales: DataFrame) -> DataFrame:
+    """Revenue per (Monday, category); weeks are not split at New Year."""
+    weeks = sales.select(week_start(F.col("sale_date")).alias("week_start"), "category", "revenue")
+    return weeks.groupBy("week_start", "category").agg(money_sum().alias("total_revenue"))
+
+
+def region_sales_report(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Sales of the chain, each region, state and branch, told apart by ``level``.
+
+    Lines are summed per branch before they meet the store list, so a large
+    branch is one row there.  Stores without a region or state, or missing
+    from the list, form groups of their own.
+    """
+    per_branch = sales.groupBy("branch_id").agg(
+        F.count("*").alias("lines"), F.sum("units_sold").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    placed = per_branch.join(branches.select("branch_id", "region", "state"), "branch_id", "left")
+    level = F.when(F.grouping_id() == 7, "chain").when(F.grouping_id() == 3, "region").when(F.grouping_id() == 1, "state")
+    return placed.rollup("region", "state", "branch_id").agg(
+        level.otherwise("branch").alias("level"),
+        F.count("*").alias("branches"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").cast("long").alias("total_units"),
+        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+    ).select("level", "region", "state", "branch_id", "branches", "lines", "total_units", "total_revenue")

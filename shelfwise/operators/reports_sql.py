@@ -139,3 +139,18 @@ SELECT branch_id, sale_date, count(*) AS lines, CAST(sum(units_sold) AS BIGINT)
        CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue
 FROM valid GROUP BY branch_id, sale_date
 """)
+
+WEEKLY_CATEGORY_TREND_SQL = with_valid("""
+SELECT CAST(date_trunc('week', sale_date) AS DATE) AS week_start, category,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS total_revenue
+FROM valid GROUP BY 1, 2
+""")
+
+REGION_SALES_REPORT_SQL = with_valid("""
+SELECT CASE GROUPING(b.region, b.state, v.branch_id)
+            WHEN 7 THEN 'chain' WHEN 3 THEN 'region' WHEN 1 THEN 'state' ELSE 'branch' END AS level,
+       b.region, b.state, v.branch_id, count(DISTINCT v.branch_id) AS branches, count(*) AS lines,
+       CAST(sum(units_sold) AS BIGINT) AS total_units, CAST(sum(revenue) AS DECIMAL(18,2)) AS total_revenue
+FROM valid v LEFT JOIN branches b ON v.branch_id = b.branch_id
+GROUP BY ROLLUP (b.region, b.state, v.branch_id)
+""")

@@ -282,3 +282,15 @@ def approx_units_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def load_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_quality_report(Tables(spark, root).raw_sales())
 
+
+
+def weekly_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_category_trend(_sales(spark, root))
+
+
+def region_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.region_sales_report(_sales(spark, root), Tables(spark, root).branches())
+
+
+def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
+    return marts.month_end_stock(_sales(spark, root))

@@ -25,6 +25,9 @@ CASES = {
     "branch_leaderboard": (reports.branch_leaderboard, reports_sql.BRANCH_LEADERBOARD_SQL),
     "sales_velocity": (reports.sales_velocity, reports_sql.SALES_VELOCITY_SQL),
     "latest_stock_alerts": (reports.latest_stock_alerts, reports_sql.LATEST_STOCK_ALERTS_SQL),
+    "weekly_category_trend": (reports.weekly_category_trend, reports_sql.WEEKLY_CATEGORY_TREND_SQL),
+    "region_sales_report": (reports.region_sales_report, reports_sql.REGION_SALES_REPORT_SQL),
+    "month_end_stock": (reports.month_end_stock, marts_sql.MONTH_END_STOCK_SQL),
     "inventory_summary": (reports.inventory_summary, marts_sql.INVENTORY_SUMMARY_SQL),
     "product_velocity": (reports.product_velocity, marts_sql.PRODUCT_VELOCITY_SQL),
     "latest_stock": (reports.latest_stock, marts_sql.LATEST_STOCK_SQL),
