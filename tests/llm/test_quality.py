@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.llm.quality import FactorisationMachine, features, fit, quality_scores
@@ -31,13 +32,13 @@ def test_held_out_labels_change_nothing(spark):
 
 def test_pairs_cost_linear_time_but_equal_their_sum():
     at, values = features("some words and some more", 24.0)
-    model = fit([(at, values)] * 8, __import__("numpy").array([1.0, 0.0] * 4), epochs=2)
+    model = fit([(at, values)] * 8, np.array([1.0, 0.0] * 4), epochs=2)
     assert isinstance(model, FactorisationMachine)
     slow = sum(float(model.linear[i]) * v for i, v in zip(at, values))
     for i in range(len(at)):
         for j in range(i):
             slow += float(model.factors[at[i]] @ model.factors[at[j]]) * values[i] * values[j]
-    fast = model.margins(at, values, __import__("numpy").zeros(1, int))[0][0]
+    fast = model.margins(at, values, np.zeros(1, int))[0][0]
     assert abs(slow - fast) < 1e-4
 
 
