@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the library relies on: UTC for audit timestamps, AQE for runtime
 #: coalescing and skew handling, Arrow for the pandas hand-offs.
@@ -84,3 +86,23 @@ def materialize(df, name: str = "stage"):
     path = fresh_folder(spark, "stage", name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`materialize` whose tables are deleted at the end of the block.
+
+    Whatever is read after the block must have been written by then.
+    """
+    root = fresh_folder(spark, "temporary")
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{root}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield stage
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
