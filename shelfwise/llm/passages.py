@@ -11,15 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import whole_texts
-from shelfwise.session import materialize
+from shelfwise.session import materialize, temporary_stages
 
 ANCHOR_WORDS = 3
 #: Words that one index holds, but for the last anchor's passages.
 INDEX_WORDS = 400_000
-ANCHORED = "anchor long, doc_id long, text_key long, start int, words int"
-PASSAGE = "anchor long, doc_id long, text_key long, start int, passage binary"
-UNIT = "anchor long, passage_key binary, shift int, passage binary, first_doc long"
-FOUND = "passage_key binary, shift int, first_docs array<long>"
+ANCHORED = "anchor long, passage long, doc_id long, text_key long, start int, words int"
+UNIT = "meeting long, anchor long, passage long, shift int, text binary, first_doc long"
+FOUND = "anchor long, passage long, shift int, first_docs array<long>"
+
+
+def column_names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def word_offsets(words: list[bytes]) -> np.ndarray:
+    """Where each word starts once the words are joined by single spaces, and the end of the last, plus one."""
+    return np.cumsum(np.fromiter((0, *(len(w) + 1 for w in words)), np.int64, len(words) + 1))
 
 
 def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +64,7 @@ class FMIndex:
             after = np.zeros(size, np.int64)
             after[:-step] = rank[step:] + 1
             key = rank * (size + 2) + after
-            self.order = np.argsort(key, kind="stable")
+            self.order = np.argsort(key)
             new = np.r_[False, np.diff(key[self.order]) != 0]
             rank = np.empty(size, np.int64)
             rank[self.order] = np.cumsum(new)
@@ -106,86 +114,109 @@ def first_documents(passages: list[list[bytes]], docs: np.ndarray, window: int)
     return np.split(smallest, np.cumsum(lengths - window)[:-1])
 
 
-def repeated_ranges(texts: DataFrame, window: int, anchor_passages: int) -> DataFrame:
-    """Ranges of words to remove: doc_id, text_key and ranges, an array of start and end."""
+def passage_places(texts: DataFrame, window: int) -> DataFrame:
+    """The passages of every text: anchor, hash of the passage, and where it stands."""
 
-    def anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            parts = [pd.DataFrame({c.split()[0]: pd.Series(dtype="int64") for c in ANCHORED.split(", ")})]
+            parts = [pd.DataFrame({name: pd.Series(dtype="int64") for name in column_names(ANCHORED)})]
             for doc_id, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
                 words = text.encode("utf-8", "replace").split()
-                if len(words) >= window:
-                    anchor, start, size = anchored(words, window)
-                    parts.append(pd.DataFrame({"anchor": anchor, "doc_id": doc_id, "text_key": key, "start": start, "words": size}))
+                if len(words) < window:
+                    continue
+                anchor, start, size = anchored(words, window)
+                joined, offsets = b" ".join(words), word_offsets(words)
+                ends = zip(offsets[start].tolist(), (offsets[start + size] - 1).tolist())
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in ends), np.uint64, len(start))
+                columns = (anchor, hashes.view(np.int64), doc_id, key, start, size)
+                parts.append(pd.DataFrame(dict(zip(column_names(ANCHORED), columns))))
             yield pd.concat(parts)
 
+    return texts.mapInPandas(places, ANCHORED)
+
+
+def cut_passages(texts: DataFrame, distinct: DataFrame, window: int) -> DataFrame:
+    """The text of each different passage, taken from the first document that holds it.
+
+    Passages meet under their anchor.  Those of a crowded anchor are cut into
+    their windows, which meet under their own hashes.
+    """
+    fields = ("anchor", "passage", "start", "words", "crowded")
+    listed = distinct.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*fields)).alias("places"))
+    listed = listed.select("doc_id", "text_key", *(F.col(f"places.{name}").alias(name) for name in fields))
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
             for row in frame.itertuples():
                 words = row.text.encode("utf-8", "replace").split()
-                rows += [
-                    (p["anchor"], row.doc_id, row.text_key, p["start"], b" ".join(words[p["start"] : p["start"] + p["words"]]))
-                    for p in row.places
-                ]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PASSAGE.split(", ")])
+                joined, offsets = b" ".join(words), word_offsets(words).tolist()
+                for anchor, passage, start, size, crowded in zip(*(getattr(row, name).tolist() for name in fields)):
+                    if not crowded:
+                        text = joined[offsets[start] : offsets[start + size] - 1]
+                        rows.append((anchor, anchor, passage, 0, text, row.doc_id))
+                        continue
+                    for shift in range(size - window + 1):
+                        text = joined[offsets[start + shift] : offsets[start + shift + window] - 1]
+                        meeting = xxhash.xxh64_intdigest(text) >> 1
+                        rows.append((meeting, anchor, passage, shift, text, row.doc_id))
+            yield pd.DataFrame(rows, columns=column_names(UNIT))
 
-    def single_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for row in frame.itertuples():
-                words = row.passage.split()
-                for i in range(len(words) - window + 1):
-                    part = b" ".join(words[i : i + window])
-                    rows.append((xxhash.xxh64_intdigest(part) >> 1, row.passage_key, i, part, row.first_doc))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in UNIT.split(", ")])
+    return texts.join(listed, ["doc_id", "text_key"]).mapInPandas(cut, UNIT)
+
+
+def search_passages(units: DataFrame, window: int) -> DataFrame:
+    """For each window of each passage, the first document that holds it."""
+
+    def searched(held: list[tuple]) -> pd.DataFrame:
+        docs = np.array([row.first_doc for row, _ in held], np.int64)
+        found = pd.DataFrame([(row.anchor, row.passage, row.shift) for row, _ in held], columns=column_names(FOUND)[:3])
+        return found.assign(first_docs=first_documents([words for _, words in held], docs, window))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
         words = 0
+        last = None
         for frame in frames:
             for row in frame.itertuples(index=False):
-                if words >= INDEX_WORDS and row.anchor != held[-1][0].anchor:
+                unit = (row.meeting, row.anchor, row.passage, row.shift)
+                if unit == last:  # from a repeated input row
+                    continue
+                if words >= INDEX_WORDS and row.meeting != last[0]:
                     yield searched(held)
                     held, words = [], 0
-                held.append((row, row.passage.split()))
+                last = unit
+                held.append((row, row.text.split()))
                 words += len(held[-1][1])
         if held:
             yield searched(held)
 
-    def searched(held: list[tuple]) -> pd.DataFrame:
-        docs = np.array([row.first_doc for row, _ in held], np.int64)
-        first = first_documents([words for _, words in held], docs, window)
-        return pd.DataFrame(
-            {"passage_key": [r.passage_key for r, _ in held], "shift": [r.shift for r, _ in held], "first_docs": first}
-        )
-
-    places = materialize(texts.mapInPandas(anchors, ANCHORED), "anchors")
-    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = materialize(shared.filter("least < most").select("anchor"), "anchors")
-    listed = places.join(shared, "anchor").groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("anchor", "start", "words")).alias("places")
-    )
-    passages = texts.join(listed, ["doc_id", "text_key"]).mapInPandas(cut, PASSAGE)
-    passages = materialize(passages.withColumn("passage_key", F.unhex(F.md5("passage"))), "passages")
-
-    distinct = passages.groupBy("anchor", "passage_key", "passage").agg(F.min("doc_id").alias("first_doc"))
-    distinct = materialize(distinct.withColumn("shift", F.lit(0)), "passages")
-    # What very many different passages share is no good anchor: their windows are searched one by one.
-    crowded = distinct.groupBy("anchor").count().filter(F.col("count") > anchor_passages).select("anchor")
-    crowded = materialize(crowded, "anchors")
-    columns = [c.split()[0] for c in UNIT.split(", ")]
-    units = distinct.join(crowded, "anchor", "left_anti").select(columns).unionByName(
-        distinct.join(crowded, "anchor", "left_semi").select(columns).mapInPandas(single_windows, UNIT)
-    )
-    found = units.repartition("anchor").sortWithinPartitions("anchor", "passage_key", "shift").mapInPandas(search, FOUND)
-    found = materialize(found, "passages")
-
-    hits = passages.select("doc_id", "text_key", "start", "passage_key").join(found, "passage_key")
-    begins = F.transform("first_docs", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + F.col("shift") + i))
-    begins = F.filter(begins, lambda b: b.isNotNull())
-    hits = hits.select("doc_id", "text_key", begins.alias("begins")).filter("size(begins) > 0")
-    return hits.groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set("begins")).alias("begins"))
+    owned = units.repartition("meeting").sortWithinPartitions("meeting", "anchor", "passage", "shift")
+    return owned.mapInPandas(search, FOUND)
+
+
+def repeated_windows(texts: DataFrame, window: int, anchor_passages: int) -> DataFrame:
+    """Where windows to remove begin, written out: doc_id, text_key and begins."""
+    spark = texts.sparkSession
+    with temporary_stages(spark) as stage:
+        with temporary_stages(spark) as early_stage:
+            places = early_stage(passage_places(texts, window))
+            shared = places.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+            shared = early_stage(shared.filter("least < most").select("anchor"))
+            places = stage(places.join(shared, "anchor"))
+        first = F.min(F.struct("doc_id", "text_key", "start", "words")).alias("first")
+        distinct = stage(places.groupBy("anchor", "passage").agg(first).select("anchor", "passage", "first.*"))
+        # What very many different passages share is no good anchor.
+        crowded = distinct.groupBy("anchor").count().filter(F.col("count") > anchor_passages)
+        crowded = stage(crowded.select("anchor", F.lit(True).alias("crowded")))
+        distinct = distinct.join(crowded, "anchor", "left").fillna(False, "crowded")
+        found = stage(search_passages(cut_passages(texts, distinct, window), window))
+
+        begin = F.col("start") + F.col("shift")
+        begins = F.transform("first_docs", lambda doc, i: F.when(doc < F.col("doc_id"), begin + i))
+        hits = places.join(found, ["anchor", "passage"]).select("doc_id", "text_key", F.array_compact(begins).alias("begins"))
+        hits = hits.filter("size(begins) > 0").groupBy("doc_id", "text_key")
+        return materialize(hits.agg(F.flatten(F.collect_set("begins")).alias("begins")), "repeats")
 
 
 def without_repeats(
@@ -205,8 +236,8 @@ def without_repeats(
     """
     texts = whole_texts(docs, id_col, text_col).select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
     named = texts.filter("doc_id IS NOT NULL")
-    ranges = repeated_ranges(named, window, anchor_passages)
-    ranges = materialize(ranges.withColumnsRenamed({"doc_id": "cut_id", "text_key": "cut_key"}), "ranges")
+    repeats = repeated_windows(named, window, anchor_passages)
+    repeats = repeats.withColumnsRenamed({"doc_id": "cut_id", "text_key": "cut_key"})
 
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -225,7 +256,7 @@ def without_repeats(
             made = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
             yield made.assign(doc_id=frame["doc_id"].astype("Int64").to_numpy())[["doc_id", "n_words", "n_removed", "kept"]]
 
-    same = (texts.doc_id == ranges.cut_id) & (texts.text_key == ranges.cut_key)
-    return texts.join(ranges, same, "left").select("doc_id", "text", "begins").mapInPandas(
+    same = (texts.doc_id == repeats.cut_id) & (texts.text_key == repeats.cut_key)
+    return texts.join(repeats, same, "left").select("doc_id", "text", "begins").mapInPandas(
         remove, "doc_id long, n_words long, n_removed long, kept string"
     )
