@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,10 @@ def word_offsets(words: list[bytes]) -> np.ndarray:
     return np.cumsum(np.fromiter((0, *(len(w) + 1 for w in words)), np.int64, len(words) + 1))
 
 
+#: Most words are frequent ones, whose hashes are remembered.
+word_hash = lru_cache(maxsize=100_000)(xxhash.xxh64_intdigest)
+
+
 def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cuts a text into passages that hold each of its windows once: anchor, start and number of words.
 
@@ -38,13 +43,18 @@ def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, n
     windows have equal anchors wherever they stand, so they meet under the
     anchor, while runs of several words seldom meet by chance.
     """
-    word = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    word = np.fromiter(map(word_hash, words), np.uint64, len(words))
     order = np.zeros(len(words) - ANCHOR_WORDS + 1, np.uint64)
     for i in range(ANCHOR_WORDS):
         order = (order ^ word[i : i + len(order)]) * np.uint64(0x9E3779B97F4A7C15)
         order ^= order >> np.uint64(32)
-    at = np.lib.stride_tricks.sliding_window_view(order, window - ANCHOR_WORDS + 1).argmax(axis=1)
-    at = at + np.arange(len(at))
+    at = np.arange(len(words) - window + 1)
+    most = order[: len(at)].copy()
+    for i in range(1, window - ANCHOR_WORDS + 1):
+        there = order[i : i + len(at)]
+        larger = there > most
+        np.copyto(most, there, where=larger)
+        np.copyto(at, np.arange(i, i + len(at)), where=larger)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     size = np.diff(np.r_[first, len(at)]) + window - 1
     return order[at[first]].view(np.int64), first, size
@@ -77,9 +87,9 @@ class FMIndex:
             before = np.r_[0, np.cumsum(np.bitwise_count(packed), dtype=np.int64)]
             self.levels.append((packed, before, size - int(ones.sum())))
             column = np.concatenate([column[~ones], column[ones]])
-        smaller = np.r_[0, np.cumsum(np.bincount(codes))][:-1]
-        every = np.arange(len(smaller))
-        self.base = smaller - self.sink(every, np.zeros(len(every), np.int64))
+        self.smaller = np.r_[0, np.cumsum(np.bincount(codes))]
+        every = np.arange(len(self.smaller) - 1)
+        self.base = self.smaller[:-1] - self.sink(every, np.zeros(len(every), np.int64))
 
     def sink(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Follows positions down the tree along the bits of their codes."""
@@ -91,11 +101,17 @@ class FMIndex:
         return at
 
     def search(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each run (a column of codes) the interval of suffixes that begin with it."""
-        low = np.zeros(runs.shape[1], np.int64)
-        high = np.full(runs.shape[1], len(self.order), np.int64)
-        for codes in runs[::-1]:
-            low, high = self.base[codes] + self.sink(codes, low), self.base[codes] + self.sink(codes, high)
+        """For each run (a column of codes, itself in the sequence) the interval of suffixes that begin with it.
+
+        A run's search ends once a single suffix is left.  That suffix then
+        begins within the run's only occurrence, not always at its start.
+        """
+        low, high = self.smaller[runs[-1]], self.smaller[runs[-1] + 1]
+        for codes in runs[-2::-1]:
+            several = np.flatnonzero(high - low > 1)
+            codes = codes[several]
+            low[several] = self.base[codes] + self.sink(codes, low[several])
+            high[several] = self.base[codes] + self.sink(codes, high[several])
         return low, high
 
 
@@ -119,7 +135,7 @@ def passage_places(texts: DataFrame, window: int) -> DataFrame:
 
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            parts = [pd.DataFrame({name: pd.Series(dtype="int64") for name in column_names(ANCHORED)})]
+            parts = [np.empty((len(column_names(ANCHORED)), 0), np.int64)]
             for doc_id, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
                 words = text.encode("utf-8", "replace").split()
                 if len(words) < window:
@@ -128,9 +144,8 @@ def passage_places(texts: DataFrame, window: int) -> DataFrame:
                 joined, offsets = b" ".join(words), word_offsets(words)
                 ends = zip(offsets[start].tolist(), (offsets[start + size] - 1).tolist())
                 hashes = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in ends), np.uint64, len(start))
-                columns = (anchor, hashes.view(np.int64), doc_id, key, start, size)
-                parts.append(pd.DataFrame(dict(zip(column_names(ANCHORED), columns))))
-            yield pd.concat(parts)
+                parts.append(np.stack(np.broadcast_arrays(anchor, hashes.view(np.int64), doc_id, key, start, size)))
+            yield pd.DataFrame(dict(zip(column_names(ANCHORED), np.concatenate(parts, axis=1))))
 
     return texts.mapInPandas(places, ANCHORED)
 
