@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,16 +25,23 @@ def column_names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-def word_offsets(words: list[bytes]) -> np.ndarray:
-    """Where each word starts once the words are joined by single spaces, and the end of the last, plus one."""
-    return np.cumsum(np.fromiter((0, *(len(w) + 1 for w in words)), np.int64, len(words) + 1))
+def joined_words(text: str) -> tuple[bytes, np.ndarray]:
+    """A text's words joined by single spaces, and where each begins; one more offset ends the last."""
+    joined = b" ".join(text.encode("utf-8", "replace").split())
+    if not joined:
+        return joined, np.zeros(1, np.int64)
+    return joined, np.r_[0, np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")) + 1, len(joined) + 1]
 
 
-#: Most words are frequent ones, whose hashes are remembered.
-word_hash = lru_cache(maxsize=100_000)(xxhash.xxh64_intdigest)
+def word_marks(joined: bytes, offsets: np.ndarray) -> np.ndarray:
+    """A number for each word from its first eight bytes and its length."""
+    eights = np.ndarray(len(joined), "<u8", joined + bytes(8), strides=(1,))
+    sizes = np.diff(offsets) - 1
+    beyond = 8 * (8 - np.minimum(sizes, 8))
+    return (eights[offsets[:-1]] << beyond.astype(np.uint64)) + sizes.astype(np.uint64)
 
 
-def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchored(joined: bytes, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cuts a text into passages that hold each of its windows once: anchor, start and number of words.
 
     A window's anchor is the run of ANCHOR_WORDS words in it with the largest
@@ -43,12 +49,12 @@ def anchored(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, n
     windows have equal anchors wherever they stand, so they meet under the
     anchor, while runs of several words seldom meet by chance.
     """
-    word = np.fromiter(map(word_hash, words), np.uint64, len(words))
-    order = np.zeros(len(words) - ANCHOR_WORDS + 1, np.uint64)
+    word = word_marks(joined, offsets)
+    order = np.zeros(len(word) - ANCHOR_WORDS + 1, np.uint64)
     for i in range(ANCHOR_WORDS):
         order = (order ^ word[i : i + len(order)]) * np.uint64(0x9E3779B97F4A7C15)
         order ^= order >> np.uint64(32)
-    at = np.arange(len(words) - window + 1)
+    at = np.arange(len(word) - window + 1)
     most = order[: len(at)].copy()
     for i in range(1, window - ANCHOR_WORDS + 1):
         there = order[i : i + len(at)]
@@ -124,9 +130,10 @@ def first_documents(passages: list[list[bytes]], docs: np.ndarray, window: int)
     owner = np.repeat(np.arange(len(passages)), lengths)
     begins = np.concatenate([np.arange(e - n, e - window) for e, n in zip(np.cumsum(lengths), lengths)])
     low, high = index.search(np.stack([codes[begins + j] for j in range(window)]))
-    spans, which = np.unique(np.stack([low, high]), axis=1, return_inverse=True)
+    spans, which = np.unique(low * (len(codes) + 1) + high, return_inverse=True)
+    spans = np.stack(np.divmod(spans, len(codes) + 1), axis=1)
     held = np.r_[docs[owner[index.order]], np.iinfo(np.int64).max]
-    smallest = np.minimum.reduceat(held, spans.T.reshape(-1))[::2][which.reshape(-1)]
+    smallest = np.minimum.reduceat(held, spans.reshape(-1))[::2][which]
     return np.split(smallest, np.cumsum(lengths - window)[:-1])
 
 
@@ -137,11 +144,10 @@ def passage_places(texts: DataFrame, window: int) -> DataFrame:
         for frame in frames:
             parts = [np.empty((len(column_names(ANCHORED)), 0), np.int64)]
             for doc_id, key, text in zip(frame["doc_id"], frame["text_key"], frame["text"]):
-                words = text.encode("utf-8", "replace").split()
-                if len(words) < window:
+                joined, offsets = joined_words(text)
+                if len(offsets) <= window:
                     continue
-                anchor, start, size = anchored(words, window)
-                joined, offsets = b" ".join(words), word_offsets(words)
+                anchor, start, size = anchored(joined, offsets, window)
                 ends = zip(offsets[start].tolist(), (offsets[start + size] - 1).tolist())
                 hashes = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in ends), np.uint64, len(start))
                 parts.append(np.stack(np.broadcast_arrays(anchor, hashes.view(np.int64), doc_id, key, start, size)))
@@ -164,8 +170,8 @@ def cut_passages(texts: DataFrame, distinct: DataFrame, window: int) -> DataFram
         for frame in frames:
             rows = []
             for row in frame.itertuples():
-                words = row.text.encode("utf-8", "replace").split()
-                joined, offsets = b" ".join(words), word_offsets(words).tolist()
+                joined, offsets = joined_words(row.text)
+                offsets = offsets.tolist()
                 for anchor, passage, start, size, crowded in zip(*(getattr(row, name).tolist() for name in fields)):
                     if not crowded:
                         text = joined[offsets[start] : offsets[start + size] - 1]
