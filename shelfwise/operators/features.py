@@ -1,13 +1,15 @@
 """Demand features per branch-product series, and the train/test splits.
 
 A series is the lines of one (branch_id, product_id) ordered by sale date,
-then id.  Offsets count lines, not days: gaps are not filled.  All lag and
-rolling values come from one window specification, so Spark shuffles and
-sorts the lines once and evaluates every frame in the same pass.
+then id.  Offsets count lines, not days: gaps are not filled.  Series are cut
+into blocks of a fixed number of lines, each with the few lines before it, so
+a task never holds a whole series however long it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,10 +41,6 @@ SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
 
-def series_window() -> Window:
-    return Window.partitionBy(*SERIES_KEYS).orderBy("sale_date", "id")
-
-
 def calendar_columns(d: Column) -> list[Column]:
     """Weekday (Monday 0), month, day of month, ISO week and a 0/1 weekend flag."""
     dow = day_of_week(d)
@@ -102,136 +100,58 @@ def _rolling(units: Column, w: Window, include_current: bool) -> list[Column]:
     ]
 
 
-#: Series longer than this many lines are computed by position joins instead
-#: of a series window, so no task has to hold a whole hot series.
-MAX_WINDOW_SERIES_LINES = 2_000_000
-
+#: Lines of a series that one block holds, and earlier lines that the features look back on.
+BLOCK_LINES = 100_000
+LOOK_BACK = 14
 
-def longest_series(sales: DataFrame) -> int:
-    """Lines in the longest series (one partial aggregate; the result is one number)."""
-    sizes = sales.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return sizes.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
 
+def series_blocks(sales: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Lines with their position in their series and the block they are in.
 
-def _use_positions(sales: DataFrame, method: str, max_window_lines: int) -> bool:
-    if method == "window":
-        return False
-    if method == "positional":
-        return True
-    if method != "auto":
-        raise ValueError(f"unknown method: {method}")
-    return longest_series(sales) > max_window_lines
-
-
-def series_positions(sales: DataFrame) -> DataFrame:
-    """Each line with its 1-based position in its series and running sums up to it.
-
-    ``_pos`` counts lines up to and including this one; ``_s1`` and ``_s2``
-    are the running sums of units and squared units.  Positions come from
-    per-day counts (a window over one row per series-day) plus the rank of
-    the line within its day, so no task holds more than one series-day.
+    Positions come from the number of lines per day and the order within the
+    day.  The last LOOK_BACK lines of a block also appear, marked
+    ``_before``, in the next one.
     """
-    units = F.col("units_sold")
-    days = sales.groupBy(*SERIES_KEYS, "sale_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(units).alias("_su"), F.sum(units * units).alias("_sq")
-    )
-    before = Window.partitionBy(*SERIES_KEYS).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *SERIES_KEYS,
-        "sale_date",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
-        F.coalesce(F.sum("_su").over(before), F.lit(0)).alias("_s1_before"),
-        F.coalesce(F.sum("_sq").over(before), F.lit(0)).alias("_s2_before"),
-    )
-    in_day = Window.partitionBy(*SERIES_KEYS, "sale_date").orderBy("id")
-    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
-    lines = sales.select(
-        "*",
-        F.row_number().over(in_day).alias("_r"),
-        F.sum(units).over(running).alias("_s1_day"),
-        F.sum(units * units).over(running).alias("_s2_day"),
-    )
-    joined = lines.join(days, [*SERIES_KEYS, "sale_date"])
-    return joined.select(
-        *sales.columns,
-        (F.col("_n_before") + F.col("_r")).alias("_pos"),
-        (F.col("_s1_before") + F.col("_s1_day")).alias("_s1"),
-        (F.col("_s2_before") + F.col("_s2_day")).alias("_s2"),
-    ).drop("_n_before", "_s1_before", "_s2_before", "_r", "_s1_day", "_s2_day")
-
-
-def _shifted(positions: DataFrame, k: int) -> DataFrame:
-    """The line k positions earlier, keyed by the position it is k lines before."""
-    return positions.select(
-        *SERIES_KEYS,
-        (F.col("_pos") + k).alias("_pos"),
-        F.col("units_sold").alias(f"_u{k}"),
-        F.col("_s1").alias(f"_s1_{k}"),
-        F.col("_s2").alias(f"_s2_{k}"),
-    )
-
-
-def _positional(sales: DataFrame, include_current: bool) -> DataFrame:
-    """Lag and rolling columns from position equi-joins (skew-proof twin of the series window)."""
-    pos = series_positions(sales)
-    keys = [*SERIES_KEYS, "_pos"]
-    j = pos.join(_shifted(pos, 7), keys, "left").join(_shifted(pos, 14), keys, "left")
-    u = F.col("units_sold")
-    p = F.col("_pos")
-    s1, s2 = F.col("_s1"), F.col("_s2")
-    if include_current:
-        m7, m14 = F.least(p, F.lit(7)), F.least(p, F.lit(14))
-        sum7 = s1 - F.coalesce(F.col("_s1_7"), F.lit(0))
-        sq7 = s2 - F.coalesce(F.col("_s2_7"), F.lit(0))
-        sum14 = s1 - F.coalesce(F.col("_s1_14"), F.lit(0))
-    else:
-        # Frames end at the previous line: S(pos-1) - S(pos-1-m), where
-        # S(pos-8) = S(pos-7) - u(pos-7) and S(pos-15) = S(pos-14) - u(pos-14).
-        m7, m14 = F.least(p - 1, F.lit(7)), F.least(p - 1, F.lit(14))
-        sum7 = (s1 - u) - F.coalesce(F.col("_s1_7") - F.col("_u7"), F.lit(0))
-        sq7 = (s2 - u * u) - F.coalesce(F.col("_s2_7") - F.col("_u7") * F.col("_u7"), F.lit(0))
-        sum14 = (s1 - u) - F.coalesce(F.col("_s1_14") - F.col("_u14"), F.lit(0))
-    var_num = (m7 * sq7 - sum7 * sum7).cast("double")
-    std = F.when(m7 >= 2, F.sqrt(F.greatest(var_num, F.lit(0.0)) / (m7 * (m7 - 1))))
-    if include_current:
-        std = F.coalesce(std, F.lit(0.0))
-    return j.select(
-        *sales.columns,
-        F.col("_u7").cast("long").alias("lag_7_units"),
-        F.col("_u14").cast("long").alias("lag_14_units"),
-        F.when(m7 > 0, sum7 / m7).alias("rolling_7_mean"),
-        F.when(m14 > 0, sum14 / m14).alias("rolling_14_mean"),
-        std.alias("rolling_7_std"),
-    )
-
-
-def lag_features(sales: DataFrame, method: str = "auto", max_window_lines: int = MAX_WINDOW_SERIES_LINES) -> DataFrame:
-    """Units of the 7th and 14th earlier line of each line's series (null when missing).
-
-    ``method`` is ``"window"`` (one series window), ``"positional"`` (position
-    joins, for series too long for one task) or ``"auto"``: positional when
-    the longest series exceeds ``max_window_lines``.
-    """
-    if _use_positions(sales, method, max_window_lines):
-        return _positional(sales, True).select("id", "lag_7_units", "lag_14_units")
-    w = series_window()
-    return sales.select("id", *_lags(F.col("units_sold"), w))
-
-
-def rolling_features(
-    sales: DataFrame, include_current: bool = True, method: str = "auto", max_window_lines: int = MAX_WINDOW_SERIES_LINES
-) -> DataFrame:
+    if block_lines < LOOK_BACK:
+        raise ValueError(f"a block needs {LOOK_BACK} lines or more")
+    day = [*SERIES_KEYS, "sale_date"]
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = sales.groupBy(*day).agg(F.count("*").alias("_lines"))
+    days = days.select(*day, F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_earlier"))
+    in_day = F.row_number().over(Window.partitionBy(*day).orderBy("id"))
+    placed = sales.withColumn("_in_day", in_day).join(days, day)
+    placed = placed.select(*sales.columns, (F.col("_earlier") + F.col("_in_day") - 1).alias("_position"))
+    own = F.floor(F.col("_position") / block_lines)
+    looked_at = F.floor((F.col("_position") + LOOK_BACK) / block_lines)
+    blocks = placed.select("*", own.alias("_own"), F.explode(F.sequence(own, looked_at)).alias("_block"))
+    return blocks.withColumn("_before", F.col("_block") > F.col("_own")).drop("_own")
+
+
+def _series_columns(sales: DataFrame, make_columns: Callable[[Window], list[Column]], block_lines: int) -> DataFrame:
+    """Adds columns computed over the window of each line's series."""
+    w = Window.partitionBy(*SERIES_KEYS, "_block").orderBy("_position")
+    computed = series_blocks(sales, block_lines).select("*", *make_columns(w))
+    return computed.where(~F.col("_before")).drop("_before", "_block", "_position")
+
+
+def lag_features(sales: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Units of the 7th and 14th earlier line of each line's series (null when missing)."""
+    lines = sales.select("id", *SERIES_KEYS, "sale_date", "units_sold")
+    lagged = _series_columns(lines, lambda w: _lags(F.col("units_sold"), w), block_lines)
+    return lagged.select("id", "lag_7_units", "lag_14_units")
+
+
+def rolling_features(sales: DataFrame, include_current: bool = True, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Trailing 7- and 14-line means and the 7-line sample deviation of units.
 
     With ``include_current`` (the default) frames end at the line itself and
     a one-line frame has deviation 0; otherwise frames hold only earlier
-    lines.  ``method`` as in :func:`lag_features`.
+    lines.
     """
-    cols = ["id", "rolling_7_mean", "rolling_14_mean", "rolling_7_std"]
-    if _use_positions(sales, method, max_window_lines):
-        return _positional(sales, include_current).select(*cols)
-    w = series_window()
-    return sales.select("id", *_rolling(F.col("units_sold").cast("double"), w, include_current))
+    lines = sales.select("id", *SERIES_KEYS, "sale_date", "units_sold")
+    units = F.col("units_sold").cast("double")
+    rolled = _series_columns(lines, lambda w: _rolling(units, w, include_current), block_lines)
+    return rolled.select("id", "rolling_7_mean", "rolling_14_mean", "rolling_7_std")
 
 
 def _with_codes(sales: DataFrame, codes: DataFrame) -> DataFrame:
@@ -246,14 +166,12 @@ def feature_table(
     sales: DataFrame,
     include_current: bool = True,
     codes: DataFrame | None = None,
-    method: str = "auto",
-    max_window_lines: int = MAX_WINDOW_SERIES_LINES,
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Model rows: the twelve features and the units target.
 
     Windows and codes are computed over all lines first; then lines with
-    fewer than 14 earlier lines in their series are dropped.  ``method`` as
-    in :func:`lag_features`.  With
+    fewer than 14 earlier lines in their series are dropped.  With
     ``include_current=False`` the rolling values use only earlier lines, so
     the target never feeds its own features.  The result also carries
     ``category`` for the model's encoders.
@@ -261,12 +179,12 @@ def feature_table(
     codes = label_codes(sales) if codes is None else codes
     base = ["id", "branch_id", "product_id", "category", "sale_date", "units_sold"]
     series = ["lag_7_units", "lag_14_units", "rolling_7_mean", "rolling_14_mean", "rolling_7_std"]
-    if _use_positions(sales, method, max_window_lines):
-        with_series = _positional(sales.select(*base), include_current)
-    else:
-        w = series_window()
-        units = F.col("units_sold")
-        with_series = sales.select(*base, *_lags(units, w), *_rolling(units.cast("double"), w, include_current))
+    units = F.col("units_sold")
+    with_series = _series_columns(
+        sales.select(*base),
+        lambda w: [*_lags(units, w), *_rolling(units.cast("double"), w, include_current)],
+        block_lines,
+    )
     wide = with_series.select(*base, *calendar_columns(F.col("sale_date")), *series).where(
         F.col("lag_14_units").isNotNull()
     )

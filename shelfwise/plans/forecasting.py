@@ -21,7 +21,6 @@ from shelfwise.operators import features as feat
 from shelfwise.operators import forecast as fc
 from shelfwise.session import fresh_folder, materialize, work_root
 from shelfwise.sources import sinks
-from shelfwise.plans.reports import series_plan
 from shelfwise.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -43,10 +42,9 @@ class ForecastRun:
         self.forest_params = forest_params
         work_root(spark)
         tables = Tables(spark, root)
-        sales, method = series_plan(spark, root)
         codes = materialize(feat.label_codes(tables.valid_copies()), "label_codes")
         self.labels = fc.encoder_labels(codes)
-        table = feat.feature_table(sales, include_current=not leak_free, codes=codes, method=method)
+        table = feat.feature_table(tables.sales(), include_current=not leak_free, codes=codes)
         if split == "random":
             table = feat.train_test_split(table)
         elif split == "chronological":

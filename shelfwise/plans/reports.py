@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx, demand, features, insights, marts, quality, reports
-from shelfwise.session import path_exists
+from shelfwise.session import materialize, path_exists
 from shelfwise.sources import feed
 from shelfwise.sources.tables import Tables
 
@@ -20,29 +20,15 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).sales()
 
 
-def series_plan(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
-    """Validated lines and the series method to use on them.
-
-    The longest series is measured on the valid lines before
-    de-duplication (one partial aggregate).  Series short enough for one task
-    use the series window, with the de-duplication clustered by series so
-    both share one shuffle; longer ones use position joins on lines clustered
-    by id, so no task holds a whole series.
-    """
-    tables = Tables(spark, root)
-    if features.longest_series(tables.valid_copies()) > features.MAX_WINDOW_SERIES_LINES:
-        return tables.sales(), "positional"
-    return tables.sales(cluster_by=features.SERIES_KEYS), "window"
-
-
 def _codes(spark: SparkSession, root: str) -> DataFrame:
     """Label codes from the valid lines before de-duplication (copies add no distinct values)."""
     return features.label_codes(Tables(spark, root).valid_copies())
 
 
 def _features(spark: SparkSession, root: str, include_current: bool = True) -> DataFrame:
-    sales, method = series_plan(spark, root)
-    return features.feature_table(sales, include_current, codes=_codes(spark, root), method=method)
+    # Written out, the codes have a known size, by which Spark chooses the join.
+    codes = materialize(_codes(spark, root), "label_codes")
+    return features.feature_table(_sales(spark, root), include_current, codes=codes)
 
 
 # Reports and views -------------------------------------------------------
@@ -245,13 +231,11 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    sales, method = series_plan(spark, root)
-    return features.lag_features(sales, method=method)
+    return features.lag_features(_sales(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    sales, method = series_plan(spark, root)
-    return features.rolling_features(sales, method=method)
+    return features.rolling_features(_sales(spark, root))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:

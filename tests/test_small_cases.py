@@ -1,6 +1,7 @@
 """Operators on small hand-made lines with answers worked out by hand."""
 
 import datetime as dt
+import statistics
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -174,7 +175,7 @@ def test_city_category_pivot_and_strict_conform(spark):
         feed.conform_lines(raw, strict=True).collect()
 
 
-def test_positional_features_equal_window_features(spark):
+def test_series_features_across_blocks(spark):
     rows = []
     import random
 
@@ -190,17 +191,36 @@ def test_positional_features_equal_window_features(spark):
     lines = spark.createDataFrame(rows, "id long, branch_id string, city string, product_id string, category string, "
                                   "units_sold long, revenue decimal(18,2), stock_remaining long, sale_date date")
 
+    series = {}
+    for r in sorted(rows, key=lambda r: (r[8], r[0])):
+        series.setdefault((r[1], r[3]), []).append((r[0], r[5]))
+
+    def mean(units):
+        return round(statistics.mean(units), 9) if units else None
+
+    def deviation(units, alone):
+        return round(statistics.stdev(units), 9) if len(units) > 1 else alone
+
     def rounded(df):
-        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
-
-    for inc in (True, False):
-        a = features.rolling_features(lines, include_current=inc, method="window")
-        b = features.rolling_features(lines, include_current=inc, method="positional")
-        assert rounded(a) == rounded(b)
-        fa = features.feature_table(lines, include_current=inc, method="window")
-        fb = features.feature_table(lines, include_current=inc, method="positional")
-        assert rounded(fa) == rounded(fb)
-    assert rounded(features.lag_features(lines, method="window")) == rounded(features.lag_features(lines, method="positional"))
+        return {r[0]: tuple(round(v, 9) if isinstance(v, float) else v for v in r[1:]) for r in df.collect()}
+
+    lags, current, earlier = {}, {}, {}
+    for members in series.values():
+        units = [u for _, u in members]
+        for i, (line, _) in enumerate(members):
+            lags[line] = (units[i - 7] if i >= 7 else None, units[i - 14] if i >= 14 else None)
+            last7, last14 = units[max(0, i - 6) : i + 1], units[max(0, i - 13) : i + 1]
+            current[line] = (mean(last7), mean(last14), deviation(last7, 0.0))
+            last7, last14 = units[max(0, i - 7) : i], units[max(0, i - 14) : i]
+            earlier[line] = (mean(last7), mean(last14), deviation(last7, None))
+    full = {line for line, (_, lag14) in lags.items() if lag14 is not None}
+    for block_lines in (14, 17, 100_000):
+        assert rounded(features.lag_features(lines, block_lines)) == lags
+        for inc, want in ((True, current), (False, earlier)):
+            assert rounded(features.rolling_features(lines, inc, block_lines)) == want
+            table = features.feature_table(lines, inc, block_lines=block_lines)
+            columns = ["id", "lag_7_units", "lag_14_units", "rolling_7_mean", "rolling_14_mean", "rolling_7_std"]
+            assert rounded(table.select(columns)) == {line: lags[line] + want[line] for line in full}
 
 
 def test_empty_input_shapes(spark):

@@ -84,13 +84,13 @@ def test_matches_sql_odd(spark, odd, name):
 
 
 @pytest.mark.parametrize("include_current", [True, False])
-def test_positional_features_match_sql(spark, sf01, include_current):
+def test_features_of_many_blocks_match_sql(spark, sf01, include_current):
     from shelfwise.operators import features
     from shelfwise.sources.tables import Tables
 
     tables = Tables(spark, sf01)
     ft = features.feature_table(
-        tables.sales(), include_current, codes=features.label_codes(tables.valid_copies()), method="positional"
+        tables.sales(), include_current, codes=features.label_codes(tables.valid_copies()), block_lines=20
     )
     sql = features_sql.FEATURE_TABLE_SQL if include_current else features_sql.LEAK_FREE_FEATURES_SQL
     cols, got = rows_of_spark(features.drop_model_columns(ft))
