@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ ANCHOR_WORDS = 3
 #: Words that one index holds, but for the last anchor's passages.
 INDEX_WORDS = 400_000
 ANCHORED = "anchor long, passage long, doc_id long, text_key long, start int, words int"
-UNIT = "meeting long, anchor long, passage long, shift int, text binary, first_doc long"
+UNIT = "anchor long, passage long, shift int, text binary, first_doc long"
 FOUND = "anchor long, passage long, shift int, first_docs array<long>"
 
 
@@ -156,13 +156,13 @@ def passage_places(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInPandas(places, ANCHORED)
 
 
-def cut_passages(texts: DataFrame, distinct: DataFrame, window: int) -> DataFrame:
+def cut_passages(texts: DataFrame, distinct: DataFrame, window: int | None = None) -> DataFrame:
     """The text of each different passage, taken from the first document that holds it.
 
-    Passages meet under their anchor.  Those of a crowded anchor are cut into
-    their windows, which meet under their own hashes.
+    With ``window`` there is a row for each run of that many words instead,
+    with a hash of 128 bits for its text.
     """
-    fields = ("anchor", "passage", "start", "words", "crowded")
+    fields = ("anchor", "passage", "start", "words")
     listed = distinct.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*fields)).alias("places"))
     listed = listed.select("doc_id", "text_key", *(F.col(f"places.{name}").alias(name) for name in fields))
 
@@ -172,20 +172,29 @@ def cut_passages(texts: DataFrame, distinct: DataFrame, window: int) -> DataFram
             for row in frame.itertuples():
                 joined, offsets = joined_words(row.text)
                 offsets = offsets.tolist()
-                for anchor, passage, start, size, crowded in zip(*(getattr(row, name).tolist() for name in fields)):
-                    if not crowded:
-                        text = joined[offsets[start] : offsets[start + size] - 1]
-                        rows.append((anchor, anchor, passage, 0, text, row.doc_id))
+                for anchor, passage, start, size in zip(*(getattr(row, name).tolist() for name in fields)):
+                    if window is None:
+                        rows.append((anchor, passage, 0, joined[offsets[start] : offsets[start + size] - 1], row.doc_id))
                         continue
                     for shift in range(size - window + 1):
                         text = joined[offsets[start + shift] : offsets[start + shift + window] - 1]
-                        meeting = xxhash.xxh64_intdigest(text) >> 1
-                        rows.append((meeting, anchor, passage, shift, text, row.doc_id))
+                        rows.append((anchor, passage, shift, xxhash.xxh3_128_digest(text), row.doc_id))
             yield pd.DataFrame(rows, columns=column_names(UNIT))
 
     return texts.join(listed, ["doc_id", "text_key"]).mapInPandas(cut, UNIT)
 
 
+def match_windows(windows: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each window the first document that holds it, found without gathering equal windows.
+
+    The documents are written out before the join, which can then split the
+    rows of a window that very many passages share.
+    """
+    windows = stage(windows)
+    first = stage(windows.groupBy("text").agg(F.min("first_doc").alias("least")))
+    return windows.join(first, "text").select("anchor", "passage", "shift", F.array("least").alias("first_docs"))
+
+
 def search_passages(units: DataFrame, window: int) -> DataFrame:
     """For each window of each passage, the first document that holds it."""
 
@@ -200,10 +209,10 @@ def search_passages(units: DataFrame, window: int) -> DataFrame:
         last = None
         for frame in frames:
             for row in frame.itertuples(index=False):
-                unit = (row.meeting, row.anchor, row.passage, row.shift)
+                unit = (row.anchor, row.passage)
                 if unit == last:  # from a repeated input row
                     continue
-                if words >= INDEX_WORDS and row.meeting != last[0]:
+                if words >= INDEX_WORDS and row.anchor != last[0]:
                     yield searched(held)
                     held, words = [], 0
                 last = unit
@@ -212,7 +221,7 @@ def search_passages(units: DataFrame, window: int) -> DataFrame:
         if held:
             yield searched(held)
 
-    owned = units.repartition("meeting").sortWithinPartitions("meeting", "anchor", "passage", "shift")
+    owned = units.repartition("anchor").sortWithinPartitions("anchor", "passage")
     return owned.mapInPandas(search, FOUND)
 
 
@@ -227,11 +236,14 @@ def repeated_windows(texts: DataFrame, window: int, anchor_passages: int) -> Dat
             places = stage(places.join(shared, "anchor"))
         first = F.min(F.struct("doc_id", "text_key", "start", "words")).alias("first")
         distinct = stage(places.groupBy("anchor", "passage").agg(first).select("anchor", "passage", "first.*"))
-        # What very many different passages share is no good anchor.
+        # What very many different passages share is no good anchor, so their windows are matched one by one.
         crowded = distinct.groupBy("anchor").count().filter(F.col("count") > anchor_passages)
-        crowded = stage(crowded.select("anchor", F.lit(True).alias("crowded")))
-        distinct = distinct.join(crowded, "anchor", "left").fillna(False, "crowded")
-        found = stage(search_passages(cut_passages(texts, distinct, window), window))
+        crowded = stage(crowded.select("anchor"))
+        found = search_passages(cut_passages(texts, distinct.join(crowded, "anchor", "left_anti")), window)
+        if not crowded.isEmpty():
+            windows = cut_passages(texts, distinct.join(crowded, "anchor"), window)
+            found = found.unionByName(match_windows(windows, stage))
+        found = stage(found)
 
         begin = F.col("start") + F.col("shift")
         begins = F.transform("first_docs", lambda doc, i: F.when(doc < F.col("doc_id"), begin + i))
@@ -248,7 +260,8 @@ def without_repeats(
     Anchors bring together the passages that may share a run, copies counted
     once.  Each task builds FM-indexes of the passages it owns and searches
     all their windows, so no document meets the indexes of others' unrelated
-    text.  Windows have 3 to 16 words and are judged on the input.
+    text.  An anchor of more than ``anchor_passages`` different passages gets
+    no index; its windows are grouped by their text.  Windows have 3 to 16 words and are judged on the input.
 
     Returns doc_id, n_words, n_removed and kept, the other words joined by
     spaces.  Words are split at ASCII white space.  Null texts have no words;

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from shelfwise.llm import passages
 from shelfwise.llm.passages import without_repeats
 
 from .corpora import documents, texts
@@ -33,6 +34,21 @@ def test_matches_brute_force(spark, anchor_passages):
     assert found == expected(rows, 13)
 
 
+def test_no_index_gathers_a_line_that_many_documents_share(spark, monkeypatch):
+    line = " ".join(f"word{i}" for i in range(13))
+    rows = [(d, f"{' '.join(f'a{d}x{i}' for i in range(9))} {line} {' '.join(f'b{d}x{i}' for i in range(9))}") for d in range(60)]
+    search, largest = passages.search_passages, []
+
+    def watched(units, window):
+        largest.append(max((r["count"] for r in units.groupBy(units.columns[0]).count().collect()), default=0))
+        return search(units, window)
+
+    monkeypatch.setattr(passages, "search_passages", watched)
+    found = {tuple(r) for r in without_repeats(documents(spark, rows), anchor_passages=5).collect()}
+    assert found == expected(rows, 13)
+    assert largest and max(largest) <= 5
+
+
 def test_odd_rows(spark):
     assert without_repeats(documents(spark, [])).count() == 0
     text = " ".join(map(str, range(20)))
