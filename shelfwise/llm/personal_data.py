@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import whole_texts
@@ -21,10 +21,15 @@ FORMATS = {
 }
 #: What a text must contain for a search to be worth while.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: A word with a digit or @, after a word of at most 24 characters, which is its context.
-IDENTIFIER = (
-    r"(?<=(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]{1,24})[\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
+#: A word with a digit or @.
+IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D0-9@]*+[0-9@])[^\x20\x09-\x0D]++"
+#: A number written as several words, like (555) 010-9999.
+GROUPED = (
+    r"(?:\+|(?<![().0-9+-])[().-]*+)[0-9](?:[().-]*+[0-9])*+\)?+"
+    r"(?:\x20[\x20().-]*+[0-9](?:[().-]*+[0-9])*+\)?+)++"
 )
+LAST_WORD = r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+\z"
+COUNTRY_CODE = r"^\+[0-9]{1,3}[\x20.-]++(?=[(0-9])"
 SPAN = "struct<start:int,end:int,text:string>"
 BLOCK = 256
 
@@ -117,6 +122,24 @@ def shape(word: Column) -> Column:
     return F.when(F.contains(word, F.lit("@")), "@").otherwise(plain)
 
 
+def in_context(text: Column, pattern: str, grouped: bool) -> Column:
+    """All matches of a pattern, without the signs after them, and the word before each, however far away."""
+    before = F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    lefts = F.zip_with(before, F.split(text, pattern, -1), lambda m, gap: F.regexp_extract(F.concat(m, gap), LAST_WORD, 1))
+    words = F.zip_with(
+        spans(text, pattern),
+        lefts,
+        lambda s, left: F.struct(
+            s["start"].alias("start"),
+            s["end"].alias("stop"),
+            F.regexp_replace(s["text"], "[^A-Za-z0-9]+$", "").alias("word"),
+            left.alias("left"),
+            F.lit(grouped).alias("grouped"),
+        ),
+    )
+    return F.filter(words, lambda w: (F.length(w["word"]) > 3) & (w["left"] != ""))
+
+
 def confident_patterns(seen: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
     """Patterns whose words are mostly personal data of one kind: columns pattern, kind, sure.
 
@@ -152,6 +175,8 @@ def personal_data(
     """Finds e-mail and IP addresses, card and phone numbers, and identifiers in the same contexts.
 
     A pattern is the word before an identifier with the identifier's shape.
+    Identifiers are words or numbers of several words; a number with a country
+    code stands for its shape without the code too.
     Known formats seed the patterns; patterns seen with at least ``support``
     different words and sure enough then mark words that no format covers.
 
@@ -161,14 +186,7 @@ def personal_data(
     """
     texts = whole_texts(docs, id_col, text_col)
     likely = F.col("text").rlike("[0-9@]")
-    lefts = F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(1))
-    words = F.zip_with(
-        spans(F.col("text"), IDENTIFIER),
-        lefts,
-        lambda s, left: F.struct(
-            s["start"].alias("start"), F.regexp_replace(s["text"], "[^A-Za-z0-9]+$", "").alias("word"), left.alias("left")
-        ),
-    )
+    words = F.concat(in_context(F.col("text"), IDENTIFIER, False), in_context(F.col("text"), GROUPED, True))
     found = texts.select(
         "doc_id",
         F.xxhash64("text").alias("text_key"),
@@ -180,18 +198,20 @@ def personal_data(
     word = found.filter("size(words) > 0").select("doc_id", "text_key", "base", F.explode("words").alias("w"))
     end = F.col("w.start") + F.length("w.word")
     overlap = F.filter("base", lambda s: (s["start"] < end) & (s["end"] > F.col("w.start")))
-    seen = word.filter("length(w.word) > 3").select(
-        "doc_id",
-        "text_key",
-        F.concat_ws(" ", F.lower("w.left"), shape(F.col("w.word"))).alias("pattern"),
-        F.col("w.word").alias("word"),
-        F.col("w.start").alias("start"),
-        end.alias("end"),
-        F.get(overlap, F.lit(0))["kind"].alias("kind"),
-    )
+    word = word.select("doc_id", "text_key", "w.*", end.alias("end"), F.get(overlap, F.lit(0)).alias("known"))
+    # A known span is seen once: in its word, or as the grouped number that it covers but for an opening bracket.
+    covers = (F.col("known.start") <= F.col("start") + 1) & (F.col("known.end") >= F.col("end"))
+    inside = (F.col("known.start") >= F.col("start")) & (F.col("known.end") <= F.col("stop"))
+    word = word.filter(F.col("known").isNull() | F.when(F.col("grouped"), covers).otherwise(inside))
+    forms = F.array_distinct(F.array("word", F.regexp_replace("word", COUNTRY_CODE, "")))
+    patterns = F.transform(forms, lambda form: F.concat_ws(" ", F.lower("left"), shape(form)))
+    seen = word.select("doc_id", "text_key", F.explode(patterns).alias("pattern"), "word", "start", "end", "known.kind")
     seen = materialize(seen, "contexts")
     patterns = materialize(confident_patterns(seen, rounds, confidence, support), "contexts")
     new = seen.filter("kind IS NULL").drop("kind").join(patterns, "pattern")
+    # Parts of a longer find are left out.
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    new = new.withColumn("reached", F.max("end").over(earlier)).filter("reached IS NULL OR end > reached")
     new = new.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
     new = materialize(new.withColumnsRenamed({"doc_id": "new_id", "text_key": "new_key"}), "personal")
     same = found.doc_id.eqNullSafe(new.new_id) & (found.text_key == new.new_key)

@@ -61,6 +61,18 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(found[i].all_spans == found[i].base and len(found[i].base) == 1 for i in range(1, 61))
 
 
+def test_contexts_reach_over_white_space_long_words_and_grouped_numbers(spark):
+    # Invented numbers; those after the first 60 rows lack the country code or its plus.
+    link = "https://example.com/a/long/way/to/the/contact/page"
+    rows = [f"please call +1 (743) 555-{3000 + i} now" for i in range(30)]
+    rows += [f"{link} +1-555-010-{1000 + i} is free" for i in range(30)]
+    new = ["call (743) 555-3824, or", "call  (743) 555-3825", "call:\r\n call\r\n\t1 (743) 555-3826", f"{link} 1-555-010-4444", "in (743) 555-3827"]
+    found = {r.doc_id: r for r in personal_data(documents(spark, rows + new)).collect()}
+    spans = [[text[s.start : s.end] for s in found[i].all_spans] for i, text in enumerate(new, 61)]
+    assert spans == [["(743) 555-3824"], ["(743) 555-3825"], ["1 (743) 555-3826"], ["1-555-010-4444"], []]
+    assert all(found[i].all_spans == found[i].base and len(found[i].base) == 1 for i in range(1, 61))
+
+
 def test_empty_and_repeated_rows(spark):
     assert personal_data(documents(spark, [])).count() == 0
     found = personal_data(documents(spark, [(1, "a@b.cc"), (1, "a@b.cc"), (None, "a@b.cc"), (1, None)])).collect()
