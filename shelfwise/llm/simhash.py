@@ -21,6 +21,8 @@ FULL = (1 << BITS) - 1
 #: Hashes whose bits are counted at once, which bounds memory for long texts.
 COUNTED_AT_ONCE = 1 << 16
 SPLITS = 3
+#: Size of the blocks of a shard that splits leave too large, as a multiple of the size asked for.
+BLOCK = 4
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -120,15 +122,26 @@ def long(value: int) -> Column:
     return F.lit(value - (1 << BITS) if value >> (BITS - 1) else value).cast("long")
 
 
+def in_blocks(rows: DataFrame, large: DataFrame, size: int) -> DataFrame:
+    """Cuts large shards into blocks of about ``size``; a part holds two of them, and every two meet in one."""
+    blocks = F.coalesce(F.ceil(F.col("count") / size), F.lit(1))
+    rows = rows.join(large, ["mask", "bucket"], "left").withColumn("blocks", blocks)
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+    return rows.filter("own <> other OR blocks = 1").select("mask", "bucket", part.alias("part"), "fingerprint")
+
+
 def shards(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """Puts fingerprints into shards of at most ``tree_size`` so that all within the radius meet.
+    """Puts fingerprints into shards of about ``tree_size`` so that all within the radius meet.
 
     Two fingerprints that differ in ``radius`` bits agree on at least one of
     ``radius + 1`` blocks, so each goes to one shard per block.  A shard that
     is still too large is split again by the bits that its key leaves free, up
     to SPLITS times.  What then still shares a key, 37 bits at a radius of 3,
-    is alike throughout and stays in one tree whatever its size.  Returns
-    mask, bucket (the bits under the mask) and fingerprint.
+    is alike throughout and is cut into blocks that meet in pairs.  Returns
+    mask, bucket (the bits under the mask), part (a pair of blocks) and
+    fingerprint.
     """
     done, parts = None, radius + 1
     masks, rows = [0], values.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
@@ -141,30 +154,33 @@ def shards(values: DataFrame, radius: int, tree_size: int) -> DataFrame:
             "shards",
         )
         masks = sorted({n for several in finer.values() for n in several})
-        large = rows.groupBy("mask", "bucket").count().filter(F.col("count") > tree_size).drop("count")
+        large = rows.groupBy("mask", "bucket").count().filter(F.col("count") > tree_size)
         large = materialize(large, "shards")
         if split == SPLITS or large.isEmpty():
             break
         small = rows.join(large, ["mask", "bucket"], "left_anti")
         done = small if done is None else done.unionByName(small)
         rows = rows.join(large, ["mask", "bucket"], "left_semi").select("mask", "fingerprint")
-    return rows if done is None else done.unionByName(rows)
+    # Shards of up to two blocks would only be copied.
+    rows = in_blocks(rows, large.filter(F.col("count") > 2 * BLOCK * tree_size), BLOCK * tree_size)
+    return rows if done is None else rows.unionByName(done.withColumn("part", F.lit(0).cast("long")))
 
 
 def near_links(values: DataFrame, radius: int, tree_size: int = 1024) -> DataFrame:
     """Edges a, b between fingerprints that together join all pairs within the radius."""
+    keys = ["mask", "bucket", "part"]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (
             row
             for frame in frames
             for row in zip(
-                frame["mask"].tolist(), frame["bucket"].tolist(), frame["fingerprint"].to_numpy().view(np.uint64).tolist()
+                *(frame[key].tolist() for key in keys), frame["fingerprint"].to_numpy().view(np.uint64).tolist()
             )
         )
         edges: list[tuple[int, int]] = []
-        for _, members in groupby(rows, key=lambda row: row[:2]):
-            edges += linked([row[2] for row in members], radius)
+        for _, members in groupby(rows, key=lambda row: row[:-1]):
+            edges += linked([row[-1] for row in members], radius)
             if len(edges) > 50_000:
                 yield as_frame(edges)
                 edges = []
@@ -175,7 +191,7 @@ def near_links(values: DataFrame, radius: int, tree_size: int = 1024) -> DataFra
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     placed = shards(values, radius, tree_size)
-    placed = placed.repartition("mask", "bucket").sortWithinPartitions("mask", "bucket", "fingerprint")
+    placed = placed.repartition(*keys).sortWithinPartitions(*keys, "fingerprint")
     return placed.mapInPandas(search, "a long, b long").distinct()
 
 

@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.simhash import BKTree, fingerprint, near_duplicate_groups, near_links
+from shelfwise.llm.simhash import BKTree, fingerprint, near_duplicate_groups, near_links, shards
 
 from .corpora import documents, texts
 
@@ -51,6 +51,17 @@ def test_all_close_pairs_meet_in_crowded_shards(spark):
     }
 
 
+def test_no_tree_holds_all_of_many_alike_fingerprints(spark):
+    values = random.Random(8).sample(range(1 << 10), 200)
+    rows = shards(spark.createDataFrame([(v,) for v in values], "fingerprint long"), radius=3, tree_size=8).collect()
+    trees = {}
+    for *key, value in rows:
+        trees.setdefault(tuple(key), set()).add(value)
+    assert max(map(len, trees.values())) <= 100
+    held = {v: {key for key, tree in trees.items() if v in tree} for v in values}
+    assert all(held[a] & held[b] for a in values for b in values if (a ^ b).bit_count() <= 3)
+
+
 def test_tree_finds_all_within_radius():
     rng = random.Random(3)
     tree, values = BKTree(), [rng.getrandbits(16) for _ in range(300)]
