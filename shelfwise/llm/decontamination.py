@@ -201,18 +201,20 @@ class PassageIndex:
         for item, spans in regions.items():
             pattern = self.items[item]
             most = allowed_edits(len(pattern), self.similarity)
-            for lo, hi in spans:
+            while spans:
+                lo, hi = spans.pop()
                 # Each word of the item that the region lacks takes an edit.
                 if len(self.distinct[item].difference(tokens[lo:hi])) > most:
                     continue
                 scores = edit_ends(pattern, tokens[lo:hi])
-                while scores and (edits := min(scores)) <= most:
-                    end = scores.index(edits) + 1
-                    back = edit_ends(pattern[::-1], tokens[lo : lo + end][::-1])
-                    start = end - 1 - back.index(min(back))
-                    yield item, lo + start, lo + end, edits
-                    # Later copies in the region are passages of their own.
-                    lo, scores = lo + end, edit_ends(pattern, tokens[lo + end : hi])
+                if not scores or (edits := min(scores)) > most:
+                    continue
+                end = lo + scores.index(edits) + 1
+                back = edit_ends(pattern[::-1], tokens[lo:end][::-1])
+                start = end - 1 - back.index(min(back))
+                yield item, start, end, edits
+                # Other copies in the region, before or after, are passages of their own.
+                spans += [[lo, start], [end, hi]]
 
 
 def indexes(benchmark: DataFrame, block_bytes: int, min_words: int, similarity: float, recall: float) -> Iterator[PassageIndex]:

@@ -48,6 +48,14 @@ def test_reports_the_place_of_each_copy(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(None, 5, 0)}
 
 
+def test_reports_an_edited_copy_before_an_exact_one(spark):
+    passage = "one red fox ran over nine old hills before noon today"
+    text = f"{passage.replace('red', 'blue').replace('old', 'new')} {passage} {passage.replace('noon', 'dawn')}"
+    bench = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    found = benchmark_matches(documents(spark, [text]), bench).collect()
+    assert [r.edits for r in sorted(found, key=lambda r: r.start)] == [2, 0, 1]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(documents(spark, ["some text"]), none).count() == 0
