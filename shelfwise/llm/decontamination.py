@@ -217,14 +217,42 @@ class PassageIndex:
                 spans += [[lo, start], [end, hi]]
 
 
-def indexes(benchmark: DataFrame, block_bytes: int, min_words: int, similarity: float, recall: float) -> Iterator[PassageIndex]:
+@dataclass
+class ShortItems:
+    """Items too short for edits: ids by words, and the lengths of the items that begin with a word."""
+
+    ids: dict[tuple[str, ...], list[int]]
+    lengths: dict[str, set[int]]
+
+    def matches(self, words: list[str]) -> Iterator[tuple[tuple[str, ...], int]]:
+        """Items that stand in a text word for word, and where; copies of an item don't overlap."""
+        free: dict[tuple[str, ...], int] = {}
+        for at, word in enumerate(words):
+            for size in self.lengths.get(word, ()):
+                item = tuple(words[at : at + size])
+                if item in self.ids and at >= free.get(item, 0):
+                    free[item] = at + size
+                    yield item, at
+
+
+def indexes(
+    benchmark: DataFrame, block_bytes: int, min_words: int, similarity: float, recall: float
+) -> Iterator[PassageIndex | ShortItems]:
     """Indexes of at most about ``block_bytes`` of items each, so that each is safe to broadcast."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(total / block_bytes)
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        words = [(r.item_id, found) for r in rows if len(found := WORD.findall(r.text.lower())) >= min_words]
+        every = [(r.item_id, found) for r in rows if (found := WORD.findall(r.text.lower()))]
+        short = ShortItems({}, {})
+        for item, found in every:
+            if len(found) < min_words:
+                short.ids.setdefault(tuple(found), []).append(item)
+                short.lengths.setdefault(found[0], set()).add(len(found))
+        if short.ids:
+            yield short
+        words = [(item, found) for item, found in every if len(found) >= min_words]
         if words:
             vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for _, found in words for w in found), 1)}
             coded = [[vocabulary[w] for w in found] for _, found in words]
@@ -253,17 +281,35 @@ def benchmark_matches(
 
     Returns one row per passage: doc_id, item_id, start and end (code points),
     edits and similarity.  Clean documents have no rows.  Null texts and items
-    hold nothing; items of fewer than ``min_words`` words are too common to
-    tell and are left out.  A benchmark of any size is searched in blocks of
+    hold nothing; items of fewer than ``min_words`` words match only word for
+    word.  A benchmark of any size is searched in blocks of
     ``block_bytes``.
     """
     texts = whole_texts(docs, id_col, text_col).select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], MATCH)
     for index in indexes(benchmark, block_bytes, min_words, similarity, recall):
-        found = found.unionByName(texts.mapInPandas(search_with(docs.sparkSession.sparkContext.broadcast(index)), MATCH))
+        search = search_short if isinstance(index, ShortItems) else search_with
+        found = found.unionByName(texts.mapInPandas(search(docs.sparkSession.sparkContext.broadcast(index)), MATCH))
     return found
 
 
+def search_short(shared):
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        items: ShortItems = shared.value
+        for frame in frames:
+            rows = []
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                words, spans = WORD.findall(text.lower()), None
+                for item, at in items.matches(words):
+                    spans = spans or [m.span() for m in WORD.finditer(text)]
+                    place = (spans[at][0], spans[at + len(item) - 1][1]) if len(spans) == len(words) else (0, len(text))
+                    rows += [(doc_id, item_id, *place, 0, 1.0) for item_id in items.ids[item]]
+            made = pd.DataFrame(rows, columns=[c.split()[0] for c in MATCH.split(", ")])
+            yield made.astype({"doc_id": "Int64", "item_id": "Int64"})
+
+    return search
+
+
 def search_with(shared):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index: PassageIndex = shared.value

@@ -56,6 +56,13 @@ def test_reports_an_edited_copy_before_an_exact_one(spark):
     assert [r.edits for r in sorted(found, key=lambda r: r.start)] == [2, 0, 1]
 
 
+def test_short_items_match_word_for_word(spark):
+    text = "So: who wrote Hamlet? Nobody knows who wrote hamlets."
+    bench = spark.createDataFrame([(5, "Who wrote Hamlet?"), (6, "who wrote it"), (7, "?")], "item_id long, text string")
+    found = benchmark_matches(documents(spark, [text, "who wrote"]), bench).collect()
+    assert [(r.doc_id, r.item_id, text[r.start : r.end], r.edits) for r in found] == [(1, 5, "who wrote Hamlet", 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(documents(spark, ["some text"]), none).count() == 0
