@@ -50,10 +50,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, exactly or with a few words changed."""
-    found = benchmark_matches(docs, table(spark, tables_dir, "benchmark")).select("doc_id")
+    """Drops documents that hold a benchmark item, exactly or with a few words changed.
+
+    Each row is judged by its own text, also where ids are missing or repeated.
+    """
+    row_key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(row_key.alias("row_key"), "text")
+    found = benchmark_matches(keyed, table(spark, tables_dir, "benchmark"), id_col="row_key").select("doc_id")
     leaks = materialize(found.distinct().withColumnRenamed("doc_id", "leak"), "leaks")
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leak), "left_anti")
+    return docs.join(leaks, row_key == leaks.leak, "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_stages_do_their_work_and_keep_clean_documents(spark, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == len(after[4])
 
 
+def test_a_leak_drops_only_its_own_row(spark, scratch):
+    passage = "one red fox ran over nine old hills before noon today"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, passage), (None, "clean"), (None, None), (4, passage), (4, "also clean")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, rows), scratch).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, "clean"), (None, None), (4, "also clean")}
+
+
 def test_stages_take_odd_rows(spark, scratch):
     odd = documents(spark, [*enumerate(texts(n=8)), (None, "no id"), (None, None), (3, "same id"), (3, "same id")])
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
