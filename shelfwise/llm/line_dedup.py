@@ -29,7 +29,8 @@ def line_bitmaps(
     Hashes of the keys are sorted by range, then by document and position.
     The document is part of the range, so a line that a third of all
     documents share spreads over many tasks, each of which passes on one row
-    with the count and first place it has seen.
+    with the count and first place it has seen.  These are aggregated; the
+    result does not depend on the order of the rows.
 
     Returns only documents with marked lines: doc_id, text_key (a hash of the
     text, which keeps rows with equal ids apart), n_dropped and dropped, an
