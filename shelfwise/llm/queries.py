@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.byte_pairs import byte_pair_ids
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.exact_dedup import exact_duplicates
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
@@ -87,3 +88,15 @@ def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Removes runs of 13 words that earlier documents hold, and reports what is left of each document."""
     left = without_repeats(table(spark, tables_dir, "documents"), window=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the text that they decode to, as digests."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_pair_ids(table(spark, tables_dir, "documents"), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
