@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.byte_pairs import byte_pair_ids
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.exact_dedup import exact_duplicates
+from shelfwise.llm.lexical_search import best_matches
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
 from shelfwise.llm.passages import without_repeats
 from shelfwise.llm.personal_data import FORMATS, personal_data, span_count, span_list
@@ -100,3 +101,8 @@ def byte_pair_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def lexical_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_matches(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
