@@ -4,57 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shelfwise.llm.text import whole_texts, without_whitespace
 from shelfwise.session import materialize
 
 
-def directory(keys: DataFrame, bucket_keys: int, max_depth: int) -> DataFrame:
-    """The index's directory: how many leading key bits name the bucket of each slot.
+def directory(entries: DataFrame, bucket_rows: int, max_depth: int) -> DataFrame:
+    """The index's directory: for each slot (the first max_depth bits of a key) its bucket and the bucket's pages.
 
-    Starting from one bucket, every bucket with more than ``bucket_keys``
-    keys is split by one more bit, up to ``max_depth``.  All depths are
-    counted at once from a histogram of at most 2**max_depth slots.
-    Returns slot (the first max_depth bits of a key) and bucket (the first
-    slot of its bucket).
+    Starting from one bucket, every bucket with more than ``bucket_rows``
+    rows is split by one more bit, up to ``max_depth``.  All depths are
+    counted at once from a histogram of at most 2**max_depth slots.  Buckets
+    that are still too full then, such as one with millions of copies of a
+    text, get several pages.  A bucket is named by its first slot.
     """
-    slots = keys.groupBy(F.shiftrightunsigned("key", 64 - max_depth).alias("slot")).agg(F.count("*").alias("n"))
+    slots = entries.groupBy(F.shiftrightunsigned("key", 64 - max_depth).alias("slot")).agg(F.count("*").alias("n"))
     depths = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
     depths = depths.withColumn("spare", F.lit(max_depth) - F.col("depth"))
     depths = depths.withColumn("bucket", F.expr("shiftleft(shiftright(slot, spare), spare)"))
-    filled = F.sum("n").over(Window.partitionBy("depth", "bucket"))
-    fits = depths.withColumn("fits", (filled <= bucket_keys) | (F.col("depth") == max_depth)).filter("fits")
-    return fits.groupBy("slot").agg(F.min_by("bucket", "depth").alias("bucket"))
-
-
-def hash_index(entries: DataFrame, bucket_keys: int, max_depth: int) -> DataFrame:
-    """Writes the index to shared files: bucket, key and the number of rows chained at the key.
-
-    Rows are counted per key before they move, so a text with millions of
-    copies is one entry.  Each bucket is a range of keys that one task owns,
-    sorts and writes.
-    """
-    keys = materialize(entries.groupBy("key").agg(F.count("*").alias("chained")), "keys")
-    slot = F.shiftrightunsigned("key", 64 - max_depth)
-    # The directory has at most 2**max_depth rows of two numbers.
-    placed = keys.withColumn("slot", slot).join(F.broadcast(directory(keys, bucket_keys, max_depth)), "slot")
-    owned = placed.repartition("bucket").sortWithinPartitions("bucket", "key")
-    return materialize(owned.select("bucket", "key", "chained"), "index")
+    buckets = depths.groupBy("depth", "bucket").agg(F.ceil(F.sum("n") / bucket_rows).alias("pages"))
+    fitting = buckets.filter((F.col("pages") <= 1) | (F.col("depth") == max_depth))
+    named = depths.join(fitting, ["depth", "bucket"]).groupBy("slot")
+    return named.agg(F.min_by("bucket", "depth").alias("bucket"), F.min_by("pages", "depth").alias("pages"))
 
 
 def exact_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    bucket_keys: int = 1_000_000,
+    bucket_rows: int = 2_000,
     max_depth: int = 16,
 ) -> DataFrame:
     """Finds documents whose texts are equal once white space is deleted.
 
-    A 64-bit hash finds the chain of a text in the index.  Where a chain has
-    several rows, the texts themselves are compared byte for byte, so
-    different texts with equal hashes stay apart.  Of equal texts the row
+    A 64-bit hash of a text is its key in an index on shared files, whose
+    buckets are ranges of keys with about ``bucket_rows`` rows.  Each page of
+    a bucket belongs to one task, which compares its texts byte for byte, so
+    different texts with equal keys stay apart, and passes on one row for
+    equal ones.  Pages of the same bucket are then merged without the texts.
+    Every text moves once, whatever the size of the input.  Of equal texts the row
     with the most code points stays, then the one with the smallest id; rows
     without an id stay only if no other row of their group has one.  Input
     rows that repeat both id and text are members of the group like any other
@@ -70,14 +58,20 @@ def exact_duplicates(
     entries = materialize(
         keyed.select("doc_id", "n_chars", "key", F.sha2("body", 256).alias("text_sha256")), "entries"
     )
-    chains = hash_index(entries, bucket_keys, max_depth).filter("chained > 1").select("key")
+    # The directory has at most 2**max_depth rows of three numbers.
+    slots = F.broadcast(materialize(directory(entries, bucket_rows, max_depth), "directory"))
+    placed = keyed.withColumn("slot", F.shiftrightunsigned("key", 64 - max_depth)).join(slots, "slot")
+    placed = placed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
     # Complementing the id makes the smallest id the largest value.
     best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("turned"))).alias("best")
-    groups = keyed.join(chains, "key", "left_semi").groupBy("key", "body").agg(F.count("*").alias("members"), best)
+    compared = placed.repartition("bucket", "page").groupBy("bucket", "page", "key", "body")
+    compared = compared.agg(F.count("*").alias("members"), best)
+    chains = compared.select("key", F.sha2("body", 256).alias("text_sha256"), "members", "best")
+    groups = chains.groupBy("key", "text_sha256").agg(F.sum("members").alias("members"), F.max("best").alias("best"))
     groups = materialize(
-        groups.select(
+        groups.filter("members > 1").select(
             "key",
-            F.sha2("body", 256).alias("text_sha256"),
+            "text_sha256",
             "members",
             F.bitwise_not("best.turned").alias("best_id"),
             F.col("best.n_chars").alias("best_chars"),

@@ -1,6 +1,8 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
+from shelfwise.session import work_root
 
 from .corpora import documents, sentence, texts
 
@@ -41,6 +43,26 @@ def test_a_leak_drops_only_its_own_row(spark, scratch):
     assert {(r.doc_id, r.text) for r in kept} == {(None, "clean"), (None, None), (4, "also clean")}
 
 
+def test_a_copy_drops_only_its_own_row(spark, scratch):
+    text = "one red fox ran over nine old hills"
+    rows = [(None, text), (2, text), (2, "a text of its own under a repeated id"), (1, text), (None, "also alone here")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), scratch).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[2], rows[3], rows[4]}
+
+
+def test_a_run_leaves_only_its_result(spark, scratch):
+    documents(spark, texts(n=8)).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def stored():
+        return {p.parent for p in Path(work_root(spark).removeprefix("file:")).rglob("*.parquet")}
+
+    before = stored()
+    assert corpus_pipeline.run(spark, scratch).count() > 0
+    assert len(stored() - before) == 1
+
+
 def test_stages_take_odd_rows(spark, scratch):
     odd = documents(spark, [*enumerate(texts(n=8)), (None, "no id"), (None, None), (3, "same id"), (3, "same id")])
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")

@@ -20,7 +20,7 @@ def expected(rows):
 
 def test_matches_brute_force(spark):
     rows = list(enumerate(texts(), 1))
-    found = exact_duplicates(documents(spark, rows), bucket_keys=4, max_depth=6).collect()
+    found = exact_duplicates(documents(spark, rows), bucket_rows=4, max_depth=6).collect()
     assert len(found) == len(rows)
     assert {tuple(r) for r in found} == expected(rows)
 
@@ -39,5 +39,11 @@ def test_empty_table_and_missing_ids(spark):
 def test_directory_splits_full_buckets_only(spark):
     crowded = [(k << 40,) for k in range(100)]
     spread = [((1 << 63) - 1 - k,) for k in range(3)]
-    slots = directory(spark.createDataFrame(crowded + spread, "key long"), bucket_keys=10, max_depth=8).collect()
-    assert {(r.slot, r.bucket) for r in slots} == {(0, 0), (127, 64)}
+    slots = directory(spark.createDataFrame(crowded + spread, "key long"), bucket_rows=10, max_depth=8).collect()
+    assert {(r.slot, r.bucket, r.pages) for r in slots} == {(0, 0, 10), (127, 64, 1)}
+
+
+def test_copies_on_several_pages_are_one_group(spark):
+    rows = [(i, "same text" if i % 3 else f"text {i}") for i in range(1, 301)]
+    found = exact_duplicates(documents(spark, rows), bucket_rows=5, max_depth=2).collect()
+    assert {tuple(r) for r in found} == expected(rows)
