@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,6 @@ def work_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -70,22 +70,54 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def _status(spark: SparkSession, path: str, question: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, store = _hadoop_path(spark, path)
     return bool(getattr(store, question)(hadoop_path))
 
 
-def materialize(df, name: str = "stage"):
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that Spark resolves it to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+#: The folder that staged tables go to while a block of discarded_stages runs.
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder of the shared work folder and read it back.
 
     This cuts lineage like ``checkpoint()``, but computes the input once and
     lets later readers prune columns.  The table survives executor loss
-    because it lives on the cluster's shared storage.
+    because it lives on the cluster's shared storage.  It is deleted when the
+    session ends, or at the end of a :func:`discarded_stages` block.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "stage", name)
+    return _staged(df, _stage_folder.get() or _session_stages(df.sparkSession), name)
+
+
+def _staged(df: DataFrame, folder: str, name: str) -> DataFrame:
+    path = f"{folder}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _session_stages(spark: SparkSession) -> str:
+    """The folder of this application's staged tables, which goes when its JVM ends."""
+    root = job_folder(spark, "stage", spark.sparkContext.applicationId)
+    folder, store = _hadoop_path(spark, root)
+    if store.mkdirs(folder):
+        store.deleteOnExit(folder)
+    return root
+
+
+@contextmanager
+def _deleted_folder(spark: SparkSession) -> Iterator[str]:
+    root = fresh_folder(spark, "temporary")
+    try:
+        yield root
+    finally:
+        folder, store = _hadoop_path(spark, root)
+        store.delete(folder, True)
 
 
 @contextmanager
@@ -94,15 +126,19 @@ def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
     Whatever is read after the block must have been written by then.
     """
-    root = fresh_folder(spark, "temporary")
+    with _deleted_folder(spark) as root:
+        yield lambda df: _staged(df, root, "stage")
 
-    def stage(df: DataFrame) -> DataFrame:
-        path = f"{root}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
 
-    try:
-        yield stage
-    finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+@contextmanager
+def discarded_stages(spark: SparkSession) -> Iterator[None]:
+    """Deletes all tables that :func:`materialize` stages in the block, also within library functions, at its end.
+
+    A job that writes its result in the block leaves nothing else behind.
+    """
+    with _deleted_folder(spark) as root:
+        before = _stage_folder.set(root)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(before)
