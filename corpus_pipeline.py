@@ -20,7 +20,7 @@ from shelfwise.llm.pieces import piece_ids
 from shelfwise.llm.quality import quality_model
 from shelfwise.llm.queries import table
 from shelfwise.llm.simhash import near_duplicate_groups
-from shelfwise.session import materialize
+from shelfwise.session import discarded_stages, fresh_folder, materialize, temporary_stages
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,9 +44,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves the document with the smallest id of each group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Leaves one document of each group of near duplicates, that with the smallest id.
+
+    Each row is judged by its own text, also where ids are missing or
+    repeated.  Rows that repeat both id and text stay or go together.
+    """
+    text_key = F.xxhash64("text")
+    row_key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key.alias("text_key"))
+    groups = near_duplicate_groups(docs.select(row_key.alias("row_key"), "text"), 3, 3, id_col="row_key")
+    others = groups.filter("doc_id <> component_id").select("doc_id.*").distinct()
+    others = materialize(others.withColumnRenamed("doc_id", "id"), "copies")
+    return docs.join(others, docs.doc_id.eqNullSafe(others.id) & (text_key == others.text_key), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -76,8 +84,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs all stages over the documents table; each result is written and read again."""
-    docs = table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), "corpus")
-    return docs
+    """Runs all stages over the documents table; each result is written and read again.
+
+    Only the last result stays, until the session ends.
+    """
+    docs, path = table(spark, tables_dir, "documents"), fresh_folder(spark, "corpus")
+    with temporary_stages(spark) as store, discarded_stages(spark):
+        for _, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, tables_dir))
+        STAGES[-1][1](spark, docs, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
