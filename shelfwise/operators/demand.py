@@ -19,17 +19,15 @@ WEEKEND_FACTOR = 1.2
 def expected_demand(sales: DataFrame, products: DataFrame, branches: DataFrame, month_factors: DataFrame) -> DataFrame:
     """Per line: base_units, month_factor, weekend_factor, branch_factor and expected_units.
 
-    The month sheet has at most twelve rows and the catalog is a fixed
-    lookup table, so both are broadcast; the store table grows with the
-    chain and is left to the planner (broadcast only under the size limit).
+    Which of the lists is broadcast is left to the planner, by their size.
     """
     lines = sales.select("id", "product_id", "branch_id", F.month("sale_date").alias("_month"), "sale_date")
     base = products.select("product_id", F.col("avg_units").alias("base_units"))
     months = month_factors.select(F.col("month").alias("_month"), F.col("factor"), F.lit(True).alias("_listed"))
     stores = branches.select("branch_id", F.col("base_revenue_multiplier").alias("branch_factor"))
     joined = (
-        lines.join(F.broadcast(base), "product_id", "left")
-        .join(F.broadcast(months), "_month", "left")
+        lines.join(base, "product_id", "left")
+        .join(months, "_month", "left")
         .join(stores, "branch_id", "left")
     )
     month_factor = F.when(F.col("_listed").isNull(), F.lit(1.0)).otherwise(F.col("factor"))
@@ -45,3 +43,28 @@ def expected_demand(sales: DataFrame, products: DataFrame, branches: DataFrame,
         "expected_units",
         F.col("base_units") * F.col("month_factor") * F.col("weekend_factor") * F.col("branch_factor"),
     )
+
+
+def month_factor_review(
+    sales: DataFrame, products: DataFrame, branches: DataFrame, month_factors: DataFrame
+) -> DataFrame:
+    """The factor each month's sales imply, beside the planners' one (null where their sheet lacks the month).
+
+    Sold units are compared with the units planned without any month factor.
+    Lines are summed per product, branch and kind of day before they meet the
+    lists; lines whose product or branch isn't listed are left out.
+    """
+    weekend = F.when(is_weekend(F.col("sale_date")), F.lit(WEEKEND_FACTOR)).otherwise(F.lit(1.0))
+    kept = sales.groupBy("product_id", "branch_id", F.month("sale_date").alias("month"), weekend.alias("weekend"))
+    kept = kept.agg(F.count("*").alias("lines"), F.sum("units_sold").alias("units"))
+    kept = kept.join(products.select("product_id", "avg_units"), "product_id")
+    kept = kept.join(branches.select("branch_id", "base_revenue_multiplier"), "branch_id")
+    planned = F.col("lines") * F.col("avg_units") * F.col("weekend") * F.col("base_revenue_multiplier")
+    months = kept.where("avg_units IS NOT NULL AND base_revenue_multiplier IS NOT NULL").groupBy("month").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("actual_units"), F.sum(planned).alias("planned")
+    )
+    sheet = month_factors.select("month", F.col("factor").alias("sheet_factor"))
+    implied = F.when(F.col("planned") != 0, F.col("actual_units") / F.col("planned"))
+    return months.join(sheet, "month", "left").select(
+        F.col("month").cast("int").alias("month"), "lines", "actual_units", "sheet_factor", implied.alias("implied_factor")
+    )

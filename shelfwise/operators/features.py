@@ -200,6 +200,36 @@ def feature_table(
     )
 
 
+def next_line_features(sales: DataFrame) -> DataFrame:
+    """The leak-free features of each series' next line, if it were sold on the day after the data ends.
+
+    One row per series of 14 lines or more, with the last line's category and
+    its stock as ``current_stock``.  Every task passes on the last 14 lines of
+    each series it has seen, so a long series never meets in one task.
+    """
+    forecast_date = F.date_add(sales.select(F.max("sale_date")).scalar(), 1)
+    latest_first = Window.partitionBy(*SERIES_KEYS).orderBy(F.desc("sale_date"), F.desc("id"))
+    last = sales.select(*SERIES_KEYS, "category", "units_sold", "stock_remaining", "sale_date", "id")
+    last = last.withColumn("_back", F.row_number().over(latest_first)).where(F.col("_back") <= LOOK_BACK)
+
+    def at(column: str, back: int) -> Column:
+        return F.max(F.when(F.col("_back") == back, F.col(column)))
+
+    units = F.col("units_sold").cast("double")
+    week = F.when(F.col("_back") <= 7, units)
+    series = last.groupBy(*SERIES_KEYS).agg(
+        at("category", 1).alias("category"),
+        at("stock_remaining", 1).alias("current_stock"),
+        at("units_sold", 7).alias("lag_7_units"),
+        at("units_sold", 14).alias("lag_14_units"),
+        F.avg(week).alias("rolling_7_mean"),
+        F.avg(units).alias("rolling_14_mean"),
+        F.stddev_samp(week).alias("rolling_7_std"),
+    )
+    dated = series.where(F.col("lag_14_units").isNotNull()).withColumn("forecast_date", forecast_date)
+    return dated.select("*", *calendar_columns(F.col("forecast_date")))
+
+
 def drop_model_columns(features: DataFrame) -> DataFrame:
     """The published feature-table columns (without the encoder input ``category``)."""
     return features.drop("category")

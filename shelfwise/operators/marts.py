@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
+    STOCK_TIERS,
     cents,
     cover_risk,
     days_of_cover,
@@ -340,8 +341,11 @@ def month_end_stock(sales: DataFrame) -> DataFrame:
     over one row per item and month.
     """
     month = F.trunc("sale_date", "month")
-    last = F.max(F.struct("sale_date", "id", "stock_remaining")).alias("last")
-    monthly = sales.groupBy(*ITEM_KEYS, month.alias("month")).agg(last)
+    # The last line of each day, then the last day of each month: both are hash aggregates.
+    daily = sales.groupBy(*ITEM_KEYS, "sale_date").agg(F.max_by("stock_remaining", "id").alias("stock_remaining"))
+    monthly = daily.groupBy(*ITEM_KEYS, month.alias("month")).agg(
+        F.max("sale_date").alias("last_sale_date"), F.max_by("stock_remaining", "sale_date").alias("stock_remaining")
+    )
     final_month = sales.select(F.max(month)).scalar()
     next_month = F.lead("month").over(Window.partitionBy(*ITEM_KEYS).orderBy("month"))
     until = F.coalesce(F.add_months(next_month, -1), final_month)
@@ -351,6 +355,23 @@ def month_end_stock(sales: DataFrame) -> DataFrame:
     return months.select(
         *ITEM_KEYS,
         F.last_day("month").alias("month_end"),
-        F.col("last.sale_date").alias("last_sale_date"),
-        F.col("last.stock_remaining").alias("stock_remaining"),
+        "last_sale_date",
+        "stock_remaining",
+    )
+
+
+#: Stock below which an item is critically low.
+CRITICAL_BELOW = dict(STOCK_TIERS)["CRITICAL"]
+
+
+def stock_out_trend(month_ends: DataFrame) -> DataFrame:
+    """Per month end: items, those out of stock or critically low, their share, and how far it fell within a year."""
+    trend = month_ends.groupBy("month_end").agg(
+        F.count("*").alias("items"),
+        F.count_if(F.col("stock_remaining") <= 0).alias("out_of_stock"),
+        F.count_if(F.col("stock_remaining") < CRITICAL_BELOW).alias("critical_items"),
     )
+    trend = trend.withColumn("critical_pct", F.col("critical_items") / F.col("items") * 100)
+    before = trend.select(F.last_day(F.add_months("month_end", 12)).alias("month_end"), F.col("critical_pct").alias("before"))
+    fall = F.when(F.col("before") != 0, (F.col("before") - F.col("critical_pct")) / F.col("before") * 100)
+    return trend.join(before, "month_end", "left").withColumn("reduction_pct", fall).drop("before")

@@ -54,6 +54,20 @@ FROM (
 WHERE priority <= 10
 """, _ITEM_TOTALS, _INVENTORY)
 
+#: Compares every item in need with every other item of its product.
+STOCK_TRANSFER_LIST_SQL = with_valid("""
+SELECT branch_id, city, product_id, category, current_stock, donor_branch_id, donor_city, donor_stock
+FROM (
+    SELECT h.*, d.branch_id AS donor_branch_id, d.city AS donor_city, d.current_stock AS donor_stock,
+           row_number() OVER (PARTITION BY h.branch_id, h.city, h.product_id, h.category
+                              ORDER BY d.current_stock DESC NULLS LAST, d.branch_id, d.city, d.category) AS place
+    FROM risk h LEFT JOIN risk d
+      ON d.product_id = h.product_id AND d.branch_id <> h.branch_id AND d.stock_out_risk = 'LOW'
+    WHERE h.stock_out_risk = 'HIGH'
+) p
+WHERE place = 1
+""", _ITEM_TOTALS, _INVENTORY)
+
 _WEEKLY = f"""weekly AS (
     SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(week(sale_date) AS INTEGER) AS week_number,
            CAST(date_trunc('week', sale_date) AS DATE) AS week_start,
@@ -125,3 +139,15 @@ FROM (SELECT DISTINCT CAST(date_trunc('month', d) AS DATE) AS month
 JOIN valid v ON v.sale_date <= last_day(m.month)
 GROUP BY v.branch_id, v.city, v.product_id, v.category, m.month
 """)
+
+STOCK_OUT_TREND_SQL = f"""
+WITH ends AS ({MONTH_END_STOCK_SQL}), trend AS (
+    SELECT month_end, count(*) AS items, count(*) FILTER (WHERE stock_remaining <= 0) AS out_of_stock,
+           count(*) FILTER (WHERE stock_remaining < 10) AS critical_items,
+           count(*) FILTER (WHERE stock_remaining < 10) / count(*) * 100 AS critical_pct
+    FROM ends GROUP BY 1
+)
+SELECT t.*, CASE WHEN p.critical_pct <> 0 THEN (p.critical_pct - t.critical_pct) / p.critical_pct * 100 END AS reduction_pct
+FROM trend t LEFT JOIN trend p
+  ON date_trunc('month', p.month_end) = date_trunc('month', t.month_end) - INTERVAL 1 YEAR
+"""

@@ -324,3 +324,28 @@ def region_sales_report(sales: DataFrame, branches: DataFrame) -> DataFrame:
         F.sum("units").cast("long").alias("total_units"),
         F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
     ).select("level", "region", "state", "branch_id", "branches", "lines", "total_units", "total_revenue")
+
+
+def comparable_branch_growth(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each region's monthly revenue against the same month a year earlier, over branches that sold in both.
+
+    A branch that opened after the first day of the earlier month isn't
+    comparable.  Branches without a region, or missing from the list, form a
+    group of their own.  Months of a branch meet their counterparts after
+    aggregation.
+    """
+    monthly = sales.groupBy("branch_id", F.trunc("sale_date", "month").alias("month_start")).agg(
+        F.sum("revenue").alias("revenue")
+    )
+    earlier = monthly.select(
+        "branch_id", F.add_months("month_start", 12).alias("month_start"), F.col("revenue").alias("prior_year_revenue")
+    )
+    both = monthly.join(earlier, ["branch_id", "month_start"])
+    both = both.join(branches.select("branch_id", "region", "opened_on"), "branch_id", "left")
+    opened_late = F.coalesce(F.col("opened_on") > F.add_months("month_start", -12), F.lit(False))
+    regions = both.where(~opened_late).groupBy("region", "month_start").agg(
+        F.count("*").alias("comparable_branches"), money_sum().alias("revenue"),
+        money_sum("prior_year_revenue").alias("prior_year_revenue"),
+    )
+    now, before = F.col("revenue").cast("double"), F.col("prior_year_revenue").cast("double")
+    return regions.withColumn("growth_pct", F.when(before != 0, (now - before) / before * 100))

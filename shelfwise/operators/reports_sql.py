@@ -154,3 +154,21 @@ SELECT CASE GROUPING(b.region, b.state, v.branch_id)
 FROM valid v LEFT JOIN branches b ON v.branch_id = b.branch_id
 GROUP BY ROLLUP (b.region, b.state, v.branch_id)
 """)
+
+#: Looks up both months of each branch line by line.
+COMPARABLE_BRANCH_GROWTH_SQL = with_valid("""
+SELECT b.region, m.month_start, count(*) AS comparable_branches, CAST(sum(m.revenue) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum(m.prior) AS DECIMAL(18,2)) AS prior_year_revenue,
+       CASE WHEN sum(m.prior) <> 0
+            THEN (CAST(sum(m.revenue) AS DOUBLE) - CAST(sum(m.prior) AS DOUBLE)) / CAST(sum(m.prior) AS DOUBLE) * 100
+       END AS growth_pct
+FROM (
+    SELECT branch_id, month_start, sum(revenue) AS revenue,
+           (SELECT sum(p.revenue) FROM valid p WHERE p.branch_id = v.branch_id
+            AND date_trunc('month', p.sale_date) = v.month_start - INTERVAL 1 YEAR) AS prior
+    FROM (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS month_start FROM valid) v
+    GROUP BY branch_id, month_start
+) m LEFT JOIN branches b ON b.branch_id = m.branch_id
+WHERE m.prior IS NOT NULL AND (b.opened_on IS NULL OR b.opened_on <= m.month_start - INTERVAL 1 YEAR)
+GROUP BY 1, 2
+""")

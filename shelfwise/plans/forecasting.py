@@ -32,7 +32,8 @@ class ForecastRun:
     """Feature rows, split and fitted models of one training setup.
 
     ``leak_free`` builds rolling values from earlier lines only; ``split`` is
-    ``"random"`` (stable 80/20 by id) or ``"chronological"`` (80% cutoff date).
+    ``"random"`` (stable 80/20 by id), ``"chronological"`` (80% cutoff date) or
+    ``"none"`` (all rows train).
     """
 
     def __init__(self, spark: SparkSession, root: str, leak_free: bool = False, split: str = "random",
@@ -49,6 +50,8 @@ class ForecastRun:
             table = feat.train_test_split(table)
         elif split == "chronological":
             table = feat.chronological_split(table)
+        elif split == "none":
+            table = table.withColumn("is_test", F.lit(False))
         else:
             raise ValueError(f"unknown split: {split}")
         self.features = materialize(table, "features")
@@ -152,6 +155,41 @@ def forecast_training_run(spark: SparkSession, root: str, out_dir: str | None =
     )
 
 
+def stock_out_forecast(spark: SparkSession, root: str, forest_params: dict | None = None) -> DataFrame:
+    """Forecasts each series' next sale for the day after the data ends and flags those its stock won't cover.
+
+    Both models train on all leak-free rows.  Without any, forecasts are null.
+    """
+    run = ForecastRun(spark, root, leak_free=True, split="none", forest_params=forest_params)
+    rows = materialize(feat.next_line_features(Tables(spark, root).sales()), "next_lines")
+    keys = list(feat.SERIES_KEYS)
+    if run.train.isEmpty():
+        rows = rows.withColumns({c: F.lit(None).cast("double") for c in ("predicted_linear", "predicted_forest")})
+    else:
+        for column, model in (("predicted_linear", MODEL_LINEAR), ("predicted_forest", MODEL_FOREST)):
+            rows = fc.add_prediction(run.model(model), rows, column)
+    return rows.select(
+        *keys, "forecast_date", "lag_7_units", "lag_14_units", "rolling_7_mean", "predicted_linear", "predicted_forest",
+        "current_stock", (F.col("predicted_forest") > F.col("current_stock")).alias("stock_out_expected"),
+    )
+
+
+def scenario_outcomes(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
+    """Each planner request's forecasts beside the mean units of the lines sold on its day, and their errors."""
+    tables = Tables(spark, root)
+    forecasts = score_scenarios(spark, root, run=run)
+    asked = tables.forecast_scenarios().select("scenario_id", "branch_id", "category", F.col("scenario_date").alias("sale_date"))
+    sold = tables.sales().groupBy("branch_id", "category", "sale_date").agg(
+        F.count("*").alias("actual_lines"), F.avg("units_sold").alias("actual_units")
+    )
+    compared = asked.join(sold, ["branch_id", "category", "sale_date"], "left").join(forecasts, "scenario_id")
+    return compared.select(
+        "scenario_id", F.coalesce("actual_lines", F.lit(0)).cast("long").alias("actual_lines"), "actual_units",
+        "predicted_linear", "predicted_forest",
+        *((F.col(f"predicted_{m}") - F.col("actual_units")).alias(f"error_{m}") for m in ("linear", "forest")),
+    )
+
+
 def _evaluate(train: DataFrame, test: DataFrame, labels: dict, forest_params: dict | None) -> list:
     models = fc.fit_models(train, labels, forest_params)
     metrics = fc.regression_metrics(fc.predict_test_rows(models, test))

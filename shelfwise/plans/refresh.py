@@ -69,6 +69,13 @@ def build_marts(lines: DataFrame) -> dict:
     }
 
 
+def mart_schemas(spark: SparkSession) -> dict:
+    """The stored schema of each mart."""
+    lines = spark.createDataFrame([], FACT_SALES).select(*LINE_COLUMNS)
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return {name: _stamp(df, name, now).schema for name, df in build_marts(lines).items()}
+
+
 def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per stored mart: row count, units total and revenue total."""
     parts = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, demand, features, insights, marts, quality, reports
+from shelfwise.operators import approx, demand, features, insights, marts, quality, reports, supply
 from shelfwise.session import materialize, path_exists
 from shelfwise.sources import feed
 from shelfwise.sources.tables import Tables
@@ -267,7 +267,6 @@ def load_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_quality_report(Tables(spark, root).raw_sales())
 
 
-
 def weekly_category_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekly_category_trend(_sales(spark, root))
 
@@ -278,3 +277,36 @@ def region_sales_report(spark: SparkSession, root: str) -> DataFrame:
 
 def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
     return marts.month_end_stock(_sales(spark, root))
+
+
+def stock_out_trend(spark: SparkSession, root: str) -> DataFrame:
+    return marts.stock_out_trend(month_end_stock(spark, root))
+
+
+def stock_transfer_list(spark: SparkSession, root: str) -> DataFrame:
+    # The items are read twice, in need and as donors.
+    inventory = materialize(marts.inventory_summary(_sales(spark, root)), "inventory")
+    return supply.stock_transfer_list(inventory)
+
+
+def comparable_branch_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.comparable_branch_growth(_sales(spark, root), Tables(spark, root).branches())
+
+
+def month_factor_review(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return demand.month_factor_review(t.sales(), t.products(), t.branches(), t.month_factors())
+
+
+def master_data_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.master_data_audit(t.sales(), t.branches(), t.products())
+
+
+def branch_feed_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.branch_feed_completeness(_sales(spark, root), Tables(spark, root).branches())
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    lines = feed.typed_lines(Tables(spark, root).raw_sales().repartition("id"), with_audit=True).distinct()
+    return quality.month_close_restatement(lines)

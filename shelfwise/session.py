@@ -44,8 +44,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -70,14 +70,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def _status(spark: SparkSession, path: str, question: str) -> bool:
-    hadoop_path, store = _hadoop_path(spark, path)
-    return bool(getattr(store, question)(hadoop_path))
+    place, store = hadoop_path(spark, path)
+    return bool(getattr(store, question)(place))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """A path and the file system that Spark resolves it to."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and the file system that Spark resolves it to, as Java objects."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 #: The folder that staged tables go to while a block of discarded_stages runs.
@@ -104,7 +104,7 @@ def _staged(df: DataFrame, folder: str, name: str) -> DataFrame:
 def _session_stages(spark: SparkSession) -> str:
     """The folder of this application's staged tables, which goes when its JVM ends."""
     root = job_folder(spark, "stage", spark.sparkContext.applicationId)
-    folder, store = _hadoop_path(spark, root)
+    folder, store = hadoop_path(spark, root)
     if store.mkdirs(folder):
         store.deleteOnExit(folder)
     return root
@@ -116,7 +116,7 @@ def _deleted_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield root
     finally:
-        folder, store = _hadoop_path(spark, root)
+        folder, store = hadoop_path(spark, root)
         store.delete(folder, True)
 
 

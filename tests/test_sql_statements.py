@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from shelfwise.operators import demand_sql, features_sql, insights_sql, marts_sql, reports_sql
+from shelfwise.operators import demand_sql, features_sql, insights_sql, marts_sql, quality_sql, reports_sql
 from shelfwise.plans import loading, reports, streams
 from shelfwise.sources import loading_sql
 
@@ -27,6 +27,13 @@ CASES = {
     "latest_stock_alerts": (reports.latest_stock_alerts, reports_sql.LATEST_STOCK_ALERTS_SQL),
     "weekly_category_trend": (reports.weekly_category_trend, reports_sql.WEEKLY_CATEGORY_TREND_SQL),
     "region_sales_report": (reports.region_sales_report, reports_sql.REGION_SALES_REPORT_SQL),
+    "stock_out_trend": (reports.stock_out_trend, marts_sql.STOCK_OUT_TREND_SQL),
+    "stock_transfer_list": (reports.stock_transfer_list, marts_sql.STOCK_TRANSFER_LIST_SQL),
+    "comparable_branch_growth": (reports.comparable_branch_growth, reports_sql.COMPARABLE_BRANCH_GROWTH_SQL),
+    "month_factor_review": (reports.month_factor_review, demand_sql.MONTH_FACTOR_REVIEW_SQL),
+    "master_data_audit": (reports.master_data_audit, quality_sql.MASTER_DATA_AUDIT_SQL),
+    "branch_feed_completeness": (reports.branch_feed_completeness, quality_sql.BRANCH_FEED_COMPLETENESS_SQL),
+    "month_close_restatement": (reports.month_close_restatement, quality_sql.MONTH_CLOSE_RESTATEMENT_SQL),
     "month_end_stock": (reports.month_end_stock, marts_sql.MONTH_END_STOCK_SQL),
     "inventory_summary": (reports.inventory_summary, marts_sql.INVENTORY_SUMMARY_SQL),
     "product_velocity": (reports.product_velocity, marts_sql.PRODUCT_VELOCITY_SQL),
