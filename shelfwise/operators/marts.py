@@ -28,6 +28,7 @@ from shelfwise.functions.columns import (
     week_start,
 )
 from shelfwise.operators.aggregates import cents_sum, line_count, money_sum
+from shelfwise.sources.schemas import MONEY
 
 ITEM_KEYS = ("branch_id", "city", "product_id", "category")
 
@@ -63,6 +64,31 @@ def _item_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def item_months(sales: DataFrame) -> DataFrame:
+    """Partial totals of each item and month, from which :func:`inventory_of_months` makes the inventory mart."""
+    month = F.date_format("sale_date", "yyyy-MM").alias("sale_month")
+    return _summed(_item_daily(sales).select("*", month, F.lit(1).alias("days")), [*ITEM_KEYS, "sale_month"])
+
+
+def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds up partial totals that lie on different days; the latest part has the stock."""
+    return parts.groupBy(*keys).agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("days").alias("days"),
+        F.max_by("last_stock", "sale_date").alias("last_stock"),
+        F.max("sale_date").alias("sale_date"),
+    )
+
+
+def inventory_of_months(months: DataFrame) -> DataFrame:
+    """The inventory mart from the partial totals of all months."""
+    totals = _summed(months, list(ITEM_KEYS))
+    return _with_risk(totals.withColumnsRenamed({
+        "units": "total_units", "revenue": "total_revenue", "days": "selling_days", "last_stock": "current_stock"
+    }))
+
+
 def product_velocity(sales: DataFrame) -> DataFrame:
     """Units, revenue, distinct selling days and units per selling day (2 dp, ties to even)."""
     t = _item_totals(sales)
@@ -97,7 +123,10 @@ def inventory_summary(sales: DataFrame) -> DataFrame:
     Risk uses the rounded velocity: HIGH below 3 days of cover, MEDIUM below
     7, else LOW; velocity is floored at 0.1 units a day.
     """
-    t = _item_totals(sales)
+    return _with_risk(_item_totals(sales))
+
+
+def _with_risk(t: DataFrame) -> DataFrame:
     velocity = ratio_half_even(F.col("total_units"), F.col("selling_days"), 2)
     return t.select(
         *ITEM_KEYS,

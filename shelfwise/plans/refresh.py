@@ -4,9 +4,10 @@ Stored marts carry a surrogate ``mart_row_id`` and the run's ``computed_at``.
 The weekly and monthly marts are partitioned by month (``week_month`` = the
 month of the week's Monday; ``year``/``month``), so an incremental refresh
 rewrites only the months a batch touched, recomputed from the fact table's
-matching ``sale_month`` partitions.  The inventory mart is keyed by item over
-all history: items touched by the batch are recomputed from their lines and
-replace their old rows.
+matching ``sale_month`` partitions.  The inventory mart covers all history, so
+partial totals per item and month are stored beside it (``item_months``): a
+refresh replaces those of the touched months and adds all of them up, without
+reading the lines of any other month.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import marts
-from shelfwise.session import materialize, work_root
+from shelfwise.session import materialize, path_exists, work_root
 from shelfwise.sources import sinks
 from shelfwise.sources.schemas import FACT_SALES, LINE_COLUMNS
 
+#: Partial totals of the inventory mart, partitioned by sale_month.
+ITEM_MONTHS = "item_months"
+
 MART_NAMES = ("inventory_summary", "weekly_aggregates", "monthly_aggregates")
 
 #: Stored partition columns of each mart.
@@ -105,6 +109,7 @@ def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     work_root(spark)
     computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     shared = materialize(lines.select(*LINE_COLUMNS), "mart_lines")
+    sinks.replace_table(marts.item_months(shared), f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
     for name, df in build_marts(shared).items():
         sinks.replace_table(_stamp(df, name, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
 
@@ -129,15 +134,15 @@ def refresh_after_merge(
       fact partitions they read (a week's lines can lie in the month before
       or after its Monday's month) and written with dynamic partition
       overwrite;
-    * inventory: the items with lines in the touched months are recomputed
-      from all their lines and replace their old rows.
+    * inventory: the touched months' partial totals are replaced and those of
+      all months added up.
 
     The result equals a full rebuild over the merged fact table; rerunning it
     changes nothing.  Returns the mart summary.
     """
     work_root(spark)
     paths = mart_paths(warehouse)
-    if not all(sinks.read_table(spark, p) is not None for p in paths.values()):
+    if not all(path_exists(spark, p) for p in (*paths.values(), f"{warehouse}/{ITEM_MONTHS}")):
         return refresh_marts_from_fact(spark, fact_path, warehouse, computed_at)
     months = [r[0] for r in batch.select("sale_month").distinct().collect()]
     if not months:
@@ -166,12 +171,10 @@ def refresh_after_merge(
     weekly = weekly.where(F.col("week_month").isin(touched_weeks))
     sinks.replace_partitions(_stamp(weekly, "weekly_aggregates", computed_at), paths["weekly_aggregates"], ("week_month",))
 
-    # Inventory: recompute the items that received lines, over all history.
-    items = batch.select(*marts.ITEM_KEYS).distinct()
-    item_lines = fact.select(*LINE_COLUMNS).join(items, list(marts.ITEM_KEYS), "left_semi")
-    fresh = _stamp(marts.inventory_summary(item_lines), "inventory_summary", computed_at)
-    old = spark.read.parquet(paths["inventory_summary"])
-    kept = old.join(items, list(marts.ITEM_KEYS), "left_anti")
-    merged = materialize(kept.unionByName(fresh.select(*old.columns)), "inventory")
-    sinks.replace_table(merged, paths["inventory_summary"])
+    # Inventory: new partial totals for the touched months, then the sum of all months.
+    partial = marts.item_months(month_lines)
+    sinks.replace_partitions(partial, f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
+    stored = spark.read.schema(partial.schema).parquet(f"{warehouse}/{ITEM_MONTHS}")
+    inventory = _stamp(marts.inventory_of_months(stored), "inventory_summary", computed_at)
+    sinks.replace_table(inventory, paths["inventory_summary"])
     return mart_summary(spark, warehouse)

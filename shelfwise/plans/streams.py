@@ -35,3 +35,10 @@ def stream_daily_branch_totals(spark: SparkSession, root: str, out_dir: str | No
 def stream_latest_stock(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Latest stock snapshot per item maintained by the stream."""
     return ingest.latest_stock(spark, _run(spark, root, out_dir))
+
+
+def stream_table_compaction(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per month of the streamed fact table, after its small files were merged: totals and the number of files."""
+    layout = _run(spark, root, out_dir)
+    ingest.compact_all(spark, layout)
+    return ingest.month_files(spark, layout)

@@ -1,6 +1,7 @@
 """Jobs that keep state: empty input, retries after a stop, tables in several files, changed data."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -58,6 +59,25 @@ def test_refresh_after_a_stop_between_merge_and_refresh(spark, sf01, scratch):
         assert stored.select("mart_row_id").distinct().count() == stored.count()
 
 
+def test_refresh_reads_no_lines_of_other_months(spark, scratch):
+    """A late line updates all marts although the fact table's other months are out of reach."""
+    days = ("2024-01-30", "2024-03-15", "2024-06-03")
+    first, late = [line(i, day) for i, day in enumerate(days)], [line(9, "2024-06-04"), line(10, "2024-06-03")]
+    fact, quarantine = f"{scratch}/fact_sales", f"{scratch}/quarantine"
+    loading.load_fact_table(raw_lines(spark, first), fact, quarantine, load_time=T)
+    refresh.refresh_marts_from_fact(spark, fact, scratch)
+    merged = loading.merge_batch(spark, raw_lines(spark, late), fact, quarantine)
+    refresh.refresh_all(feed.valid_lines(raw_lines(spark, first + late)), f"{scratch}/full")
+    for month in ("2024-01", "2024-03"):
+        os.rename(f"{fact}/sale_month={month}", f"{scratch}/hidden-{month}")
+    spark.catalog.refreshByPath(fact)
+    for _ in range(2):
+        refresh.refresh_after_merge(spark, fact, scratch, merged["lines"])
+        for name in refresh.MART_NAMES:
+            found, want = (spark.read.parquet(f"{d}/{name}").drop("computed_at") for d in (scratch, f"{scratch}/full"))
+            assert sorted(found.collect()) == sorted(want.select(found.columns).collect()), name
+
+
 def test_merged_window_matches_its_statement(spark, sf01):
     columns, found = rows_of_spark(incremental.merge_sales_batch(spark, sf01))
     _, want = rows_of_duck(duck(sf01), loading_sql.MERGE_SALES_BATCH_SQL, columns)

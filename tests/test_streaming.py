@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import marts
@@ -90,3 +91,50 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     totals = sorted(ingest.daily_branch_totals(spark, layout).collect())
     ingest.process_batch(layout, raw_lines(spark, parts[2]), 2)
     assert sorted(ingest.daily_branch_totals(spark, layout).collect()) == totals
+
+
+def _monthly_parts(batches, per_batch=6):
+    """Batches of lines in two months, each with a copy of the batch before."""
+    t, rows = dt.datetime(2024, 3, 2, 1, 0), []
+    for b in range(batches):
+        ids = range(b * per_batch, (b + 1) * per_batch)
+        new = [(i, f"B{i % 3}", "Alpha", "P1", "Toys", i, 1.0 * i, 5, f"2024-0{i % 2 + 3}-01", t) for i in ids]
+        rows.append(new + (rows[-1][:1] if rows else []))
+    return rows
+
+
+def _ids(spark, layout):
+    return sorted(r["id"] for r in ingest.fact_table(spark, layout).collect())
+
+
+def test_compaction_bounds_files_and_keeps_every_row_once(spark, scratch):
+    layout, parts = ingest.StreamLayout(f"{scratch}/out"), _monthly_parts(7)
+    for i, rows in enumerate(parts):
+        ingest.process_batch(layout, raw_lines(spark, rows), i, compact_every=3)
+        assert _ids(spark, layout) == list(range(6 * (i + 1)))
+    assert all(r.data_files > 1 for r in ingest.month_files(spark, layout).collect())
+    for _ in range(2):
+        ingest.compact_all(spark, layout)
+        months = ingest.month_files(spark, layout).collect()
+        assert {(r.sale_month, r.lines, r.data_files) for r in months} == {("2024-03", 21, 1), ("2024-04", 21, 1)}
+    ingest.process_batch(layout, raw_lines(spark, parts[6]), 6, compact_every=3)
+    ingest.process_batch(layout, raw_lines(spark, parts[0]), 7, compact_every=3)
+    assert _ids(spark, layout) == list(range(42))
+
+
+def test_a_compaction_that_stops_before_its_manifest_is_done_again(spark, scratch, monkeypatch):
+    layout, parts = ingest.StreamLayout(f"{scratch}/out"), _monthly_parts(4)
+    for i, rows in enumerate(parts[:3]):
+        ingest.process_batch(layout, raw_lines(spark, rows), i)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "_merged_months", stop)
+        patch.setattr(ingest, "MANIFEST", "not a schema")
+        with pytest.raises(Exception):
+            ingest.compact(spark, layout, 2)
+    assert os.listdir(layout.merged) and _ids(spark, layout) == list(range(18))
+    ingest.process_batch(layout, raw_lines(spark, parts[3]), 3, compact_every=3)
+    assert os.path.exists(f"{layout.manifests}/upto_batch=2/_SUCCESS") and _ids(spark, layout) == list(range(24))
