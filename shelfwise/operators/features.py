@@ -17,6 +17,9 @@ from shelfwise.functions.columns import day_of_week, iso_week
 
 SERIES_KEYS = ("branch_id", "product_id")
 
+#: The columns that series features are made from.
+SERIES_INPUT = ("id", *SERIES_KEYS, "category", "sale_date", "units_sold")
+
 #: The twelve model features, in the order the models consume them.
 FEATURES = (
     "day_of_week",
@@ -177,7 +180,7 @@ def feature_table(
     ``category`` for the model's encoders.
     """
     codes = label_codes(sales) if codes is None else codes
-    base = ["id", "branch_id", "product_id", "category", "sale_date", "units_sold"]
+    base = list(SERIES_INPUT)
     series = ["lag_7_units", "lag_14_units", "rolling_7_mean", "rolling_14_mean", "rolling_7_std"]
     units = F.col("units_sold")
     with_series = _series_columns(

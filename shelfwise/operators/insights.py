@@ -174,26 +174,17 @@ def _category_order(pair_totals: DataFrame) -> DataFrame:
 def city_category_matrix(sales: DataFrame) -> DataFrame:
     """City x category revenue in long form, every pair present, zero-filled.
 
-    The pairs with lines are aggregated in parallel; the grid is completed by
-    pivoting city rows over the (few) categories and unpivoting back, so no
-    cross product of inputs is formed.  ``category_order`` ranks categories by
-    chain-wide revenue (ties by name).
+    Lines are summed per pair once.  Every city then gets the list of all
+    categories, which is one row, and looks its revenue up.  ``category_order``
+    ranks categories by chain-wide revenue (ties by name).
     """
     pairs = sales.groupBy("city", "category").agg(money_sum().alias("revenue"))
-    order = _category_order(pairs)
-    codes = [r[0] for r in order.select("category_order").orderBy("category_order").collect()]
-    coded = pairs.join(F.broadcast(order), "category")
-    wide = coded.groupBy("city").pivot("category_order", codes).agg(F.first("revenue"))
-    if not codes:
-        return pairs.select(
-            "city", "category", "revenue", F.lit(None).cast("int").alias("category_order")
-        ).limit(0)
-    long = wide.unpivot("city", [str(c) for c in codes], "category_order", "revenue")
-    return long.select(
-        "city",
-        F.col("category_order").cast("int").alias("category_order"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
-    ).join(F.broadcast(order), "category_order").select("city", "category", "revenue", "category_order")
+    categories = _category_order(pairs).agg(F.array_sort(F.collect_list(F.struct("category_order", "category")))).scalar()
+    of_city = F.map_from_entries(F.collect_list(F.struct("category", "revenue")))
+    cities = pairs.groupBy("city").agg(of_city.alias("revenues")).withColumn("categories", categories)
+    grid = cities.select("city", "revenues", F.inline("categories"))
+    revenue = F.coalesce(F.try_element_at("revenues", "category"), F.lit(0)).cast("decimal(18,2)")
+    return grid.select("city", "category", revenue.alias("revenue"), "category_order")
 
 
 def city_category_pivot(sales: DataFrame) -> DataFrame:
@@ -215,47 +206,32 @@ def city_category_pivot(sales: DataFrame) -> DataFrame:
 def dashboard_kpi_cube(sales: DataFrame) -> DataFrame:
     """KPI tiles for every (city or All) x (category or All) choice, including empty pairs.
 
-    One ``cube`` pass aggregates every choice with lines; the empty pairs are
-    filled by pivoting city choices over the category choices and unpivoting.
+    Lines are summed per city and category once; the other choices are sums
+    of those.  Each city then gets a tile for every category that any city has.
     A null city or category means 'All'.
     """
-    measures = [
+    measures = ["matched_lines", "total_revenue", "total_units", "_stock"]
+    pairs = sales.groupBy("city", "category").agg(
         line_count().alias("matched_lines"),
         F.sum("revenue").alias("total_revenue"),
         F.sum("units_sold").alias("total_units"),
         F.sum("stock_remaining").alias("_stock"),
-    ]
-    # The (All, All) tile comes from a global aggregate, which has a row even
-    # over no lines; the cube supplies the other choices.
-    cube = (
-        sales.cube("city", "category")
-        .agg(*measures, F.grouping_id().alias("_gid"))
-        .where(F.col("_gid") != 3)
-        .drop("_gid")
     )
-    everything = sales.agg(*measures).select(
-        F.lit(None).cast("string").alias("city"),
-        F.lit(None).cast("string").alias("category"),
-        "matched_lines",
-        "total_revenue",
-        "total_units",
-        "_stock",
-    )
-    cube = cube.unionByName(everything)
-    cats = sales.select("category").distinct()
-    w = Window.orderBy("category")
-    cat_codes = cats.select("category", F.row_number().over(w).cast("int").alias("_code"))
-    codes = [r[0] for r in cat_codes.select("_code").orderBy("_code").collect()]
-    all_code = len(codes) + 1
-    coded = cube.join(F.broadcast(cat_codes), "category", "left").withColumn(
-        "_code", F.coalesce(F.col("_code"), F.lit(all_code))
-    )
-    metrics = F.struct("matched_lines", "total_revenue", "total_units", "_stock")
-    all_codes = codes + [all_code]
-    wide = coded.groupBy("city").pivot("_code", all_codes).agg(F.first(metrics))
-    long = wide.unpivot("city", [str(c) for c in all_codes], "_code", "m")
-    named = long.withColumn("_code", F.col("_code").cast("int")).join(
-        F.broadcast(cat_codes), "_code", "left"
+    sums = [F.sum(m).alias(m) for m in measures]
+    city, category = F.col("city"), F.col("category")
+    tiles = pairs.groupingSets([[city, category], [city], [category]], "city", "category").agg(*sums)
+    # A global sum has a row even over no lines.
+    everything = pairs.agg(*sums).select(*(F.lit(None).cast("string").alias(c) for c in ("city", "category")), *measures)
+    # Map keys can't be null, so a category is marked and 'All' is empty.
+    key = F.coalesce(F.concat(F.lit("="), "category"), F.lit(""))
+    of_city = F.map_from_entries(F.collect_list(F.struct(key, F.struct(*measures))))
+    cities = tiles.unionByName(everything).groupBy("city").agg(of_city.alias("tiles"))
+    # One row per city.
+    keys = F.array_distinct(F.flatten(F.collect_list(F.map_keys("tiles")).over(Window.partitionBy())))
+    named = cities.withColumn("keys", keys).select("city", "tiles", F.explode("keys").alias("key")).select(
+        "city",
+        F.when(F.col("key") != "", F.substring("key", 2, 2**31 - 1)).alias("category"),
+        F.try_element_at("tiles", "key").alias("m"),
     )
     n = F.coalesce(F.col("m.matched_lines"), F.lit(0)).cast("long")
     return named.select(

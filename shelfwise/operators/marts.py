@@ -15,7 +15,7 @@ the latest snapshot come out of the same two hash aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
@@ -175,34 +175,26 @@ def weekly_aggregates(sales: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_metrics(sales: DataFrame) -> DataFrame:
-    """Per (branch, city, year, month, category): totals, units per selling day, mean stock, month name."""
-    daily = (
-        sales.select(
-            "branch_id",
-            "city",
-            F.year("sale_date").alias("year"),
-            F.month("sale_date").alias("month"),
-            "category",
-            "sale_date",
-            "units_sold",
-            "revenue",
-            "stock_remaining",
-        )
-        .groupBy("branch_id", "city", "year", "month", "category", "sale_date")
-        .agg(
-            F.sum("units_sold").alias("units"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("stock_remaining").alias("stock"),
-            line_count().alias("lines"),
-        )
+def _category_days(sales: DataFrame) -> DataFrame:
+    """Per (branch, city, category, day): units, revenue, stock sum and lines, with the day's year and month."""
+    days = sales.groupBy("branch_id", "city", "category", "sale_date").agg(
+        F.sum("units_sold").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("stock_remaining").alias("stock"),
+        line_count().alias("lines"),
     )
-    agg = daily.groupBy("branch_id", "city", "year", "month", "category").agg(
+    return days.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+
+
+def _month_metrics(days: DataFrame, *further: Column) -> DataFrame:
+    """Adds up category days to months; ``further`` aggregates come last."""
+    agg = days.groupBy("branch_id", "city", "year", "month", "category").agg(
         F.sum("units").alias("total_units"),
         money_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("_days"),
         F.sum("stock").alias("_stock"),
         F.sum("lines").alias("_lines"),
+        *further,
     )
     return agg.select(
         "branch_id",
@@ -215,9 +207,15 @@ def monthly_category_metrics(sales: DataFrame) -> DataFrame:
         "total_revenue",
         ratio_half_even(F.col("total_units"), F.col("_days"), 2).alias("avg_daily_units"),
         ratio_half_even(F.col("_stock"), F.col("_lines"), 1).alias("avg_stock"),
+        *agg.columns[10:],
     )
 
 
+def monthly_category_metrics(sales: DataFrame) -> DataFrame:
+    """Per (branch, city, year, month, category): totals, units per selling day, mean stock, month name."""
+    return _month_metrics(_category_days(sales))
+
+
 def monthly_peak_day(sales: DataFrame) -> DataFrame:
     """Each branch-month's highest-revenue day over all categories; the earliest day wins a tie."""
     daily = sales.groupBy("branch_id", "sale_date").agg(money_sum().alias("day_revenue"))
@@ -246,24 +244,16 @@ def monthly_aggregates(sales: DataFrame) -> DataFrame:
     """Monthly category metrics, each row carrying its branch-month's peak day.
 
     The peak is branch-wide, so it repeats on every category row and can
-    exceed the row's own revenue.  The peak table has one row per
-    branch-month; AQE broadcasts it when small.
+    exceed the row's own revenue.  Both come from the same category days,
+    dealt out by branch and month once; the windows run over those days.
     """
-    metrics = monthly_category_metrics(sales)
-    peaks = monthly_peak_day(sales)
-    return metrics.join(peaks, ["branch_id", "year", "month"], "left").select(
-        "branch_id",
-        "city",
-        "year",
-        "month",
-        "category",
-        "month_name",
-        "total_units",
-        "total_revenue",
-        "avg_daily_units",
-        "avg_stock",
-        "peak_day",
-        "peak_revenue",
+    month = ["branch_id", "year", "month"]
+    days = _category_days(sales).repartition(*month)
+    days = days.withColumn("_day", F.sum("revenue").over(Window.partitionBy(*month, "sale_date")))
+    best = Window.partitionBy(*month).orderBy(F.desc("_day"), "sale_date")
+    days = days.withColumns({"_peak": F.first("sale_date").over(best), "_peak_revenue": F.first("_day").over(best)})
+    return _month_metrics(
+        days, F.max("_peak").alias("peak_day"), F.max("_peak_revenue").cast(MONEY).alias("peak_revenue")
     )
 
 

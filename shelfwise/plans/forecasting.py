@@ -43,9 +43,10 @@ class ForecastRun:
         self.forest_params = forest_params
         work_root(spark)
         tables = Tables(spark, root)
-        codes = materialize(feat.label_codes(tables.valid_copies()), "label_codes")
+        lines = materialize(tables.sales().select(*feat.SERIES_INPUT), "series_lines")
+        codes = materialize(feat.label_codes(lines), "label_codes")
         self.labels = fc.encoder_labels(codes)
-        table = feat.feature_table(tables.sales(), include_current=not leak_free, codes=codes)
+        table = feat.feature_table(lines, include_current=not leak_free, codes=codes)
         if split == "random":
             table = feat.train_test_split(table)
         elif split == "chronological":
@@ -75,6 +76,10 @@ class ForecastRun:
             return self._models[name]
 
     def models(self) -> fc.DemandModels:
+        """Both models; if neither was fitted before, they share one layout of the training rows."""
+        with self._lock:
+            if not self._models:
+                self._models = fc.fit_models(self.train, self.labels, self.forest_params).by_name()
         return fc.DemandModels(linear=self.model(MODEL_LINEAR), forest=self.model(MODEL_FOREST), labels=self.labels)
 
     def predictions(self) -> DataFrame:
@@ -104,7 +109,7 @@ def model_comparison(spark: SparkSession, root: str, run: ForecastRun | None = N
 
 
 def feature_importance(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
-    return fc.feature_importance(spark, (run or ForecastRun(spark, root)).models())
+    return fc.feature_importance(spark, (run or ForecastRun(spark, root)).model(MODEL_FOREST))
 
 
 def actual_vs_predicted(spark: SparkSession, root: str, run: ForecastRun | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ def forecast_training_run(spark: SparkSession, root: str, out_dir: str | None =
     out_dir = out_dir or fresh_folder(spark, "training")
     models = run.models()
     fc.save_models(models, f"{out_dir}/models")
-    sinks.replace_table(fc.feature_importance(spark, models), f"{out_dir}/feature_importance")
+    sinks.replace_table(fc.feature_importance(spark, models.forest), f"{out_dir}/feature_importance")
     sinks.replace_table(run.predictions(), f"{out_dir}/test_predictions")
     predictions = spark.read.parquet(f"{out_dir}/test_predictions")
     metrics = fc.regression_metrics(predictions)

@@ -25,10 +25,16 @@ def _codes(spark: SparkSession, root: str) -> DataFrame:
     return features.label_codes(Tables(spark, root).valid_copies())
 
 
+def _series_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The few columns that series features need, written out: they are read several times, the feed only once."""
+    return materialize(_sales(spark, root).select(*features.SERIES_INPUT), "series_lines")
+
+
 def _features(spark: SparkSession, root: str, include_current: bool = True) -> DataFrame:
+    lines = _series_lines(spark, root)
     # Written out, the codes have a known size, by which Spark chooses the join.
-    codes = materialize(_codes(spark, root), "label_codes")
-    return features.feature_table(_sales(spark, root), include_current, codes=codes)
+    codes = materialize(features.label_codes(lines), "label_codes")
+    return features.feature_table(lines, include_current, codes=codes)
 
 
 # Reports and views -------------------------------------------------------
@@ -231,11 +237,11 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.lag_features(_sales(spark, root))
+    return features.lag_features(_series_lines(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.rolling_features(_sales(spark, root))
+    return features.rolling_features(_series_lines(spark, root))
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
