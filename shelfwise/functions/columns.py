@@ -8,6 +8,8 @@ while ``num / den`` rounded from integers has one right answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ __all__ = [
     "cents",
     "ratio_half_up",
     "ratio_half_even",
-    "round_half_up",
-    "round_half_even",
     "monday_week_text",
     "iso_week",
     "week_start",
@@ -108,19 +108,20 @@ def _pmod_div(t: Column, d: Column) -> Column:
     return ((t - F.pmod(t, d)) / d).cast(_DEC)
 
 
+def _rounded_ratio(num: Column, den: Column, places: int, quotient: Callable[[Column, Column], Column]) -> Column:
+    """Rounds ``num / den`` by its magnitude, so that negative divisors round as positive ones do."""
+    n, d, scale = num.cast(_DEC), den.cast(_DEC), 10**places
+    value = F.signum(n) * F.signum(d) * quotient(F.abs(n) * scale, F.abs(d)).cast("double") / scale
+    return F.when(d != 0, value + F.lit(0.0))
+
+
 def ratio_half_up(num: Column, den: Column, places: int) -> Column:
     """``num / den`` rounded to ``places`` decimals, ties away from zero.
 
     ``num`` and ``den`` are integral (long, or decimal with scale 0 such as
-    cents); null when ``den`` is null or not positive.  Returns a double.
+    cents); null when ``den`` is null or zero.  Returns a double.
     """
-    scale = 10**places
-    n = num.cast(_DEC)
-    d = den.cast(_DEC)
-    t = F.abs(n) * (2 * scale) + d
-    q = _pmod_div(t, d * 2)
-    value = (F.signum(n) * q.cast("double")) / scale
-    return F.when(d > 0, value + F.lit(0.0))
+    return _rounded_ratio(num, den, places, lambda n, d: _pmod_div(n * 2 + d, d * 2))
 
 
 def ratio_half_even(num: Column, den: Column, places: int) -> Column:
@@ -128,27 +129,14 @@ def ratio_half_even(num: Column, den: Column, places: int) -> Column:
 
     Same inputs as :func:`ratio_half_up`.
     """
-    scale = 10**places
-    n = num.cast(_DEC)
-    d = den.cast(_DEC)
-    t = F.abs(n) * scale
-    r = F.pmod(t, d)
-    q0 = ((t - r) / d).cast(_DEC)
-    bump = F.when(r * 2 > d, 1).when((r * 2 == d) & (F.pmod(q0, F.lit(2)) == 1), 1).otherwise(0)
-    value = (F.signum(n) * (q0 + bump).cast("double")) / scale
-    return F.when(d > 0, value + F.lit(0.0))
-
-
-def round_half_up(x: Column, places: int) -> Column:
-    """Round a double to ``places`` decimals, ties away from zero."""
-    scale = 10**places
-    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
-
-
-def round_half_even(x: Column, places: int) -> Column:
-    """Round a double to ``places`` decimals, ties to even."""
-    scale = 10**places
-    return F.rint(x * scale) / scale
+
+    def quotient(n: Column, d: Column) -> Column:
+        rest = F.pmod(n, d)
+        whole = ((n - rest) / d).cast(_DEC)
+        odd_tie = (rest * 2 == d) & (F.pmod(whole, F.lit(2)) == 1)
+        return whole + F.when((rest * 2 > d) | odd_tie, 1).otherwise(0)
+
+    return _rounded_ratio(num, den, places, quotient)
 
 
 def monday_week_text(d: Column) -> Column:

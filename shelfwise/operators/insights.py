@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
-    cents,
     is_weekend,
     ratio_half_even,
     week_start,

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
     STOCK_TIERS,
-    cents,
     cover_risk,
     days_of_cover,
     iso_week,
@@ -338,7 +337,6 @@ def restock_priority(inventory: DataFrame, per_branch: int = 10) -> DataFrame:
 __all__ = [
     "ITEM_KEYS",
     "RISK_LEVELS",
-    "cents",
     "product_velocity",
     "latest_stock",
     "inventory_summary",

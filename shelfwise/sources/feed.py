@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import parse_iso_date, valid_iso_date
-from shelfwise.sources.schemas import FACT_COLUMNS, LINE_COLUMNS, MONEY, RAW_SALES, REQUIRED_FIELDS
+from shelfwise.sources.schemas import FACT_COLUMNS, MONEY, RAW_SALES, REQUIRED_FIELDS
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -76,13 +76,11 @@ def valid_lines(raw: DataFrame, cluster_by: tuple[str, ...] = ("id",)) -> DataFr
     Columns: ``id`` and the eight business columns (see
     :data:`~shelfwise.sources.schemas.LINE_COLUMNS`).
 
-    The raw lines are hashed by ``cluster_by`` straight after the scan, and
-    validation, typing and de-duplication run after that one shuffle.  Copies
-    of an id agree on every column, so any clustering keeps them together:
-    by ``id`` (the default) partitions are even whatever the key skew; by the
-    series keys the per-series windows reuse the same shuffle.  Doing the
-    per-row work after the shuffle also keeps it parallel when the input
-    arrives in few, large files.
+    Lines are hashed by ``cluster_by``; validation and typing run wherever
+    Spark places them around that one shuffle, de-duplication after it.
+    Copies of an id agree on every column, so any clustering keeps them
+    together: by ``id`` (the default) partitions are even whatever the key
+    skew; by the series keys the per-series windows reuse the same shuffle.
     """
     return typed_lines(raw.repartition(*cluster_by)).distinct()
 
@@ -139,7 +137,3 @@ def conform_lines(raw: DataFrame, strict: bool = False) -> DataFrame:
         "created_at",
         checked.alias("reject_reason"),
     )
-
-
-def line_columns() -> tuple[str, ...]:
-    return LINE_COLUMNS

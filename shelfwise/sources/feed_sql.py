@@ -40,21 +40,18 @@ def cents(expr: str) -> str:
 def ratio_half_up(num: str, den: str, places: int) -> str:
     """SQL for ``num / den`` rounded to ``places`` decimals, ties away from zero."""
     s = 10**places
-    n = f"CAST(({num}) AS HUGEINT)"
-    d = f"CAST(({den}) AS HUGEINT)"
-    return f"(CASE WHEN {d} > 0 THEN sign({n}) * CAST((abs({n}) * {2 * s} + {d}) // ({d} * 2) AS DOUBLE) / {s} END)"
+    n, d = f"CAST(({num}) AS HUGEINT)", f"CAST(({den}) AS HUGEINT)"
+    rounded = f"CAST((abs({n}) * {2 * s} + abs({d})) // (abs({d}) * 2) AS DOUBLE)"
+    return f"(CASE WHEN {d} <> 0 THEN sign({n}) * sign({d}) * {rounded} / {s} END)"
 
 
 def ratio_half_even(num: str, den: str, places: int) -> str:
     """SQL for ``num / den`` rounded to ``places`` decimals, ties to even."""
     s = 10**places
-    n = f"CAST(({num}) AS HUGEINT)"
-    d = f"CAST(({den}) AS HUGEINT)"
-    t = f"(abs({n}) * {s})"
-    q0 = f"({t} // {d})"
-    r = f"({t} % {d})"
-    bump = f"(CASE WHEN 2 * {r} > {d} THEN 1 WHEN 2 * {r} = {d} AND {q0} % 2 = 1 THEN 1 ELSE 0 END)"
-    return f"(CASE WHEN {d} > 0 THEN sign({n}) * CAST({q0} + {bump} AS DOUBLE) / {s} END)"
+    n, d = f"CAST(({num}) AS HUGEINT)", f"abs(CAST(({den}) AS HUGEINT))"
+    whole, rest = f"(abs({n}) * {s} // {d})", f"(abs({n}) * {s} % {d})"
+    bump = f"(CASE WHEN 2 * {rest} > {d} OR (2 * {rest} = {d} AND {whole} % 2 = 1) THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN {d} > 0 THEN sign({n}) * sign({den}) * CAST({whole} + {bump} AS DOUBLE) / {s} END)"
 
 
 def with_valid(body: str, *ctes: str) -> str:

@@ -15,6 +15,8 @@ def test_rounding_ties(spark):
     assert one(spark, C.ratio_half_even(F.lit(135), F.lit(1000), 2)) == 0.14
     assert one(spark, C.ratio_half_up(F.lit(-125), F.lit(1000), 2)) == -0.13
     assert one(spark, C.ratio_half_up(F.lit(1), F.lit(0), 2)) is None
+    assert one(spark, C.ratio_half_up(F.lit(125), F.lit(-1000), 2)) == -0.13
+    assert one(spark, C.ratio_half_even(F.lit(-125), F.lit(-1000), 2)) == 0.12
     assert one(spark, C.ratio_half_up(F.lit(1), F.lit(None).cast("long"), 2)) is None
     assert one(spark, C.ratio_half_up(F.lit(2675), F.lit(1000), 2)) == 2.68
     assert one(spark, C.ratio_half_even(F.lit(25), F.lit(10), 0)) == 2.0
