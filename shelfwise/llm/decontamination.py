@@ -16,6 +16,8 @@ from shelfwise.llm.text import whole_texts
 
 WORD = re.compile(r"[^\W_]+")
 MATCH = "doc_id long, item_id long, start long, end long, edits long, similarity double"
+#: Row of the text, item id, first word, end word, edits and similarity.
+Passage = tuple[int, int, int, int, int, float]
 #: Embedded positions that make up one key.
 SAMPLED = 2
 
@@ -216,6 +218,19 @@ class PassageIndex:
                 # Other copies in the region, before or after, are passages of their own.
                 spans += [[lo, start], [end, hi]]
 
+    def search(self, texts: list[list[str]]) -> Iterator[Passage]:
+        """Passages of the items in texts given as their words."""
+        code = self.vocabulary.get
+        coded = [[code(word, 0) for word in words] for words in texts]
+        tokens, starts = self.joined(coded)
+        found: dict[int, list[tuple[int, int]]] = {}
+        for start, item in self.candidates(tokens):
+            row = int(np.searchsorted(starts, start, "right")) - 1
+            found.setdefault(row, []).append((start - int(starts[row]), item))
+        for row, candidates in sorted(found.items()):
+            for item, first, end, edits in self.matches(coded[row], candidates):
+                yield row, self.ids[item], first, end, edits, 1 - edits / len(self.items[item])
+
 
 @dataclass
 class ShortItems:
@@ -234,6 +249,11 @@ class ShortItems:
                     free[item] = at + size
                     yield item, at
 
+    def search(self, texts: list[list[str]]) -> Iterator[Passage]:
+        for row, words in enumerate(texts):
+            for item, at in self.matches(words):
+                yield from ((row, item_id, at, at + len(item), 0, 1.0) for item_id in self.ids[item])
+
 
 def indexes(
     benchmark: DataFrame, block_bytes: int, min_words: int, similarity: float, recall: float
@@ -282,55 +302,33 @@ def benchmark_matches(
     Returns one row per passage: doc_id, item_id, start and end (code points),
     edits and similarity.  Clean documents have no rows.  Null texts and items
     hold nothing; items of fewer than ``min_words`` words match only word for
-    word.  A benchmark of any size is searched in blocks of
-    ``block_bytes``.
-    """
-    texts = whole_texts(docs, id_col, text_col).select(F.col("doc_id").cast("long"), "text")
-    found = docs.sparkSession.createDataFrame([], MATCH)
-    for index in indexes(benchmark, block_bytes, min_words, similarity, recall):
-        search = search_short if isinstance(index, ShortItems) else search_with
-        found = found.unionByName(texts.mapInPandas(search(docs.sparkSession.sparkContext.broadcast(index)), MATCH))
-    return found
-
-
-def search_short(shared):
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items: ShortItems = shared.value
-        for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                words, spans = WORD.findall(text.lower()), None
-                for item, at in items.matches(words):
-                    spans = spans or [m.span() for m in WORD.finditer(text)]
-                    place = (spans[at][0], spans[at + len(item) - 1][1]) if len(spans) == len(words) else (0, len(text))
-                    rows += [(doc_id, item_id, *place, 0, 1.0) for item_id in items.ids[item]]
-            made = pd.DataFrame(rows, columns=[c.split()[0] for c in MATCH.split(", ")])
-            yield made.astype({"doc_id": "Int64", "item_id": "Int64"})
-
-    return search
+    word.  Rows that repeat an id or a whole row are searched like any other.
+    ``similarity`` must be above 0.5: below, edits could change every word
+    that ties a passage to its item.
 
+    The benchmark is indexed in blocks of ``block_bytes``, which all tasks
+    get.  Every text is read and split into words once, whatever their number.
+    """
+    if not 0.5 < similarity <= 1:
+        raise ValueError("similarity must be above 0.5 and at most 1")
+    share = docs.sparkSession.sparkContext.broadcast
+    blocks = [share(index) for index in indexes(benchmark, block_bytes, min_words, similarity, recall)]
 
-def search_with(shared):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index: PassageIndex = shared.value
-        code = index.vocabulary.get
         for frame in frames:
-            coded = [[code(w, 0) for w in WORD.findall(t.lower())] for t in frame["text"]]
-            tokens, starts = index.joined(coded)
-            found: dict[int, list[tuple[int, int]]] = {}
-            for start, item in index.candidates(tokens):
-                row = int(np.searchsorted(starts, start, "right")) - 1
-                found.setdefault(row, []).append((start - int(starts[row]), item))
-            rows = []
-            for row, candidates in sorted(found.items()):
-                spans = None
-                for item, first, end, edits in index.matches(coded[row], candidates):
+            texts, rows = [WORD.findall(text.lower()) for text in frame["text"]], []
+            for block in blocks:
+                places: dict[int, list[tuple[int, int]]] = {}
+                for row, item, first, end, edits, alike in block.value.search(texts):
                     text = frame["text"].iloc[row]
-                    spans = spans or [m.span() for m in WORD.finditer(text)]
-                    size = len(index.items[item])
-                    place = (spans[first][0], spans[end - 1][1]) if len(spans) == len(coded[row]) else (0, len(text))
-                    rows.append((frame["doc_id"].iloc[row], index.ids[item], *place, edits, 1 - edits / size))
+                    if row not in places:
+                        places[row] = [m.span() for m in WORD.finditer(text)]
+                    spans = places[row]
+                    # Lower-casing can change the number of words; then the whole text is the place.
+                    place = (spans[first][0], spans[end - 1][1]) if len(spans) == len(texts[row]) else (0, len(text))
+                    rows.append((frame["doc_id"].iloc[row], item, *place, edits, alike))
             made = pd.DataFrame(rows, columns=[c.split()[0] for c in MATCH.split(", ")])
             yield made.astype({"doc_id": "Int64", "item_id": "Int64"})
 
-    return search
+    texts = whole_texts(docs, id_col, text_col).select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInPandas(search, MATCH)

@@ -19,12 +19,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.numbering import with_running_total
 from shelfwise.session import materialize
 
 RECORD_URN = "urn:x-page:"
 MANIFEST = "manifest.parquet"
-#: Sampled ids for each shard boundary; the sample on Spark's driver has this times the shards.
-IDS_PER_BOUNDARY = 50
 ENTRY = "shard int, name string, staged string, records long, bytes long"
 RECORD = (
     "page_id long, record_type string, refers_to long, url string, payload_digest string, payload_bytes long, payload binary"
@@ -100,13 +99,16 @@ def revisits(sized: DataFrame, min_bytes: int) -> DataFrame:
     ).distinct()
 
 
-def shard_starts(sized: DataFrame, shards: int) -> list[float]:
-    """Ids at which shards begin, from a sample picked by a hash of the id, so the same pages give the same shards."""
-    ids = sized.filter("page_id IS NOT NULL").select("page_id").distinct()
-    every = max(1, ids.count() // (shards * IDS_PER_BOUNDARY))
-    sample = ids.filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).toPandas()["page_id"].sort_values()
-    cuts = [sample.iloc[len(sample) * i // shards] for i in range(1, shards)] if len(sample) else []
-    return sorted({float(c) for c in cuts})
+def shard_starts(sized: DataFrame, shard_bytes: int) -> list[float]:
+    """Ids at which shards begin, so that each but the last has ``shard_bytes`` of payload or little more.
+
+    Spark's driver gets one id per shard.
+    """
+    ids = sized.filter("page_id IS NOT NULL").groupBy("page_id").agg(F.sum("bytes").alias("bytes"))
+    placed = with_running_total(ids, ["page_id"], "bytes", "through")
+    number = F.floor((F.col("through") - F.col("bytes")) / shard_bytes)
+    starts = placed.groupBy(number.alias("shard")).agg(F.min("page_id").alias("start")).select("start").collect()
+    return sorted({float(r.start) for r in starts})[1:]
 
 
 def write_archive(
@@ -139,8 +141,7 @@ def write_archive(
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), body.alias("body"))
     rows = rows.withColumn("body_key", F.sha2("body", 256))
     sized = materialize(rows.select("page_id", "body_key", F.octet_length("body").alias("bytes")), "payloads")
-    shards = max(1, math.ceil((sized.agg(F.sum("bytes")).first()[0] or 0) / shard_bytes))
-    starts = shard_starts(sized, shards)
+    starts = shard_starts(sized, shard_bytes)
 
     # A revisit's mark is sorted in just before its page, which saves a second shuffle of the payloads.
     marks = revisits(sized, min_revisit_bytes)
@@ -188,8 +189,9 @@ def write_archive(
                     store.move(f"{root}/{entry.staged}", f"{root}/{entry.name}")
             yield frame
 
-    named = written.mapInPandas(name_files, ENTRY).drop("staged")
-    named.coalesce(1).sortWithinPartitions("name").write.parquet(f"{folder}/{MANIFEST}")
+    # Many tasks name the files; only the list of names is brought into one file.
+    named = written.repartition(len(starts) + 1, "name").mapInPandas(name_files, ENTRY).drop("staged")
+    materialize(named, "archive").coalesce(1).sortWithinPartitions("name").write.parquet(f"{folder}/{MANIFEST}")
 
 
 def parse(stream: Any) -> Iterator[tuple[dict[str, str], bytes]]:

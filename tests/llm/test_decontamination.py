@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from shelfwise.llm.decontamination import allowed_edits, benchmark_matches, edit_ends
 
 from .corpora import documents, texts
@@ -63,6 +65,22 @@ def test_short_items_match_word_for_word(spark):
     assert [(r.doc_id, r.item_id, text[r.start : r.end], r.edits) for r in found] == [(1, 5, "who wrote Hamlet", 0)]
 
 
+def test_blocks_of_a_benchmark_find_what_one_index_finds(spark):
+    rng = random.Random(3)
+    items = [invented(rng, rng.randint(3, 40)) for _ in range(30)]
+    rows = [" ".join([*invented(rng, 9), *item, *invented(rng, 9)]) for item in items]
+    docs = documents(spark, [*rows, rows[0]])
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] * 2, "item_id long, text string")
+    whole, blocks = (benchmark_matches(docs, bench, block_bytes=b).collect() for b in (1 << 20, 700))
+    assert sorted(whole) == sorted(blocks) and {(i + 1, i) for i in range(30)} | {(31, 0)} == {r[:2] for r in whole}
+
+
+def test_low_similarities_are_refused(spark):
+    bench = spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string")
+    with pytest.raises(ValueError, match="similarity"):
+        benchmark_matches(documents(spark, ["a"]), bench, similarity=0.5)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(documents(spark, ["some text"]), none).count() == 0

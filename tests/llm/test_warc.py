@@ -65,3 +65,12 @@ def test_odd_rows(spark, folder):
     ]
     write_archive(spark.createDataFrame([], SCHEMA), f"{folder}-empty")
     assert read_archive(spark, f"{folder}-empty").count() == 0
+
+
+def test_shards_keep_their_size_on_uneven_pages(spark, folder):
+    rows = [(i, "u", "ab" * 50 if i < 900 else f"{i:04d}" * 2500) for i in range(1000)]
+    write_archive(spark.createDataFrame(rows, SCHEMA), folder, shard_bytes=120_000, file_bytes=10**9)
+    sizes = [
+        sum(len(block) for _, block in parse(gzip.io.BytesIO(gzip.decompress(data)))) for data in archived(folder).values()
+    ]
+    assert len(sizes) == 10 and max(sizes) < 200_000
