@@ -1,4 +1,4 @@
-"""Expected demand of each sale line from the planning factors.
+"""Expected demand: of each sale line from the planning factors, and of the coming days from past sales.
 
 expected_units = product base units x month factor x weekend factor x branch
 factor.  A month missing from the factor sheet gets 1.0; an unknown product
@@ -7,7 +7,9 @@ or branch leaves its factor and the expectation null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import is_weekend
@@ -68,3 +70,52 @@ def month_factor_review(
     return months.join(sheet, "month", "left").select(
         F.col("month").cast("int").alias("month"), "lines", "actual_units", "sheet_factor", implied.alias("implied_factor")
     )
+
+
+#: Days in 52 weeks: a day a year earlier that is the same day of the week.
+YEAR = 364
+
+
+def category_days(sales: DataFrame) -> DataFrame:
+    """Units sold per branch, category and day."""
+    return sales.groupBy("branch_id", "category", "sale_date").agg(F.sum("units_sold").alias("units"))
+
+
+def _day_factors(days: DataFrame, horizon: int, window: int) -> Column:
+    """The chain's demand on each day of the week, Monday first, relative to a mean day of the window.
+
+    Each holds the chain's seasonal rise: what the days ahead sold a year
+    earlier against the window before them.  It is 1 if sales don't reach back
+    over both.
+    """
+    recent = F.col("ago") < window
+    total = F.sum(F.when(recent, F.col("units")))
+    before = F.sum(F.when(F.col("ago").between(YEAR, YEAR + window - 1), F.col("units"))) / window
+    after = F.sum(F.when(F.col("ago").between(YEAR - horizon, YEAR - 1), F.col("units"))) / horizon
+    rise = F.when((F.max("ago") >= YEAR + window - 1) & (before > 0), after / before)
+    of_week = [F.sum(F.when(recent & (F.weekday("sale_date") == day), F.col("units"))) * 7 for day in range(7)]
+    share = [F.when(total > 0, F.coalesce(units, F.lit(0)) / total) for units in of_week]
+    rise = F.coalesce(rise, F.lit(1.0))
+    return days.select(F.array(*[F.coalesce(s, F.lit(1.0)) * rise for s in share])).scalar()
+
+
+def demand_outlook(days: DataFrame, as_of: dt.date | None = None, horizon: int = 28, window: int = 56) -> DataFrame:
+    """Expected units of each branch and category on each of the ``horizon`` days after ``as_of``.
+
+    ``days`` comes from :func:`category_days`; days after ``as_of`` (by
+    default the last one) are ignored.  A forecast is the mean daily units of
+    the last ``window`` days, a number of whole weeks, times the chain's
+    factor for the day of the week and the season.  Days without sales count
+    as zero, but not those before the first sale of a branch and category.
+    """
+    if window % 7 or not 0 < window or not 0 < horizon <= YEAR:
+        raise ValueError("window must be whole weeks and horizon 1 to 364 days")
+    last = days.select(F.max("sale_date")).scalar() if as_of is None else F.lit(as_of)
+    known = days.withColumns({"as_of": last, "ago": F.date_diff(last, "sale_date")}).where("ago >= 0")
+    level = F.sum(F.when(F.col("ago") < window, F.col("units")).otherwise(0)) / F.least(F.lit(window), F.max("ago") + 1)
+    series = known.groupBy("branch_id", "category", "as_of").agg(level.alias("level"))
+    ahead = series.withColumns({
+        "factors": _day_factors(known, horizon, window), "ahead": F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+    }).withColumn("forecast_date", F.date_add("as_of", F.col("ahead")))
+    units = F.col("level") * F.get("factors", F.weekday("forecast_date"))
+    return ahead.select("branch_id", "category", "forecast_date", F.greatest(units, F.lit(0.0)).alias("forecast_units"))

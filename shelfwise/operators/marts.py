@@ -35,9 +35,9 @@ ITEM_KEYS = ("branch_id", "city", "product_id", "category")
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 
 
-def _item_daily(sales: DataFrame) -> DataFrame:
+def _item_daily(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
     """Per (item, day): units, revenue, and the day's last line (greatest id) with its stock."""
-    return sales.groupBy(*ITEM_KEYS, "sale_date").agg(
+    return sales.groupBy(*keys, "sale_date").agg(
         F.sum("units_sold").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.max("id").alias("last_id"),
@@ -45,15 +45,15 @@ def _item_daily(sales: DataFrame) -> DataFrame:
     )
 
 
-def _item_totals(sales: DataFrame) -> DataFrame:
+def _item_totals(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
     """Per item: totals, selling days and the latest day's last line.
 
     Both stages are hash aggregates with fixed-width buffers (``max_by`` on
     long and date orderings), so they combine map-side and never sort; the
     first stage spreads a hot item over its days.
     """
-    daily = _item_daily(sales)
-    return daily.groupBy(*ITEM_KEYS).agg(
+    daily = _item_daily(sales, keys)
+    return daily.groupBy(*keys).agg(
         F.sum("units").alias("total_units"),
         money_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("selling_days"),
@@ -136,6 +136,13 @@ def _with_risk(t: DataFrame) -> DataFrame:
     ).withColumn("stock_out_risk", cover_risk(F.col("current_stock"), F.col("avg_daily_units")))
 
 
+def branch_product_stock(sales: DataFrame) -> DataFrame:
+    """Velocity and current stock per branch and product, whatever city or category its lines name."""
+    t = _item_totals(sales, ("branch_id", "product_id"))
+    velocity = ratio_half_even(F.col("total_units"), F.col("selling_days"), 2)
+    return t.select("branch_id", "product_id", velocity.alias("avg_daily_units"), "current_stock")
+
+
 def weekly_aggregates(sales: DataFrame) -> DataFrame:
     """Per (calendar year, ISO week, Monday, Sunday, branch, city, category).
 
@@ -340,6 +347,7 @@ __all__ = [
     "product_velocity",
     "latest_stock",
     "inventory_summary",
+    "branch_product_stock",
     "weekly_aggregates",
     "monthly_category_metrics",
     "monthly_peak_day",

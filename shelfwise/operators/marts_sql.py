@@ -68,6 +68,28 @@ FROM (
 WHERE place = 1
 """, _ITEM_TOTALS, _INVENTORY)
 
+#: Compares every item in need with every item of its product that has units to spare.
+STOCK_REBALANCING_PLAN_SQL = with_valid("""
+SELECT n.product_id, n.branch_id AS to_branch_id, s.branch_id AS from_branch_id,
+       CAST(least(n.upto, s.upto) - greatest(n.upto - n.units, s.upto - s.units) AS BIGINT) AS units
+FROM placed n JOIN placed s USING (product_id)
+WHERE n.needs AND NOT s.needs AND n.upto > s.upto - s.units AND s.upto > n.upto - n.units
+UNION ALL
+SELECT n.product_id, n.branch_id, NULL, CAST(least(n.units, n.upto - coalesce(t.spare, 0)) AS BIGINT)
+FROM placed n LEFT JOIN (SELECT product_id, sum(units) AS spare FROM placed WHERE NOT needs GROUP BY 1) t USING (product_id)
+WHERE n.needs AND n.upto > coalesce(t.spare, 0)
+""", f"""stocked AS (
+    SELECT branch_id, product_id, {ratio_half_even('sum(units_sold)', 'count(DISTINCT sale_date)', 2)} AS velocity,
+           arg_max(stock_remaining, (sale_date, id)) AS stock
+    FROM valid GROUP BY 1, 2
+), gaps AS (
+    SELECT branch_id, product_id, CAST(ceil(7 * greatest(velocity, 0.1)) AS BIGINT) - stock AS gap FROM stocked
+), placed AS (
+    SELECT branch_id, product_id, gap > 0 AS needs, abs(gap) AS units,
+           sum(abs(gap)) OVER (PARTITION BY product_id, gap > 0 ORDER BY abs(gap) DESC, branch_id) AS upto
+    FROM gaps WHERE gap <> 0
+)""")
+
 _WEEKLY = f"""weekly AS (
     SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(week(sale_date) AS INTEGER) AS week_number,
            CAST(date_trunc('week', sale_date) AS DATE) AS week_start,

@@ -8,6 +8,8 @@ validated and de-duplicated.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx, demand, features, insights, marts, quality, reports, supply
@@ -295,6 +297,16 @@ def stock_transfer_list(spark: SparkSession, root: str) -> DataFrame:
     return supply.stock_transfer_list(inventory)
 
 
+def stock_rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
+    return supply.stock_rebalancing_plan(marts.branch_product_stock(_sales(spark, root)))
+
+
+def demand_outlook(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    # The daily totals are read three times, the feed once.
+    days = materialize(demand.category_days(_sales(spark, root)), "category_days")
+    return demand.demand_outlook(days, as_of)
+
+
 def comparable_branch_growth(spark: SparkSession, root: str) -> DataFrame:
     return reports.comparable_branch_growth(_sales(spark, root), Tables(spark, root).branches())
 

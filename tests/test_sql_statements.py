@@ -29,6 +29,7 @@ CASES = {
     "region_sales_report": (reports.region_sales_report, reports_sql.REGION_SALES_REPORT_SQL),
     "stock_out_trend": (reports.stock_out_trend, marts_sql.STOCK_OUT_TREND_SQL),
     "stock_transfer_list": (reports.stock_transfer_list, marts_sql.STOCK_TRANSFER_LIST_SQL),
+    "stock_rebalancing_plan": (reports.stock_rebalancing_plan, marts_sql.STOCK_REBALANCING_PLAN_SQL),
     "comparable_branch_growth": (reports.comparable_branch_growth, reports_sql.COMPARABLE_BRANCH_GROWTH_SQL),
     "month_factor_review": (reports.month_factor_review, demand_sql.MONTH_FACTOR_REVIEW_SQL),
     "master_data_audit": (reports.master_data_audit, quality_sql.MASTER_DATA_AUDIT_SQL),
