@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.text import WHITESPACE, ascii_lower, whole_texts
 from shelfwise.session import materialize
 
 WORD = 64
+#: Parts that the documents of each line are split into; a common line fills as many tasks.
+PARTS = 256
 
 
 def line_bitmaps(
@@ -26,11 +28,12 @@ def line_bitmaps(
     marked.  With ``keep_first`` the first line with a key, by document and
     position, is spared.
 
-    Hashes of the keys are sorted by range, then by document and position.
-    The document is part of the range, so a line that a third of all
-    documents share spreads over many tasks, each of which passes on one row
-    with the count and first place it has seen.  These are aggregated; the
-    result does not depend on the order of the rows.
+    Hashes of the keys are dealt out by range and sorted by document and
+    position.  Each task passes over its rows once: a row that follows one of
+    the same line and document is skipped, the others are first occurrences.
+    A line's documents are split into parts that ranges may fall between, so
+    one that a third of all documents share spreads over many tasks.  Each
+    passes on one row with the count and the first place it has seen.
 
     Returns only documents with marked lines: doc_id, text_key (a hash of the
     text, which keeps rows with equal ids apart), n_dropped and dropped, an
@@ -54,9 +57,12 @@ def line_bitmaps(
     lines = lines.select("doc_id", "text_key", "line", "key.h1", "key.h2")
 
     place = ["doc_id", "text_key", "line"]
-    once = lines.groupBy("h1", "h2", "doc_id", "text_key").agg(F.min("line").alias("line"))
-    ordered = once.repartitionByRange("h1", "h2", *place).sortWithinPartitions("h1", "h2", *place)
-    seen = ordered.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.min(F.struct(*place)).alias("first"))
+    document = F.struct("doc_id", "text_key")
+    part = ["h1", "h2", "part"]
+    ranges = lines.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(PARTS))).repartitionByRange(*part)
+    before = F.lag(document).over(Window.partitionBy(*part).orderBy(*place))
+    firsts = ranges.withColumn("again", before.eqNullSafe(document)).filter("NOT again")
+    seen = firsts.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.min(F.struct(*place)).alias("first"))
     repeated = materialize(seen.filter(F.col("docs") >= min_docs).select("h1", "h2", "first"), "lines")
 
     marked = lines.join(repeated, ["h1", "h2"])

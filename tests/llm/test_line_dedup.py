@@ -1,9 +1,11 @@
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm import line_dedup
 from shelfwise.llm.line_dedup import drop_lines, line_bitmaps
 
 from .corpora import documents, texts
@@ -58,3 +60,15 @@ def test_digest_of_long_document_with_many_marked_lines(spark):
     kept = drop_lines(docs, line_bitmaps(docs, min_docs=2)).filter("row.doc_id = 1").first()
     want = "\n".join(f"line {i}" for i in range(1000) if i % 3)
     assert hashlib.sha256(kept.kept.encode()).digest() == hashlib.sha256(want.encode()).digest()
+
+
+def test_one_pass_over_sorted_ranges_finds_first_occurrences(spark, monkeypatch):
+    plans = []
+    store = line_dedup.materialize
+    monkeypatch.setattr(
+        line_dedup, "materialize",
+        lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, name),
+    )
+    line_bitmaps(documents(spark, texts()))
+    steps = re.findall(r"\b(SortAggregate|Sort|Window|Exchange \w+)\b", plans[1])
+    assert steps == ["SortAggregate", "Sort", "Exchange hashpartitioning", "SortAggregate", "Window", "Sort", "Exchange rangepartitioning"]
