@@ -163,19 +163,20 @@ def forecast_training_run(spark: SparkSession, root: str, out_dir: str | None =
 def stock_out_forecast(spark: SparkSession, root: str, forest_params: dict | None = None) -> DataFrame:
     """Forecasts each series' next sale for the day after the data ends and flags those its stock won't cover.
 
-    Both models train on all leak-free rows.  Without any, forecasts are null.
+    The category is that of the series' last line.  Both models train on all
+    leak-free rows.  Without any, forecasts are null.
     """
     run = ForecastRun(spark, root, leak_free=True, split="none", forest_params=forest_params)
     rows = materialize(feat.next_line_features(Tables(spark, root).sales()), "next_lines")
-    keys = list(feat.SERIES_KEYS)
     if run.train.isEmpty():
         rows = rows.withColumns({c: F.lit(None).cast("double") for c in ("predicted_linear", "predicted_forest")})
     else:
         for column, model in (("predicted_linear", MODEL_LINEAR), ("predicted_forest", MODEL_FOREST)):
             rows = fc.add_prediction(run.model(model), rows, column)
     return rows.select(
-        *keys, "forecast_date", "lag_7_units", "lag_14_units", "rolling_7_mean", "predicted_linear", "predicted_forest",
-        "current_stock", (F.col("predicted_forest") > F.col("current_stock")).alias("stock_out_expected"),
+        *feat.SERIES_KEYS, "category", "forecast_date", "lag_7_units", "lag_14_units", "rolling_7_mean",
+        "predicted_linear", "predicted_forest", "current_stock",
+        (F.col("predicted_forest") > F.col("current_stock")).alias("stock_out_expected"),
     )
 
 

@@ -44,7 +44,7 @@ def test_items_whose_stock_is_too_low_are_flagged(spark, scratch):
     _feed(spark, scratch, [40, 39, 13])
     found = {r.branch_id: r for r in forecasting.stock_out_forecast(spark, scratch, SMALL_FOREST).collect()}
     assert set(found) == {"B0", "B1"}
-    assert {r.forecast_date for r in found.values()} == {dt.date(2024, 2, 10)}
+    assert {(r.category, r.forecast_date) for r in found.values()} == {("Toys", dt.date(2024, 2, 10))}
     assert all(abs(r.predicted_forest - 4) < 1e-6 and r.lag_14_units == 4 for r in found.values())
     assert (found["B0"].stock_out_expected, found["B1"].stock_out_expected) == (False, True)
 
