@@ -14,6 +14,8 @@ from shelfwise.llm.text import whole_texts
 from shelfwise.session import materialize, temporary_stages
 
 ANCHOR_WORDS = 3
+#: The longest window: indexes sort by so many words.
+MOST_WORDS = 16
 #: Words that one index holds, but for the last anchor's passages.
 INDEX_WORDS = 400_000
 ANCHORED = "anchor long, passage long, doc_id long, text_key long, start int, words int"
@@ -268,6 +270,8 @@ def without_repeats(
     rows without an id are left whole and remove nothing; rows that repeat an
     id never remove each other's words.
     """
+    if not ANCHOR_WORDS <= window <= MOST_WORDS:
+        raise ValueError(f"window must be {ANCHOR_WORDS} to {MOST_WORDS} words")
     texts = whole_texts(docs, id_col, text_col).select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
     named = texts.filter("doc_id IS NOT NULL")
     repeats = repeated_windows(named, window, anchor_passages)

@@ -34,6 +34,12 @@ def test_matches_brute_force(spark, anchor_passages):
     assert found == expected(rows, 13)
 
 
+@pytest.mark.parametrize("window", [2, 17])
+def test_windows_must_fit_the_index(spark, window):
+    with pytest.raises(ValueError, match="3 to 16 words"):
+        without_repeats(documents(spark, ["a b c"]), window=window)
+
+
 def test_no_index_gathers_a_line_that_many_documents_share(spark, monkeypatch):
     line = " ".join(f"word{i}" for i in range(13))
     rows = [(d, f"{' '.join(f'a{d}x{i}' for i in range(9))} {line} {' '.join(f'b{d}x{i}' for i in range(9))}") for d in range(60)]
