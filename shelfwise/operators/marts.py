@@ -35,13 +35,18 @@ ITEM_KEYS = ("branch_id", "city", "product_id", "category")
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 
 
-def _item_daily(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
-    """Per (item, day): units, revenue, and the day's last line (greatest id) with its stock."""
+def item_days(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
+    """Per (item, day): lines, units, revenue, stock sum, and the day's last line (greatest id) with its stock.
+
+    All three stored marts can be added up from these totals.
+    """
     return sales.groupBy(*keys, "sale_date").agg(
         F.sum("units_sold").alias("units"),
         F.sum("revenue").alias("revenue"),
         F.max("id").alias("last_id"),
         F.max_by("stock_remaining", "id").alias("last_stock"),
+        F.sum("stock_remaining").alias("stock"),
+        line_count().alias("lines"),
     )
 
 
@@ -52,8 +57,11 @@ def _item_totals(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFra
     long and date orderings), so they combine map-side and never sort; the
     first stage spreads a hot item over its days.
     """
-    daily = _item_daily(sales, keys)
-    return daily.groupBy(*keys).agg(
+    return _totals_of_days(item_days(sales, keys), keys)
+
+
+def _totals_of_days(days: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
+    return days.groupBy(*keys).agg(
         F.sum("units").alias("total_units"),
         money_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("selling_days"),
@@ -63,10 +71,10 @@ def _item_totals(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFra
     )
 
 
-def item_months(sales: DataFrame) -> DataFrame:
+def item_months(days: DataFrame) -> DataFrame:
     """Partial totals of each item and month, from which :func:`inventory_of_months` makes the inventory mart."""
     month = F.date_format("sale_date", "yyyy-MM").alias("sale_month")
-    return _summed(_item_daily(sales).select("*", month, F.lit(1).alias("days")), [*ITEM_KEYS, "sale_month"])
+    return _summed(days.select("*", month, F.lit(1).alias("days")), [*ITEM_KEYS, "sale_month"])
 
 
 def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,7 +130,12 @@ def inventory_summary(sales: DataFrame) -> DataFrame:
     Risk uses the rounded velocity: HIGH below 3 days of cover, MEDIUM below
     7, else LOW; velocity is floored at 0.1 units a day.
     """
-    return _with_risk(_item_totals(sales))
+    return inventory_of_days(item_days(sales))
+
+
+def inventory_of_days(days: DataFrame) -> DataFrame:
+    """The inventory mart from :func:`item_days`."""
+    return _with_risk(_totals_of_days(days))
 
 
 def _with_risk(t: DataFrame) -> DataFrame:
@@ -143,28 +156,40 @@ def branch_product_stock(sales: DataFrame) -> DataFrame:
     return t.select("branch_id", "product_id", velocity.alias("avg_daily_units"), "current_stock")
 
 
+def _line_totals(sales: DataFrame) -> DataFrame:
+    """Lines with the names that their totals have in :func:`item_days`."""
+    renamed = sales.withColumnsRenamed({"units_sold": "units", "stock_remaining": "stock"})
+    return renamed.withColumn("lines", F.lit(1).cast("long"))
+
+
 def weekly_aggregates(sales: DataFrame) -> DataFrame:
     """Per (calendar year, ISO week, Monday, Sunday, branch, city, category).
 
     A week spanning New Year yields one row per calendar year, both with the
     same Monday.  ``avg_stock`` is rounded to 1 dp, ties to even.
     """
-    keyed = sales.select(
+    return weekly_of_days(_line_totals(sales))
+
+
+def weekly_of_days(days: DataFrame) -> DataFrame:
+    """The weekly mart from :func:`item_days`."""
+    keyed = days.select(
         F.year("sale_date").alias("year"),
         iso_week(F.col("sale_date")).alias("week_number"),
         week_start(F.col("sale_date")).alias("week_start"),
         "branch_id",
         "city",
         "category",
-        "units_sold",
+        "units",
         "revenue",
-        "stock_remaining",
+        "stock",
+        "lines",
     )
     agg = keyed.groupBy("year", "week_number", "week_start", "branch_id", "city", "category").agg(
-        F.sum("units_sold").alias("total_units"),
+        F.sum("units").alias("total_units"),
         money_sum().alias("total_revenue"),
-        F.sum("stock_remaining").alias("_stock"),
-        line_count().alias("transaction_count"),
+        F.sum("stock").alias("_stock"),
+        F.sum("lines").alias("transaction_count"),
     )
     return agg.select(
         F.col("year").cast("int").alias("year"),
@@ -181,13 +206,10 @@ def weekly_aggregates(sales: DataFrame) -> DataFrame:
     )
 
 
-def _category_days(sales: DataFrame) -> DataFrame:
+def _category_days(days: DataFrame) -> DataFrame:
     """Per (branch, city, category, day): units, revenue, stock sum and lines, with the day's year and month."""
-    days = sales.groupBy("branch_id", "city", "category", "sale_date").agg(
-        F.sum("units_sold").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("stock_remaining").alias("stock"),
-        line_count().alias("lines"),
+    days = days.groupBy("branch_id", "city", "category", "sale_date").agg(
+        *[F.sum(total).alias(total) for total in ("units", "revenue", "stock", "lines")]
     )
     return days.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
 
@@ -219,7 +241,7 @@ def _month_metrics(days: DataFrame, *further: Column) -> DataFrame:
 
 def monthly_category_metrics(sales: DataFrame) -> DataFrame:
     """Per (branch, city, year, month, category): totals, units per selling day, mean stock, month name."""
-    return _month_metrics(_category_days(sales))
+    return _month_metrics(_category_days(_line_totals(sales)))
 
 
 def monthly_peak_day(sales: DataFrame) -> DataFrame:
@@ -253,8 +275,13 @@ def monthly_aggregates(sales: DataFrame) -> DataFrame:
     exceed the row's own revenue.  Both come from the same category days,
     dealt out by branch and month once; the windows run over those days.
     """
+    return monthly_of_days(_line_totals(sales))
+
+
+def monthly_of_days(days: DataFrame) -> DataFrame:
+    """The monthly mart from :func:`item_days`."""
     month = ["branch_id", "year", "month"]
-    days = _category_days(sales).repartition(*month)
+    days = _category_days(days).repartition(*month)
     days = days.withColumn("_day", F.sum("revenue").over(Window.partitionBy(*month, "sale_date")))
     best = Window.partitionBy(*month).orderBy(F.desc("_day"), "sale_date")
     days = days.withColumns({"_peak": F.first("sale_date").over(best), "_peak_revenue": F.first("_day").over(best)})

@@ -132,8 +132,8 @@ def refresh_marts(spark: SparkSession, root: str, warehouse: str | None = None,
 
     Returns one row per mart with its row count, units and revenue totals.
     """
-    from shelfwise.plans.refresh import mart_summary, refresh_all
+    from shelfwise.plans.refresh import ITEM_CLUSTER, mart_summary, refresh_all
 
     warehouse = warehouse or warehouse_for(spark, root)
-    refresh_all(Tables(spark, root).sales(), warehouse, computed_at)
+    refresh_all(Tables(spark, root).sales(ITEM_CLUSTER), warehouse, computed_at)
     return mart_summary(spark, warehouse)

@@ -26,6 +26,9 @@ from shelfwise.sources.schemas import FACT_SALES, LINE_COLUMNS
 #: Partial totals of the inventory mart, partitioned by sale_month.
 ITEM_MONTHS = "item_months"
 
+#: Columns that lines are dealt out by for a full rebuild.
+ITEM_CLUSTER = ("branch_id", "product_id")
+
 MART_NAMES = ("inventory_summary", "weekly_aggregates", "monthly_aggregates")
 
 #: Stored partition columns of each mart.
@@ -64,12 +67,12 @@ def _with_week_month(weekly: DataFrame) -> DataFrame:
     return weekly.withColumn("week_month", F.date_format("week_start", "yyyy-MM"))
 
 
-def build_marts(lines: DataFrame) -> dict:
-    """The three marts of validated lines, in their stored layout (without stamps)."""
+def build_marts(days: DataFrame) -> dict:
+    """The three marts from the item days of validated lines, in their stored layout (without stamps)."""
     return {
-        "inventory_summary": marts.inventory_summary(lines),
-        "weekly_aggregates": _with_week_month(marts.weekly_aggregates(lines)),
-        "monthly_aggregates": marts.monthly_aggregates(lines),
+        "inventory_summary": marts.inventory_of_days(days),
+        "weekly_aggregates": _with_week_month(marts.weekly_of_days(days)),
+        "monthly_aggregates": marts.monthly_of_days(days),
     }
 
 
@@ -77,7 +80,7 @@ def mart_schemas(spark: SparkSession) -> dict:
     """The stored schema of each mart."""
     lines = spark.createDataFrame([], FACT_SALES).select(*LINE_COLUMNS)
     now = _dt.datetime.now(_dt.timezone.utc)
-    return {name: _stamp(df, name, now).schema for name, df in build_marts(lines).items()}
+    return {name: _stamp(df, name, now).schema for name, df in build_marts(marts.item_days(lines)).items()}
 
 
 def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -102,22 +105,24 @@ def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
 def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     """Rebuild all three marts from one read of ``lines`` and replace the stored ones.
 
-    The lines are written once to the shared work folder, so the three marts
-    share one scan and lineage is cut.
+    The totals of each item's days are written once to the shared work folder,
+    and all marts are added up from them.  With ``lines`` dealt out by
+    :data:`ITEM_CLUSTER` an item's days lie together, so tasks pass on little
+    more than the finished totals.
     """
     spark = lines.sparkSession
     work_root(spark)
     computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    shared = materialize(lines.select(*LINE_COLUMNS), "mart_lines")
-    sinks.replace_table(marts.item_months(shared), f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
-    for name, df in build_marts(shared).items():
+    days = materialize(marts.item_days(lines), "item_days")
+    sinks.replace_table(marts.item_months(days), f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
+    for name, df in build_marts(days).items():
         sinks.replace_table(_stamp(df, name, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
 
 
 def refresh_marts_from_fact(spark: SparkSession, fact_path: str, warehouse: str, computed_at=None) -> DataFrame:
     """Full rebuild of the marts from the stored fact table; returns the mart summary."""
     fact = spark.read.schema(FACT_SALES).parquet(fact_path)
-    refresh_all(fact, warehouse, computed_at)
+    refresh_all(fact.repartition(*ITEM_CLUSTER), warehouse, computed_at)
     return mart_summary(spark, warehouse)
 
 
@@ -172,7 +177,7 @@ def refresh_after_merge(
     sinks.replace_partitions(_stamp(weekly, "weekly_aggregates", computed_at), paths["weekly_aggregates"], ("week_month",))
 
     # Inventory: new partial totals for the touched months, then the sum of all months.
-    partial = marts.item_months(month_lines)
+    partial = marts.item_months(marts.item_days(month_lines))
     sinks.replace_partitions(partial, f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
     stored = spark.read.schema(partial.schema).parquet(f"{warehouse}/{ITEM_MONTHS}")
     inventory = _stamp(marts.inventory_of_months(stored), "inventory_summary", computed_at)

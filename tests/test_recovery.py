@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from shelfwise.functions.columns import utc_instant
 from shelfwise.operators import forecast as fc
+from shelfwise.operators import marts
 from shelfwise.plans import export, incremental, loading, refresh, streams
 from shelfwise.sources import feed, loading_sql
 from shelfwise.sources.tables import Tables
@@ -93,3 +94,27 @@ def test_training_layout_follows_the_rows_alone(spark):
     rows = spark.range(100).withColumn("x", F.lit(1))
     parts = [fc.training_layout(rows.repartition(n)).rdd.getNumPartitions() for n in (1, 5)]
     assert parts == [fc.LEAST_TRAINING_PARTITIONS] * 2
+
+
+def _two_lines_a_day(spark):
+    line = ("B1", "Alpha", "P1", "Toys", 3, 10.5)
+    days = ["2024-01-30", "2024-01-30", "2024-01-31", "2024-02-01"]
+    return raw_lines(spark, [(i, *line, 40 - i, day, None) for i, day in enumerate(days)])
+
+
+def test_a_rebuild_moves_each_line_once(spark):
+    days = marts.item_days(feed.valid_lines(_two_lines_a_day(spark), refresh.ITEM_CLUSTER))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_stored_marts_equal_those_of_the_lines(spark, scratch):
+    lines = feed.valid_lines(_two_lines_a_day(spark))
+    refresh.refresh_all(lines, scratch)
+    expected = {
+        "inventory_summary": marts.inventory_summary(lines),
+        "weekly_aggregates": marts.weekly_aggregates(lines),
+        "monthly_aggregates": marts.monthly_aggregates(lines),
+    }
+    for name, mart in expected.items():
+        stored = spark.read.parquet(f"{scratch}/{name}").select(*mart.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, mart.collect())), name
