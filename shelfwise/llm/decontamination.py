@@ -34,11 +34,11 @@ def embed(tokens: np.ndarray, starts: np.ndarray, turns: np.ndarray, steps: int)
     few edits change few steps.
     """
     at = np.repeat(starts[None, :], len(turns), axis=0)
-    rows = np.arange(len(turns))[:, None]
+    bits, rows = turns.ravel(), np.arange(len(turns))[:, None] * turns.shape[1]
     for step in range(steps):
-        word = tokens[at]
+        word = tokens.take(at)
         yield word
-        at = at + (turns[rows, word] >> np.uint64(step % 64) & np.uint64(1)).astype(np.int64)
+        at += (bits.take(word + rows) >> np.uint64(step % 64) & np.uint64(1)).view(np.int64)
 
 
 def edit_ends(pattern: list[int], text: list[int]) -> list[int]:
@@ -162,11 +162,11 @@ class PassageIndex:
             c: self.run_keys(f.reshape(SAMPLED, -1)).reshape(f.shape[1:]) * (f > 0).all(axis=0) for c, f in found.items()
         }
 
-    def candidates(self, tokens: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a window's start and an item whose keys agree in some walk."""
+    def candidates(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows' starts and items whose keys agree in some walk, each pair once and in order."""
         size = len(tokens) - self.run + 1
         if size < 1:
-            return set()
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         known = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(tokens > 0, self.run).all(axis=1))
         keys = self.run_keys(np.stack([tokens[known + j] for j in range(self.run)]))
         place = np.minimum(np.searchsorted(self.runs, keys), len(self.runs) - 1)
@@ -176,17 +176,20 @@ class PassageIndex:
         np.add.at(near, np.clip(known - self.most[place], 0, len(tokens)), 1)
         np.add.at(near, np.clip(known - self.least[place] + 1, 0, len(tokens)), -1)
         starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (tokens > 0))
-        found: set[tuple[int, int]] = set()
+        found = [np.zeros(0, np.int64)]
         for first in range(0, len(starts), 4096):
             part = starts[first : first + 4096]
             for c, keys in self.all_keys(tokens, part, tuple(self.classes)).items():
                 table, items = self.tables[c]
-                for walk in range(len(self.turns)):
-                    lo = np.searchsorted(table[walk], keys[walk], "left")
-                    hi = np.searchsorted(table[walk], keys[walk], "right")
-                    for i in np.flatnonzero((hi > lo) & (keys[walk] > 0)):
-                        found.update((int(part[i]), int(item)) for item in items[walk][lo[i] : hi[i]])
-        return found
+                for own, ids, key in zip(table, items, keys):
+                    lo = np.searchsorted(own, key, "left")
+                    hit = np.flatnonzero((own.take(lo, mode="clip") == key) & (key > 0))
+                    lo = lo[hit]
+                    many = np.searchsorted(own, key[hit], "right") - lo
+                    # Each hit's places in the table, one after the other.
+                    place = np.arange(many.sum()) + np.repeat(lo - np.cumsum(many) + many, many)
+                    found.append(np.repeat(part[hit], many) * len(self.items) + ids[place])
+        return np.divmod(np.unique(np.concatenate(found)), len(self.items))
 
     def matches(self, tokens: list[int], candidates: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int]]:
         """Checks candidates of one document: item, first and end word, edits of each passage."""
@@ -224,9 +227,10 @@ class PassageIndex:
         coded = [[code(word, 0) for word in words] for words in texts]
         tokens, starts = self.joined(coded)
         found: dict[int, list[tuple[int, int]]] = {}
-        for start, item in self.candidates(tokens):
-            row = int(np.searchsorted(starts, start, "right")) - 1
-            found.setdefault(row, []).append((start - int(starts[row]), item))
+        begins, items = self.candidates(tokens)
+        rows = np.searchsorted(starts, begins, "right") - 1
+        for row, start, item in zip(rows.tolist(), (begins - starts[rows]).tolist(), items.tolist()):
+            found.setdefault(row, []).append((start, item))
         for row, candidates in sorted(found.items()):
             for item, first, end, edits in self.matches(coded[row], candidates):
                 yield row, self.ids[item], first, end, edits, 1 - edits / len(self.items[item])

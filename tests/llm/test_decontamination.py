@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from shelfwise.llm.decontamination import allowed_edits, benchmark_matches, edit_ends
+from shelfwise.llm.decontamination import PassageIndex, allowed_edits, benchmark_matches, edit_ends
 
 from .corpora import documents, texts
 
@@ -101,3 +102,12 @@ def test_edit_distances_equal_the_table_method():
             row = new
             want.append(row[-1])
         assert edit_ends(a, b) == want
+
+
+def test_a_window_that_many_walks_find_is_one_candidate():
+    item = list(range(1, 13))
+    index = PassageIndex([7], [item], {str(word): word for word in item}, 0.8, 0.99)
+    tokens, _ = index.joined([[0] * 5 + item + [0] * 5 + item])
+    starts, items = index.candidates(tokens)
+    assert {5, 22} <= set(starts.tolist()) and set(items.tolist()) == {0}
+    assert (np.diff(starts) > 0).all()
