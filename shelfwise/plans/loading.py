@@ -50,7 +50,7 @@ def load_fact_table(raw: DataFrame, fact_path: str, quarantine_path: str, load_t
     """
     sinks.replace_table(feed.rejected_lines(raw), quarantine_path)
     facts = feed.valid_lines_with_audit(raw, _load_time_column(load_time))
-    sinks.replace_table(facts, fact_path, PARTITION)
+    sinks.replace_table(facts, fact_path, PARTITION, grouped=True)
     spark = raw.sparkSession
     stored = spark.read.schema(FACT_SALES).parquet(fact_path)
     totals = ingest_totals(stored).first().asDict()
@@ -98,14 +98,14 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, fact_path: str, quara
         stored = sinks.read_table(spark, fact_path, FACT_SALES)
         new = lines
         if stored is not None and months:
+            # Only ids are compared with the stored lines.  Those found are staged in the
+            # shared work folder, so the append does not depend on the files it is adding to.
             stored_ids = stored.where(F.col("sale_month").isin(months)).select("id")
-            new = lines.join(stored_ids, "id", "left_anti")
-        # Stage the new rows in the shared work folder before appending, so the
-        # write does not depend on the files it is adding to.
-        staged = materialize(new.select(*FACT_COLUMNS), "merge_lines")
-        inserted = staged.count()
+            known = materialize(lines.select("id").join(stored_ids, "id", "left_semi"), "known_ids")
+            new = lines.join(known, "id", "left_anti")
+        inserted = new.count()
         if inserted:
-            sinks.append_table(staged, fact_path, PARTITION)
+            sinks.append_table(new.select(*FACT_COLUMNS), fact_path, PARTITION, grouped=True)
 
         rejects = feed.rejected_lines(batch_raw)
         quarantined = sinks.read_table(spark, quarantine_path, REJECTS)

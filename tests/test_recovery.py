@@ -107,6 +107,19 @@ def test_a_rebuild_moves_each_line_once(spark):
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _moves(df):
+    return _plan(df).count("Exchange ")
+
+
+def test_a_load_deals_out_lines_once_and_by_month(spark):
+    lines = feed.valid_lines_with_audit(_two_lines_a_day(spark), utc_instant(T))
+    assert _moves(lines) == 1 and "Exchange rangepartitioning(sale_month" in _plan(lines)
+
+
 def test_stored_marts_equal_those_of_the_lines(spark, scratch):
     lines = feed.valid_lines(_two_lines_a_day(spark))
     refresh.refresh_all(lines, scratch)
