@@ -15,6 +15,8 @@ the latest snapshot come out of the same two hash aggregates.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,29 +73,45 @@ def _totals_of_days(days: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataF
     )
 
 
-def item_months(days: DataFrame) -> DataFrame:
+def item_months(sales: DataFrame) -> DataFrame:
     """Partial totals of each item and month, from which :func:`inventory_of_months` makes the inventory mart."""
-    month = F.date_format("sale_date", "yyyy-MM").alias("sale_month")
-    return _summed(days.select("*", month, F.lit(1).alias("days")), [*ITEM_KEYS, "sale_month"])
+    return item_months_of_days(_line_totals(sales))
+
 
+def item_months_of_days(days: DataFrame) -> DataFrame:
+    """The partial totals of :func:`item_months` from :func:`item_days`.
 
-def _summed(parts: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds up partial totals that lie on different days; the latest part has the stock."""
-    return parts.groupBy(*keys).agg(
+    One aggregation: a month's selling days are the bits of one number, and
+    its last line is the greatest by day and id, joined into one decimal.
+    """
+    day = F.dayofmonth("sale_date")
+    parts = days.select(
+        *ITEM_KEYS,
+        F.date_format("sale_date", "yyyy-MM").alias("sale_month"),
+        "units",
+        "revenue",
+        "last_stock",
+        "sale_date",
+        F.call_function("shiftleft", F.lit(1).cast("long"), day).alias("_day"),
+        (day.cast("decimal(2,0)") * F.lit(Decimal(10**20)) + F.col("last_id")).alias("_order"),
+    )
+    return parts.groupBy(*ITEM_KEYS, "sale_month").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("days").alias("days"),
-        F.max_by("last_stock", "sale_date").alias("last_stock"),
+        F.bit_count(F.bit_or("_day")).cast("long").alias("days"),
+        F.max_by("last_stock", "_order").alias("last_stock"),
         F.max("sale_date").alias("sale_date"),
     )
 
 
 def inventory_of_months(months: DataFrame) -> DataFrame:
-    """The inventory mart from the partial totals of all months."""
-    totals = _summed(months, list(ITEM_KEYS))
-    return _with_risk(totals.withColumnsRenamed({
-        "units": "total_units", "revenue": "total_revenue", "days": "selling_days", "last_stock": "current_stock"
-    }))
+    """The inventory mart from the partial totals of all months; the latest month has the stock."""
+    return _with_risk(months.groupBy(*ITEM_KEYS).agg(
+        F.sum("units").alias("total_units"),
+        money_sum("revenue").alias("total_revenue"),
+        F.sum("days").alias("selling_days"),
+        F.max_by("last_stock", "sale_date").alias("current_stock"),
+    ))
 
 
 def product_velocity(sales: DataFrame) -> DataFrame:
@@ -158,8 +176,8 @@ def branch_product_stock(sales: DataFrame) -> DataFrame:
 
 def _line_totals(sales: DataFrame) -> DataFrame:
     """Lines with the names that their totals have in :func:`item_days`."""
-    renamed = sales.withColumnsRenamed({"units_sold": "units", "stock_remaining": "stock"})
-    return renamed.withColumn("lines", F.lit(1).cast("long"))
+    renamed = sales.withColumnsRenamed({"units_sold": "units", "stock_remaining": "stock", "id": "last_id"})
+    return renamed.withColumns({"last_stock": F.col("stock"), "lines": F.lit(1).cast("long")})
 
 
 def weekly_aggregates(sales: DataFrame) -> DataFrame:

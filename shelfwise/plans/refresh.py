@@ -102,6 +102,12 @@ def mart_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     return out
 
 
+def _replace_marts(built: dict, warehouse: str, computed_at) -> None:
+    computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    for name, df in built.items():
+        sinks.replace_table(_stamp(df, name, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
+
+
 def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     """Rebuild all three marts from one read of ``lines`` and replace the stored ones.
 
@@ -112,17 +118,26 @@ def refresh_all(lines: DataFrame, warehouse: str, computed_at=None) -> None:
     """
     spark = lines.sparkSession
     work_root(spark)
-    computed_at = computed_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     days = materialize(marts.item_days(lines), "item_days")
-    sinks.replace_table(marts.item_months(days), f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
-    for name, df in build_marts(days).items():
-        sinks.replace_table(_stamp(df, name, computed_at), mart_paths(warehouse)[name], MART_PARTITIONS[name])
+    sinks.replace_table(marts.item_months_of_days(days), f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
+    _replace_marts(build_marts(days), warehouse, computed_at)
 
 
 def refresh_marts_from_fact(spark: SparkSession, fact_path: str, warehouse: str, computed_at=None) -> DataFrame:
-    """Full rebuild of the marts from the stored fact table; returns the mart summary."""
-    fact = spark.read.schema(FACT_SALES).parquet(fact_path)
-    refresh_all(fact.repartition(*ITEM_CLUSTER), warehouse, computed_at)
+    """Full rebuild of the marts from the stored fact table; returns the mart summary.
+
+    The table's files hold neighbouring items of one month, so tasks add up
+    most of a mart's totals before they pass anything on; lines aren't moved.
+    """
+    lines = spark.read.schema(FACT_SALES).parquet(fact_path).select(*LINE_COLUMNS)
+    months = marts.item_months(lines)
+    sinks.replace_table(months, f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
+    stored = spark.read.schema(months.schema).parquet(f"{warehouse}/{ITEM_MONTHS}")
+    _replace_marts({
+        "inventory_summary": marts.inventory_of_months(stored),
+        "weekly_aggregates": _with_week_month(marts.weekly_aggregates(lines)),
+        "monthly_aggregates": marts.monthly_aggregates(lines),
+    }, warehouse, computed_at)
     return mart_summary(spark, warehouse)
 
 
@@ -177,7 +192,7 @@ def refresh_after_merge(
     sinks.replace_partitions(_stamp(weekly, "weekly_aggregates", computed_at), paths["weekly_aggregates"], ("week_month",))
 
     # Inventory: new partial totals for the touched months, then the sum of all months.
-    partial = marts.item_months(marts.item_days(month_lines))
+    partial = marts.item_months(month_lines)
     sinks.replace_partitions(partial, f"{warehouse}/{ITEM_MONTHS}", ("sale_month",))
     stored = spark.read.schema(partial.schema).parquet(f"{warehouse}/{ITEM_MONTHS}")
     inventory = _stamp(marts.inventory_of_months(stored), "inventory_summary", computed_at)

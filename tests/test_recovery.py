@@ -13,7 +13,7 @@ from shelfwise.plans import export, incremental, loading, refresh, streams
 from shelfwise.sources import feed, loading_sql
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import ingest
-from small import raw_lines
+from small import raw_lines, small_lines
 
 T = dt.datetime(2024, 3, 2, 1, 0)
 
@@ -120,6 +120,15 @@ def test_a_load_deals_out_lines_once_and_by_month(spark):
     assert _moves(lines) == 1 and "Exchange rangepartitioning(sale_month" in _plan(lines)
 
 
+def test_item_months_are_added_up_before_they_move(spark):
+    lines = feed.valid_lines(_two_lines_a_day(spark), refresh.ITEM_CLUSTER)
+    months = marts.item_months(small_lines(spark))
+    assert _moves(months) == 1
+    assert sorted(months.collect()) == sorted(marts.item_months_of_days(marts.item_days(small_lines(spark))).collect())
+    found = {r.sale_month: (r.units, r.days, r.last_stock) for r in marts.item_months(lines).collect()}
+    assert found == {"2024-01": (9, 2, 38), "2024-02": (3, 1, 37)}
+
+
 def test_stored_marts_equal_those_of_the_lines(spark, scratch):
     lines = feed.valid_lines(_two_lines_a_day(spark))
     refresh.refresh_all(lines, scratch)
