@@ -37,6 +37,11 @@ ITEM_KEYS = ("branch_id", "city", "product_id", "category")
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 
 
+def _line_order(id_column: str) -> Column:
+    """Sale date, then id, in one number: hash aggregates take the last line by it in one step."""
+    return F.unix_date("sale_date").cast("decimal(10,0)") * F.lit(Decimal(10**20)) + F.col(id_column)
+
+
 def item_days(sales: DataFrame, keys: tuple[str, ...] = ITEM_KEYS) -> DataFrame:
     """Per (item, day): lines, units, revenue, stock sum, and the day's last line (greatest id) with its stock.
 
@@ -81,10 +86,8 @@ def item_months(sales: DataFrame) -> DataFrame:
 def item_months_of_days(days: DataFrame) -> DataFrame:
     """The partial totals of :func:`item_months` from :func:`item_days`.
 
-    One aggregation: a month's selling days are the bits of one number, and
-    its last line is the greatest by day and id, joined into one decimal.
+    One aggregation: a month's selling days are the bits of one number.
     """
-    day = F.dayofmonth("sale_date")
     parts = days.select(
         *ITEM_KEYS,
         F.date_format("sale_date", "yyyy-MM").alias("sale_month"),
@@ -92,8 +95,8 @@ def item_months_of_days(days: DataFrame) -> DataFrame:
         "revenue",
         "last_stock",
         "sale_date",
-        F.call_function("shiftleft", F.lit(1).cast("long"), day).alias("_day"),
-        (day.cast("decimal(2,0)") * F.lit(Decimal(10**20)) + F.col("last_id")).alias("_order"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("sale_date")).alias("_day"),
+        _line_order("last_id").alias("_order"),
     )
     return parts.groupBy(*ITEM_KEYS, "sale_month").agg(
         F.sum("units").alias("units"),
@@ -131,15 +134,11 @@ def latest_stock(sales: DataFrame) -> DataFrame:
 
     Snapshots are independent; nothing is summed.
     """
-    daily = sales.groupBy(*ITEM_KEYS, "sale_date").agg(
-        F.max("id").alias("last_id"), F.max_by("stock_remaining", "id").alias("last_stock")
-    )
-    last = daily.groupBy(*ITEM_KEYS).agg(
+    return sales.withColumn("_order", _line_order("id")).groupBy(*ITEM_KEYS).agg(
         F.max("sale_date").alias("last_sale_date"),
-        F.max_by("last_id", "sale_date").alias("last_id"),
-        F.max_by("last_stock", "sale_date").alias("stock_remaining"),
+        F.max_by("id", "_order").alias("last_id"),
+        F.max_by("stock_remaining", "_order").alias("stock_remaining"),
     )
-    return last.select(*ITEM_KEYS, "last_sale_date", "last_id", "stock_remaining")
 
 
 def inventory_summary(sales: DataFrame) -> DataFrame:
@@ -411,10 +410,8 @@ def month_end_stock(sales: DataFrame) -> DataFrame:
     over one row per item and month.
     """
     month = F.trunc("sale_date", "month")
-    # The last line of each day, then the last day of each month: both are hash aggregates.
-    daily = sales.groupBy(*ITEM_KEYS, "sale_date").agg(F.max_by("stock_remaining", "id").alias("stock_remaining"))
-    monthly = daily.groupBy(*ITEM_KEYS, month.alias("month")).agg(
-        F.max("sale_date").alias("last_sale_date"), F.max_by("stock_remaining", "sale_date").alias("stock_remaining")
+    monthly = sales.withColumn("_order", _line_order("id")).groupBy(*ITEM_KEYS, month.alias("month")).agg(
+        F.max("sale_date").alias("last_sale_date"), F.max_by("stock_remaining", "_order").alias("stock_remaining")
     )
     final_month = sales.select(F.max(month)).scalar()
     next_month = F.lead("month").over(Window.partitionBy(*ITEM_KEYS).orderBy("month"))

@@ -129,6 +129,13 @@ def test_item_months_are_added_up_before_they_move(spark):
     assert found == {"2024-01": (9, 2, 38), "2024-02": (3, 1, 37)}
 
 
+def test_the_latest_stock_moves_once_per_item(spark):
+    stock = marts.latest_stock(small_lines(spark))
+    assert _moves(stock) == 1 and "SortAggregate" not in _plan(stock)
+    found = {(r.branch_id, r.product_id): (r.last_id, r.stock_remaining) for r in stock.collect()}
+    assert found == {("B1", "P1"): (5, 21), ("B1", "P2"): (3, 42), ("B2", "P1"): (6, 9), ("B2", "P2"): (7, 10)}
+
+
 def test_stored_marts_equal_those_of_the_lines(spark, scratch):
     lines = feed.valid_lines(_two_lines_a_day(spark))
     refresh.refresh_all(lines, scratch)
